@@ -34,7 +34,8 @@ def null_safe_join(
     turns `<=>` into join keys. `extra` is ANDed to the condition. For `left_semi` and
     `left_anti` the output has the left columns only."""
     keys = list(keys)
-    r = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys])
+    carried = [c for c in right.columns if c not in keys]
+    r = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys], *carried)
     eq = (lambda a, b: a.eqNullSafe(b)) if null_safe else (lambda a, b: a == b)
     conds = [eq(left[k], r[f"__r_{k}"]) for k in keys]
     if extra is not None:
