@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadlens.functions.loads import source_label
-from loadlens.layout import AUDIT_COLUMNS, REGISTRY_COLUMNS, TABLE_KEY, audited_schemas
+from loadlens.layout import AUDIT_COLUMNS, REGISTRY_COLUMNS, REGISTRY_SCHEMA, TABLE_KEY, audited_schemas
 from loadlens.operators.joins import bounded_broadcast
+from loadlens.sources import sinks
 from loadlens.sources.id_list import parse_table_id
 from loadlens.sources.tables import DataDir
 
@@ -103,6 +104,17 @@ def registry_rebuild_rows(catalog_columns: DataFrame, table_ids: DataFrame, sche
     return registry_rows(ids, tables).select(*REGISTRY_COLUMNS)
 
 
+def registry_rebuild(catalog_columns: DataFrame, table_ids: DataFrame, registry_path: str, schemas=None) -> None:
+    """Replaces the registry table's contents with the rebuilt rows."""
+    sinks.overwrite(registry_rebuild_rows(catalog_columns, table_ids, schemas), registry_path)
+
+
+def write_id_list_intake(intake: DataFrame, accepted_path: str, quarantine_path: str) -> None:
+    """Writes accepted id rows and, separately, quarantined ones with their reason."""
+    intake.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(accepted_path)
+    intake.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
+
+
 def id_list_intake(table_ids: DataFrame, catalog_columns: DataFrame, schemas=None) -> DataFrame:
     """Every id-list row, sorted into accepted (reason NULL) or quarantined with the first
     reason that applies: bad_id, unknown_table, conflict, repeat."""
@@ -231,8 +243,13 @@ def registry_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def id_list_intake_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sorts the id list, writes accepted and quarantined rows to a fresh workspace, and
+    returns every row with its reason."""
     d = DataDir(spark, data_dir)
-    return id_list_intake(d.table_ids, d.catalog_columns)
+    ws = sinks.new_workspace(spark, "id-list")
+    intake = sinks.checkpoint_copy(id_list_intake(d.table_ids, d.catalog_columns), f"{ws}/intake")
+    write_id_list_intake(intake, f"{ws}/accepted", f"{ws}/quarantine")
+    return intake
 
 
 def eligible_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -245,6 +262,15 @@ def unregistered_eligible_tables_job(spark: SparkSession, data_dir: str) -> Data
     return unregistered_eligible_tables(d.catalog_columns, d.table_ids, d.load_registry, d.landed_rows)
 
 
+def registry_rebuild_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuilds a registry table in a fresh workspace and returns what was written."""
+    d = DataDir(spark, data_dir)
+    path = f"{sinks.new_workspace(spark, 'rebuild')}/registry"
+    sinks.create_table(d.load_registry.select(*REGISTRY_COLUMNS), path)
+    registry_rebuild(d.catalog_columns, d.table_ids, path)
+    return sinks.read_sink(spark, path, REGISTRY_SCHEMA)
+
+
 def registry_id_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     d = DataDir(spark, data_dir)
     return registry_id_changes(d.table_ids, d.load_registry, d.catalog_columns)
@@ -253,3 +279,137 @@ def registry_id_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def registry_orphans_job(spark: SparkSession, data_dir: str) -> DataFrame:
     d = DataDir(spark, data_dir)
     return registry_orphans(d.load_registry, d.catalog_columns, d.load_fact)
+
+
+# Reference SQL (DuckDB) -----------------------------------------------------------------
+
+# The twelve audited schemas as an SQL list.
+AUDITED_SCHEMAS_SQL = (
+    "('lz_repl_pension', 'lz_repl_assetmgmt', 'lz_repl_realty', 'lz_repl_broker', 'lz_repl_bank', "
+    "'lz_repl_insure', 'lz_repl_pension_hist', 'lz_repl_assetmgmt_hist', 'lz_repl_realty_hist', "
+    "'lz_repl_broker_hist', 'lz_repl_bank_hist', 'lz_repl_insure_hist')"
+)
+
+# Tables of the audited schemas with source label, missing audit columns and eligibility.
+AUDITED_TABLES_SQL = f"""
+SELECT schema_name, table_name,
+       regexp_extract(regexp_replace(schema_name, '_hist$', ''), '([^_]*)$', 1) AS source_label,
+       list_concat(
+           CASE WHEN has_l THEN []::VARCHAR[] ELSE ['ctl_loading'] END,
+           CASE WHEN has_v THEN []::VARCHAR[] ELSE ['ctl_validfrom'] END,
+           CASE WHEN has_f THEN []::VARCHAR[] ELSE ['file_name'] END,
+           CASE WHEN has_a THEN []::VARCHAR[] ELSE ['archive_name'] END) AS missing,
+       has_l AND has_v AND has_f AND has_a AS eligible
+FROM (
+    SELECT schema_name, table_name,
+           bool_or(column_name = 'ctl_loading') AS has_l, bool_or(column_name = 'ctl_validfrom') AS has_v,
+           bool_or(column_name = 'file_name') AS has_f, bool_or(column_name = 'archive_name') AS has_a
+    FROM catalog_columns WHERE schema_name IN {AUDITED_SCHEMAS_SQL}
+    GROUP BY schema_name, table_name)
+"""
+
+# The id list with raw text, parsed id and snake-case names.
+PARSED_IDS_SQL = """
+SELECT table_id AS table_id_text,
+       CASE WHEN regexp_full_match(trim(table_id), '[+-]?[0-9]+') THEN try_cast(trim(table_id) AS BIGINT) END AS table_id,
+       schemaName AS schema_name, tableName AS table_name
+FROM table_ids
+"""
+
+# Conflict-free valid (table_id, schema_name, table_name) of the id list.
+UNIQUE_IDS_SQL = f"""
+WITH t AS ({AUDITED_TABLES_SQL}),
+v AS (SELECT DISTINCT p.table_id, p.schema_name, p.table_name
+      FROM ({PARSED_IDS_SQL}) p JOIN t ON p.schema_name = t.schema_name AND p.table_name = t.table_name
+      WHERE p.table_id IS NOT NULL),
+one_id AS (SELECT schema_name, table_name FROM v GROUP BY ALL HAVING count(*) = 1),
+one_table AS (SELECT table_id FROM v GROUP BY ALL HAVING count(*) = 1)
+SELECT v.* FROM v
+JOIN one_id o ON v.schema_name = o.schema_name AND v.table_name = o.table_name
+JOIN one_table u ON v.table_id = u.table_id
+"""
+
+# Registry rows a refresh appends.
+REGISTRY_REFRESH_SQL = f"""
+WITH t AS ({AUDITED_TABLES_SQL}), ids AS ({UNIQUE_IDS_SQL})
+SELECT ids.table_id, ids.schema_name, ids.table_name, t.source_label, NULL::VARCHAR AS reserved
+FROM ids JOIN t ON ids.schema_name = t.schema_name AND ids.table_name = t.table_name
+WHERE NOT EXISTS (SELECT 1 FROM load_registry r
+                  WHERE r.table_id = ids.table_id AND r.schema_name = ids.schema_name AND r.table_name = ids.table_name)
+"""
+
+# The registry rebuilt from the catalog and the id list alone.
+REGISTRY_REBUILD_SQL = f"""
+WITH t AS ({AUDITED_TABLES_SQL}), ids AS ({UNIQUE_IDS_SQL})
+SELECT ids.table_id, ids.schema_name, ids.table_name, t.source_label, NULL::VARCHAR AS reserved
+FROM ids JOIN t ON ids.schema_name = t.schema_name AND ids.table_name = t.table_name
+"""
+
+# Every id-list row with the first quarantine reason that applies, NULL when accepted.
+ID_LIST_INTAKE_SQL = f"""
+WITH t AS ({AUDITED_TABLES_SQL}),
+k AS (SELECT p.*, t.schema_name IS NOT NULL AS known
+      FROM ({PARSED_IDS_SQL}) p LEFT JOIN t ON p.schema_name = t.schema_name AND p.table_name = t.table_name),
+u AS (SELECT * FROM k WHERE table_id IS NOT NULL AND known),
+ct AS (SELECT schema_name, table_name FROM u GROUP BY ALL HAVING count(DISTINCT table_id) > 1),
+ci AS (SELECT table_id FROM u GROUP BY ALL HAVING count(DISTINCT struct_pack(schema_name, table_name)) > 1)
+SELECT table_id_text, table_id, schema_name, table_name,
+       CASE WHEN table_id IS NULL THEN 'bad_id'
+            WHEN NOT known THEN 'unknown_table'
+            WHEN EXISTS (SELECT 1 FROM ct WHERE ct.schema_name = k.schema_name AND ct.table_name = k.table_name)
+              OR table_id IN (SELECT table_id FROM ci) THEN 'conflict'
+            WHEN row_number() OVER (PARTITION BY table_id_text, schema_name, table_name) > 1 THEN 'repeat'
+       END AS reason
+FROM k
+"""
+
+# Inventory of the audited schemas.
+ELIGIBLE_TABLES_SQL = f"""
+WITH t AS ({AUDITED_TABLES_SQL}),
+n AS (SELECT schema_name, table_name, count(*) AS c FROM landed_rows GROUP BY ALL)
+SELECT t.schema_name, t.table_name, t.source_label, t.missing, t.eligible,
+       EXISTS (SELECT 1 FROM load_registry r WHERE r.schema_name = t.schema_name AND r.table_name = t.table_name)
+           AS registered,
+       coalesce(n.c, 0)::BIGINT AS landed_rows
+FROM t LEFT JOIN n ON t.schema_name = n.schema_name AND t.table_name = n.table_name
+"""
+
+# Eligible tables left without an id after a refresh, and why.
+UNREGISTERED_ELIGIBLE_TABLES_SQL = f"""
+WITH t AS ({AUDITED_TABLES_SQL}), added AS ({REGISTRY_REFRESH_SQL}),
+skipped AS (
+    SELECT t.schema_name, t.table_name FROM t
+    WHERE t.eligible
+      AND NOT EXISTS (SELECT 1 FROM load_registry r WHERE r.schema_name = t.schema_name AND r.table_name = t.table_name)
+      AND NOT EXISTS (SELECT 1 FROM added a WHERE a.schema_name = t.schema_name AND a.table_name = t.table_name)),
+listed AS (SELECT schema_name, table_name, count(*) AS n, count(table_id) AS parsed
+           FROM ({PARSED_IDS_SQL}) GROUP BY ALL),
+cnt AS (SELECT schema_name, table_name, count(*) AS c FROM landed_rows GROUP BY ALL)
+SELECT s.schema_name, s.table_name,
+       CASE WHEN l.n IS NULL THEN 'not_listed' WHEN l.parsed = 0 THEN 'bad_id' ELSE 'conflict' END AS id_status,
+       coalesce(cnt.c, 0)::BIGINT AS landed_rows
+FROM skipped s
+LEFT JOIN listed l ON s.schema_name = l.schema_name AND s.table_name = l.table_name
+LEFT JOIN cnt ON s.schema_name = cnt.schema_name AND s.table_name = cnt.table_name
+"""
+
+# Listed ids that differ from a registry id for the same table.
+REGISTRY_ID_CHANGES_SQL = f"""
+WITH t AS ({AUDITED_TABLES_SQL}),
+v AS (SELECT DISTINCT p.table_id, p.schema_name, p.table_name
+      FROM ({PARSED_IDS_SQL}) p JOIN t ON p.schema_name = t.schema_name AND p.table_name = t.table_name
+      WHERE p.table_id IS NOT NULL)
+SELECT DISTINCT v.schema_name, v.table_name, r.table_id AS registry_id, v.table_id AS listed_id
+FROM v JOIN load_registry r ON v.schema_name = r.schema_name AND v.table_name = r.table_name
+WHERE r.table_id <> v.table_id
+"""
+
+# Registry rows whose table is gone from the catalog, with the fact rows that refer to them.
+REGISTRY_ORPHANS_SQL = """
+WITH o AS (
+    SELECT DISTINCT table_id, schema_name, table_name, source_label FROM load_registry r
+    WHERE NOT EXISTS (SELECT 1 FROM catalog_columns c WHERE c.schema_name = r.schema_name AND c.table_name = r.table_name)),
+f AS (SELECT table_id, count(*) AS n, max(ctl_loading) AS last_loading FROM load_fact GROUP BY ALL)
+SELECT o.table_id, o.schema_name, o.table_name, o.source_label, coalesce(f.n, 0)::BIGINT AS fact_rows, f.last_loading
+FROM o LEFT JOIN f ON o.table_id = f.table_id
+"""
