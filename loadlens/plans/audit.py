@@ -429,41 +429,127 @@ def fact_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB) -----------------------------------------------------------------
 
-# Eligible tables of the twelve audited schemas with the smallest registry id of each.
-AUDIT_TARGETS_SQL = """
-WITH audited AS (
-    SELECT schema_name, table_name
-    FROM catalog_columns
-    WHERE schema_name IN (
-        'lz_repl_pension', 'lz_repl_assetmgmt', 'lz_repl_realty', 'lz_repl_broker', 'lz_repl_bank', 'lz_repl_insure',
-        'lz_repl_pension_hist', 'lz_repl_assetmgmt_hist', 'lz_repl_realty_hist', 'lz_repl_broker_hist',
-        'lz_repl_bank_hist', 'lz_repl_insure_hist')
-    GROUP BY schema_name, table_name
-    HAVING bool_or(column_name = 'ctl_loading') AND bool_or(column_name = 'ctl_validfrom')
-       AND bool_or(column_name = 'file_name') AND bool_or(column_name = 'archive_name')
-), ids AS (
-    SELECT schema_name, table_name, min(table_id) AS table_id FROM load_registry GROUP BY ALL
-)
-SELECT a.schema_name, a.table_name, i.table_id
-FROM audited a LEFT JOIN ids i USING (schema_name, table_name)
-"""
+def targets_sql(registry: str) -> str:
+    return f"""
+    SELECT t.schema_name, t.table_name, t.source_label, i.table_id
+    FROM ({inventory.AUDITED_TABLES_SQL}) t
+    LEFT JOIN (SELECT schema_name, table_name, min(table_id) AS table_id FROM {registry} GROUP BY ALL) i
+      ON t.schema_name = i.schema_name AND t.table_name = i.table_name
+    WHERE t.eligible
+    """
 
-# New batches per registered eligible table, matched null-safely per table id.
-LOAD_AUDIT_SQL = f"""
-WITH targets AS ({AUDIT_TARGETS_SQL}),
-batches AS (
+
+def batches_sql(registry: str, count_col: str, registered_only: bool) -> str:
+    where = "WHERE t.table_id IS NOT NULL" if registered_only else ""
+    return f"""
     SELECT t.table_id, l.schema_name, l.table_name, l.ctl_loading, l.ctl_validfrom, l.file_name, l.archive_name,
-           count(*)::BIGINT AS succeeded_count
-    FROM landed_rows l JOIN targets t ON l.schema_name = t.schema_name AND l.table_name = t.table_name
-    WHERE t.table_id IS NOT NULL
+           count(*)::BIGINT AS {count_col}
+    FROM landed_rows l JOIN ({targets_sql(registry)}) t ON l.schema_name = t.schema_name AND l.table_name = t.table_name
+    {where}
     GROUP BY ALL
-)
-SELECT b.* FROM batches b
-WHERE NOT EXISTS (
-    SELECT 1 FROM load_fact f
-    WHERE f.table_id = b.table_id
-      AND f.ctl_loading IS NOT DISTINCT FROM b.ctl_loading
-      AND f.ctl_validfrom IS NOT DISTINCT FROM b.ctl_validfrom
-      AND f.file_name IS NOT DISTINCT FROM b.file_name
-      AND f.archive_name IS NOT DISTINCT FROM b.archive_name)
+    """
+
+
+_NULL_SAFE_MATCH = """
+      f.ctl_loading IS NOT DISTINCT FROM b.ctl_loading AND f.ctl_validfrom IS NOT DISTINCT FROM b.ctl_validfrom
+      AND f.file_name IS NOT DISTINCT FROM b.file_name AND f.archive_name IS NOT DISTINCT FROM b.archive_name"""
+
+
+def _audit_sql(registry: str) -> str:
+    return f"""
+    SELECT b.* FROM ({batches_sql(registry, "succeeded_count", True)}) b
+    WHERE NOT EXISTS (SELECT 1 FROM load_fact f WHERE f.table_id = b.table_id AND {_NULL_SAFE_MATCH})
+    """
+
+
+# New batches per registered eligible table, matched null-safely per table id.
+LOAD_AUDIT_SQL = _audit_sql("load_registry")
+
+# The audit with the original matching: audit values of any fact row, plain equality.
+LOAD_AUDIT_LEGACY_MATCH_SQL = f"""
+SELECT b.* FROM ({batches_sql("load_registry", "succeeded_count", True)}) b
+WHERE NOT EXISTS (SELECT 1 FROM load_fact f
+                  WHERE f.ctl_loading = b.ctl_loading AND f.ctl_validfrom = b.ctl_validfrom
+                    AND f.file_name = b.file_name AND f.archive_name = b.archive_name)
+"""
+
+# Every batch of every eligible table.
+BATCH_RECOUNT_SQL = f"""
+SELECT schema_name, table_name, table_id, ctl_loading, ctl_validfrom, file_name, archive_name, batch_rows
+FROM ({batches_sql("load_registry", "batch_rows", False)})
+"""
+
+_REFRESHED_REGISTRY_SQL = f"""
+SELECT table_id, schema_name, table_name, source_label, reserved FROM load_registry
+UNION ALL ({inventory.REGISTRY_REFRESH_SQL})
+"""
+
+# The fact after a monitoring run: given rows plus the audit against the refreshed registry.
+LOAD_MONITOR_RUN_SQL = f"""
+WITH refreshed AS ({_REFRESHED_REGISTRY_SQL})
+SELECT * FROM load_fact
+UNION ALL
+SELECT * FROM ({_audit_sql("refreshed")})
+"""
+
+# The one-row summary of a run from the given state.
+LOAD_RUN_SUMMARY_SQL = f"""
+WITH t AS ({inventory.AUDITED_TABLES_SQL}),
+refreshed AS ({_REFRESHED_REGISTRY_SQL}),
+appended AS ({_audit_sql("refreshed")})
+SELECT (SELECT count(*) FROM t)::BIGINT AS tables_found,
+       (SELECT count(*) FROM table_ids)::BIGINT AS id_rows,
+       (SELECT count(*) FROM t WHERE eligible)::BIGINT AS eligible_tables,
+       (SELECT count(*) FROM t WHERE eligible AND NOT EXISTS (
+            SELECT 1 FROM refreshed r WHERE r.schema_name = t.schema_name AND r.table_name = t.table_name))::BIGINT
+           AS unregistered_tables,
+       (SELECT count(*) FROM refreshed)::BIGINT AS registry_rows,
+       ((SELECT count(*) FROM load_fact) + (SELECT count(*) FROM appended))::BIGINT AS fact_rows,
+       (SELECT count(*) FROM appended)::BIGINT AS appended_rows,
+       (SELECT count(*) FROM appended) > 0 AS changed,
+       TIMESTAMP '2027-01-01 00:00:00' AS last_loaded_time,
+       TIMESTAMP '2027-01-01 00:00:00' AS max_processed_date
+"""
+
+# Recorded batches whose count differs from the current number of landed rows.
+FACT_COUNT_DRIFT_SQL = f"""
+WITH cur AS ({batches_sql("load_registry", "current_count", False)}),
+rec AS (SELECT DISTINCT f.* FROM load_fact f
+        JOIN ({inventory.AUDITED_TABLES_SQL}) t ON f.schema_name = t.schema_name AND f.table_name = t.table_name
+        WHERE t.eligible)
+SELECT r.table_id, r.schema_name, r.table_name, r.ctl_loading, r.ctl_validfrom, r.file_name, r.archive_name,
+       r.succeeded_count AS recorded_count, coalesce(c.current_count, 0)::BIGINT AS current_count,
+       (coalesce(c.current_count, 0) - r.succeeded_count)::BIGINT AS diff
+FROM rec r LEFT JOIN cur c
+  ON r.schema_name = c.schema_name AND r.table_name = c.table_name
+ AND r.ctl_loading IS NOT DISTINCT FROM c.ctl_loading AND r.ctl_validfrom IS NOT DISTINCT FROM c.ctl_validfrom
+ AND r.file_name IS NOT DISTINCT FROM c.file_name AND r.archive_name IS NOT DISTINCT FROM c.archive_name
+WHERE r.succeeded_count <> coalesce(c.current_count, 0)
+"""
+
+# The fact after merging in current counts: one row per batch key.
+FACT_UPSERT_COUNTS_SQL = f"""
+WITH base AS (
+    SELECT table_id, ctl_loading, ctl_validfrom, file_name, archive_name,
+           arg_max(struct_pack(s := schema_name, t := table_name, n := succeeded_count),
+                   struct_pack(n := succeeded_count, s := schema_name, t := table_name)) AS r
+    FROM load_fact GROUP BY ALL),
+cur AS ({batches_sql("load_registry", "current_count", True)})
+SELECT coalesce(b.table_id, c.table_id) AS table_id,
+       CASE WHEN b.r IS NOT NULL THEN b.r.s ELSE c.schema_name END AS schema_name,
+       CASE WHEN b.r IS NOT NULL THEN b.r.t ELSE c.table_name END AS table_name,
+       CASE WHEN b.r IS NOT NULL THEN b.ctl_loading ELSE c.ctl_loading END AS ctl_loading,
+       CASE WHEN b.r IS NOT NULL THEN b.ctl_validfrom ELSE c.ctl_validfrom END AS ctl_validfrom,
+       CASE WHEN b.r IS NOT NULL THEN b.file_name ELSE c.file_name END AS file_name,
+       CASE WHEN b.r IS NOT NULL THEN b.archive_name ELSE c.archive_name END AS archive_name,
+       coalesce(c.current_count, b.r.n)::BIGINT AS succeeded_count
+FROM base b FULL OUTER JOIN cur c
+  ON b.table_id IS NOT DISTINCT FROM c.table_id
+ AND b.ctl_loading IS NOT DISTINCT FROM c.ctl_loading AND b.ctl_validfrom IS NOT DISTINCT FROM c.ctl_validfrom
+ AND b.file_name IS NOT DISTINCT FROM c.file_name AND b.archive_name IS NOT DISTINCT FROM c.archive_name
+"""
+
+# Fact rows repeated verbatim, with their number of copies.
+FACT_DEDUP_SQL = """
+SELECT *, count(*)::BIGINT AS copies FROM load_fact GROUP BY ALL HAVING count(*) > 1
 """

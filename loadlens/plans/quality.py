@@ -408,3 +408,138 @@ def top_files_by_rows_job(spark, data_dir):
 def batch_size_outliers_job(spark, data_dir):
     d = DataDir(spark, data_dir)
     return batch_size_outliers(d.landed_rows, d.catalog_columns)
+
+
+# Reference SQL (DuckDB) -----------------------------------------------------------------
+
+# The calendar date a load id spells as yyyymmdd, NULL when it is none.
+_LOAD_DAY_SQL = (
+    "CASE WHEN regexp_full_match(ctl_loading::VARCHAR, '[0-9]{8}') "
+    "THEN try_strptime(ctl_loading::VARCHAR, '%Y%m%d')::DATE END"
+)
+
+# Rows per batch of the eligible tables, with their source label.
+_TABLE_BATCHES_SQL = f"""
+SELECT l.schema_name, l.table_name, t.source_label, t.table_id,
+       l.ctl_loading, l.ctl_validfrom, l.file_name, l.archive_name, count(*)::BIGINT AS rows
+FROM landed_rows l JOIN ({audit.targets_sql("load_registry")}) t ON l.schema_name = t.schema_name AND l.table_name = t.table_name
+GROUP BY ALL
+"""
+
+SHARED_BATCHES_SQL = f"""
+WITH b AS (
+    SELECT b.*, b.table_id IS NOT NULL AND EXISTS (
+        SELECT 1 FROM load_fact f WHERE f.table_id = b.table_id
+          AND f.ctl_loading IS NOT DISTINCT FROM b.ctl_loading AND f.ctl_validfrom IS NOT DISTINCT FROM b.ctl_validfrom
+          AND f.file_name IS NOT DISTINCT FROM b.file_name AND f.archive_name IS NOT DISTINCT FROM b.archive_name)
+        AS recorded
+    FROM ({_TABLE_BATCHES_SQL}) b)
+SELECT c.source_label, c.table_name, c.ctl_loading, c.ctl_validfrom, c.file_name, c.archive_name,
+       c.rows AS current_rows, h.rows AS hist_rows, c.recorded AS recorded_current, h.recorded AS recorded_hist
+FROM b c JOIN b h
+  ON c.source_label = h.source_label AND c.table_name = h.table_name
+ AND c.ctl_loading IS NOT DISTINCT FROM h.ctl_loading AND c.ctl_validfrom IS NOT DISTINCT FROM h.ctl_validfrom
+ AND c.file_name IS NOT DISTINCT FROM h.file_name AND c.archive_name IS NOT DISTINCT FROM h.archive_name
+WHERE NOT suffix(c.schema_name, '_hist') AND suffix(h.schema_name, '_hist')
+"""
+
+LATE_BATCHES_SQL = f"""
+SELECT * FROM (
+    SELECT schema_name, table_name, ctl_loading, ctl_validfrom, file_name, archive_name,
+           max(ctl_validfrom) OVER (PARTITION BY schema_name, table_name ORDER BY ctl_loading
+                                    RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max_validfrom,
+           rows AS batch_rows
+    FROM ({_TABLE_BATCHES_SQL}) WHERE ctl_loading IS NOT NULL AND ctl_validfrom IS NOT NULL)
+WHERE ctl_validfrom < prior_max_validfrom
+"""
+
+LANDED_DUPLICATE_ROWS_SQL = f"""
+WITH c AS (
+    SELECT l.*, count(*) AS n FROM landed_rows l
+    JOIN ({inventory.AUDITED_TABLES_SQL}) t ON l.schema_name = t.schema_name AND l.table_name = t.table_name
+    GROUP BY ALL)
+SELECT schema_name, table_name, ctl_loading, ctl_validfrom, file_name, archive_name,
+       sum(n)::BIGINT AS batch_rows, count(*)::BIGINT AS distinct_rows, (sum(n) - count(*))::BIGINT AS extra_copies
+FROM c GROUP BY ALL HAVING sum(n) > count(*)
+"""
+
+NULL_BATCH_KEYS_SQL = f"""
+SELECT schema_name, table_name, count(*)::BIGINT AS null_batches, sum(rows)::BIGINT AS null_rows,
+       coalesce(sum(rows) FILTER (WHERE ctl_loading IS NULL), 0)::BIGINT AS null_loading,
+       coalesce(sum(rows) FILTER (WHERE ctl_validfrom IS NULL), 0)::BIGINT AS null_validfrom,
+       coalesce(sum(rows) FILTER (WHERE file_name IS NULL), 0)::BIGINT AS null_file,
+       coalesce(sum(rows) FILTER (WHERE archive_name IS NULL), 0)::BIGINT AS null_archive
+FROM ({_TABLE_BATCHES_SQL})
+WHERE ctl_loading IS NULL OR ctl_validfrom IS NULL OR file_name IS NULL OR archive_name IS NULL
+GROUP BY schema_name, table_name
+"""
+
+_LOAD_DAYS_SQL = f"""
+SELECT DISTINCT schema_name, table_name, {_LOAD_DAY_SQL} AS day FROM ({_TABLE_BATCHES_SQL})
+"""
+
+LOAD_CALENDAR_GAPS_SQL = f"""
+SELECT schema_name, table_name, (day + 1)::DATE AS gap_start, (nxt - 1)::DATE AS gap_end,
+       (date_diff('day', day, nxt) - 1)::INTEGER AS gap_days
+FROM (SELECT *, lead(day) OVER (PARTITION BY schema_name, table_name ORDER BY day) AS nxt
+      FROM ({_LOAD_DAYS_SQL}) WHERE day IS NOT NULL)
+WHERE date_diff('day', day, nxt) > 1
+"""
+
+STALE_TABLES_SQL = f"""
+WITH last AS (SELECT schema_name, table_name, max(day) AS d FROM ({_LOAD_DAYS_SQL}) GROUP BY ALL)
+SELECT t.schema_name, t.table_name, t.source_label, l.d AS last_load_day,
+       date_diff('day', l.d, DATE '2027-01-01')::INTEGER AS days_since
+FROM ({inventory.AUDITED_TABLES_SQL}) t LEFT JOIN last l ON t.schema_name = l.schema_name AND t.table_name = l.table_name
+WHERE t.eligible AND (l.d IS NULL OR date_diff('day', l.d, DATE '2027-01-01') > 30)
+"""
+
+ARCHIVE_CONTENTS_SQL = f"""
+SELECT archive_name, count(DISTINCT file_name)::BIGINT AS files,
+       count(DISTINCT struct_pack(schema_name, table_name))::BIGINT AS tables, sum(rows)::BIGINT AS landed,
+       list_sort(list(DISTINCT source_label)) AS sources, min(ctl_loading) AS first_loading,
+       max(ctl_loading) AS last_loading
+FROM ({_TABLE_BATCHES_SQL}) WHERE archive_name IS NOT NULL GROUP BY archive_name
+"""
+
+LOAD_LAG_BY_SOURCE_SQL = f"""
+SELECT source_label, count(*)::BIGINT AS batches, min(lag)::INTEGER AS min_lag, avg(lag)::DOUBLE AS avg_lag,
+       max(lag)::INTEGER AS max_lag
+FROM (SELECT source_label, date_diff('day', ctl_validfrom::DATE, {_LOAD_DAY_SQL}) AS lag FROM ({_TABLE_BATCHES_SQL}))
+WHERE lag IS NOT NULL GROUP BY source_label
+"""
+
+DAILY_LOAD_VOLUME_BY_SOURCE_SQL = f"""
+SELECT source_label, CASE WHEN suffix(schema_name, '_hist') THEN 'hist' ELSE 'current' END AS side,
+       {_LOAD_DAY_SQL} AS load_day, sum(rows)::BIGINT AS landed, count(*)::BIGINT AS batches,
+       count(DISTINCT struct_pack(schema_name, table_name))::BIGINT AS tables
+FROM ({_TABLE_BATCHES_SQL}) WHERE {_LOAD_DAY_SQL} IS NOT NULL GROUP BY ALL
+"""
+
+NEW_ROWS_BY_SOURCE_SQL = f"""
+SELECT regexp_extract(regexp_replace(schema_name, '_hist$', ''), '([^_]*)$', 1) AS source_label,
+       count(*)::BIGINT AS new_batches, sum(succeeded_count)::BIGINT AS new_rows,
+       count(DISTINCT struct_pack(schema_name, table_name))::BIGINT AS tables,
+       min(ctl_loading) AS first_loading, max(ctl_loading) AS last_loading
+FROM ({audit.LOAD_AUDIT_SQL}) GROUP BY ALL
+"""
+
+TOP_FILES_BY_ROWS_SQL = f"""
+SELECT source_label, file_rank, file_name, file_rows, tables FROM (
+    SELECT source_label, file_name, sum(rows)::BIGINT AS file_rows,
+           count(DISTINCT struct_pack(schema_name, table_name))::BIGINT AS tables,
+           row_number() OVER (PARTITION BY source_label ORDER BY sum(rows) DESC, file_name)::INTEGER AS file_rank
+    FROM ({_TABLE_BATCHES_SQL}) WHERE file_name IS NOT NULL GROUP BY source_label, file_name)
+WHERE file_rank <= 10
+"""
+
+BATCH_SIZE_OUTLIERS_SQL = f"""
+WITH b AS ({_TABLE_BATCHES_SQL}),
+m AS (SELECT schema_name, table_name, median(rows)::DOUBLE AS med FROM b GROUP BY ALL HAVING count(*) >= 5),
+d AS (SELECT b.*, m.med, abs(b.rows - m.med) AS dev FROM b JOIN m USING (schema_name, table_name)),
+a AS (SELECT schema_name, table_name, median(dev)::DOUBLE AS mad FROM d GROUP BY ALL)
+SELECT d.schema_name, d.table_name, d.ctl_loading, d.ctl_validfrom, d.file_name, d.archive_name,
+       d.rows AS batch_rows, d.med, a.mad, ((d.rows - d.med) / a.mad)::DOUBLE AS score
+FROM d JOIN a USING (schema_name, table_name)
+WHERE a.mad > 0 AND d.dev > 5 * a.mad
+"""
