@@ -87,3 +87,65 @@ list_items_set_at_job = _job(list_items_set_at)
 list_items_grow_job = _job(list_items_grow)
 list_items_shrink_job = _job(list_items_shrink)
 list_item_position_job = _job(list_item_position)
+
+
+# Reference SQL (DuckDB). DuckDB lists count from 1. ---------------------------------------
+
+LIST_QTY_TOTAL_SQL = """
+SELECT list_id, CASE WHEN qty_changes IS NULL OR len(list_filter(qty_changes, lambda x: x IS NULL)) > 0 THEN NULL
+                     ELSE coalesce(list_sum(qty_changes), 0) END::BIGINT AS qty_total
+FROM shopping_lists
+"""
+
+LIST_QTY_PEAK_SQL = """
+SELECT list_id, list_max(qty_changes) AS qty_max,
+       CASE WHEN qty_changes IS NOT NULL THEN greatest(coalesce(list_max(qty_changes), 0), 0) END::BIGINT
+           AS qty_max_floor0
+FROM shopping_lists
+"""
+
+LIST_QTY_EVEN_SQL = "SELECT list_id, list_filter(qty_changes, lambda x: x % 2 = 0) AS even_qty FROM shopping_lists"
+
+LIST_QTY_SORTED_SQL = "SELECT list_id, list_sort(qty_changes, 'ASC', 'NULLS LAST') AS sorted_qty FROM shopping_lists"
+
+LIST_ITEMS_DEDUP_SQL = """
+SELECT list_id, CASE WHEN items IS NOT NULL THEN list_concat(
+           list_sort(list_distinct(items)),
+           CASE WHEN len(list_filter(items, lambda x: x IS NULL)) > 0 THEN [NULL::VARCHAR] ELSE []::VARCHAR[] END) END
+           AS unique_items
+FROM shopping_lists
+"""
+
+LIST_ITEMS_INDEX_SLICE_SQL = """
+SELECT list_id, items[2] AS second_item, list_slice(items, 2, len(items)) AS tail_items,
+       list_slice(items, 1, 2) AS head_items
+FROM shopping_lists
+"""
+
+LIST_ITEMS_SET_AT_SQL = """
+SELECT list_id, list_transform(items, lambda x, i: CASE WHEN i = 3 THEN 'Вода' ELSE x END) AS new_items
+FROM shopping_lists
+"""
+
+LIST_ITEMS_GROW_SQL = """
+SELECT list_id,
+       CASE WHEN items IS NOT NULL THEN list_append(items, 'Хлеб') END AS appended,
+       CASE WHEN items IS NOT NULL THEN list_concat(items, ['Соль', 'Сахар']) END AS extended,
+       CASE WHEN items IS NOT NULL THEN list_concat(list_slice(items, 1, 3), ['Вода'], list_slice(items, 4, len(items))) END
+           AS inserted
+FROM shopping_lists
+"""
+
+LIST_ITEMS_SHRINK_SQL = """
+SELECT list_id,
+       CASE WHEN items IS NULL THEN NULL
+            WHEN list_position(items, 'Молоко') IS NULL THEN items
+            ELSE list_concat(list_slice(items, 1, list_position(items, 'Молоко') - 1),
+                             list_slice(items, list_position(items, 'Молоко') + 1, len(items))) END AS removed,
+       CASE WHEN items IS NOT NULL THEN []::VARCHAR[] END AS cleared
+FROM shopping_lists
+"""
+
+LIST_ITEM_POSITION_SQL = """
+SELECT list_id, (list_position(items, 'Молоко') - 1)::INTEGER AS milk_pos FROM shopping_lists
+"""

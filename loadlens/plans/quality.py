@@ -543,3 +543,18 @@ SELECT d.schema_name, d.table_name, d.ctl_loading, d.ctl_validfrom, d.file_name,
 FROM d JOIN a USING (schema_name, table_name)
 WHERE a.mad > 0 AND d.dev > 5 * a.mad
 """
+
+PAYLOAD_PARSE_SQL = """
+SELECT schema_name, table_name, rec_id, ctl_loading, valid,
+       CASE WHEN valid THEN (payload ->> '$.id')::BIGINT END AS rec_key,
+       CASE WHEN valid AND json_type(payload, '$.acc') = 'VARCHAR' THEN payload ->> '$.acc' END AS acc,
+       CASE WHEN valid AND json_type(payload, '$.amt') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+            THEN (payload ->> '$.amt')::DOUBLE END AS amt,
+       CASE WHEN valid AND json_type(payload, '$.cur') = 'VARCHAR' THEN payload ->> '$.cur' END AS cur,
+       CASE WHEN valid AND json_type(payload, '$.note') = 'VARCHAR' THEN payload ->> '$.note' END AS note,
+       CASE WHEN valid THEN (payload ->> '$.id')::BIGINT = rec_id END AS id_matches
+FROM (SELECT *, coalesce(json_valid(payload) AND json_type(payload) = 'OBJECT'
+                         AND json_type(payload, '$.id') IN ('BIGINT', 'UBIGINT')
+                         AND try_cast(payload ->> '$.id' AS BIGINT) IS NOT NULL, false) AS valid
+      FROM landed_rows)
+"""

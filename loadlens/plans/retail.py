@@ -225,3 +225,94 @@ def approx_buyers_per_product_job(spark, data_dir):
 
 def top_products_per_month_job(spark, data_dir):
     return top_products_per_month(DataDir(spark, data_dir).purchases)
+
+
+# Reference SQL (DuckDB) -----------------------------------------------------------------
+
+# Makers of the configurations with the least RAM and, among those, the top speed.
+BEST_AMONG_LOWEST_SQL = """
+WITH min_ram AS (SELECT min(ram) AS value FROM pc_specs)
+SELECT p.maker
+FROM pc_specs pc JOIN product_catalog p ON pc.model = p.model
+WHERE pc.ram = (SELECT value FROM min_ram)
+  AND pc.speed = (SELECT max(speed) FROM pc_specs WHERE ram = (SELECT value FROM min_ram))
+"""
+
+BEST_AMONG_LOWEST_IN_CATEGORY_SQL = f"""
+SELECT DISTINCT maker FROM ({BEST_AMONG_LOWEST_SQL})
+WHERE maker IN (SELECT maker FROM product_catalog WHERE type = 'Printer')
+"""
+
+PC_SPECS_VALIDATION_SQL = """
+WITH g AS (SELECT code, model, speed, ram, hd, price, count(*)::BIGINT AS copies FROM pc_specs GROUP BY ALL),
+m AS (SELECT model, bool_or(type = 'PC') AS is_pc FROM product_catalog GROUP BY model),
+p AS (
+    SELECT g.*, list_concat(
+        CASE WHEN m.is_pc IS NULL THEN ['unknown_model'] ELSE []::VARCHAR[] END,
+        CASE WHEN m.is_pc = false THEN ['not_pc'] ELSE []::VARCHAR[] END,
+        CASE WHEN g.speed IS NULL THEN ['null_speed'] ELSE []::VARCHAR[] END,
+        CASE WHEN g.ram IS NULL THEN ['null_ram'] ELSE []::VARCHAR[] END,
+        CASE WHEN g.price IS NULL THEN ['null_price'] ELSE []::VARCHAR[] END,
+        CASE WHEN g.copies > 1 THEN ['repeated'] ELSE []::VARCHAR[] END) AS problems
+    FROM g LEFT JOIN m ON g.model = m.model)
+SELECT code, model, speed, ram, hd, price, problems, copies FROM p WHERE len(problems) > 0
+"""
+
+# The NOT IN form, with SQL's handling of NULL customer ids.
+BOUGHT_NEVER_BOUGHT_SQL = """
+SELECT DISTINCT customer_id FROM purchases
+WHERE product_name = 'Молоко'
+  AND customer_id NOT IN (SELECT customer_id FROM purchases WHERE product_name = 'Сметана')
+"""
+
+BOUGHT_NEVER_BOUGHT_KNOWN_SQL = """
+SELECT customer_id FROM purchases WHERE customer_id IS NOT NULL
+GROUP BY customer_id
+HAVING bool_or(product_name = 'Молоко') AND NOT coalesce(bool_or(product_name = 'Сметана'), false)
+"""
+
+# Unicode white space as the JVM's Unicode-aware \s matches it.
+_WHITE_SPACE = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+_NORM_SQL = (
+    f"lower(regexp_replace(regexp_replace(nfc_normalize(product_name), '^{_WHITE_SPACE}+|{_WHITE_SPACE}+$', '', 'g'), "
+    f"'{_WHITE_SPACE}+', ' ', 'g'))"
+)
+
+BOUGHT_NEVER_BOUGHT_NORMALIZED_SQL = f"""
+SELECT customer_id FROM (SELECT customer_id, {_NORM_SQL} AS n FROM purchases
+                         WHERE customer_id IS NOT NULL AND product_name IS NOT NULL)
+GROUP BY customer_id
+HAVING bool_or(n = 'молоко') AND NOT bool_or(n = 'сметана')
+"""
+
+PRODUCT_NAME_VARIANTS_SQL = f"""
+WITH r AS (SELECT {_NORM_SQL} AS norm_name, product_name, customer_id FROM purchases WHERE product_name IS NOT NULL),
+raw AS (SELECT norm_name, product_name, count(*) AS n FROM r GROUP BY ALL)
+SELECT raw.norm_name, count(*)::BIGINT AS variants, sum(n)::BIGINT AS purchase_rows,
+       (SELECT count(DISTINCT customer_id) FROM r WHERE r.norm_name = raw.norm_name)::BIGINT AS buyers,
+       first(product_name ORDER BY n DESC, product_name) AS most_common
+FROM raw GROUP BY raw.norm_name
+"""
+
+PURCHASES_DEDUP_SQL = """
+SELECT receipt_id, customer_id, product_name, qty, purchase_ts, count(*)::BIGINT AS copies FROM purchases GROUP BY ALL
+"""
+
+TOP_PRODUCTS_PER_MONTH_SQL = """
+SELECT month, product_rank, product_name, units FROM (
+    SELECT *, row_number() OVER (PARTITION BY month ORDER BY units DESC NULLS LAST, product_name)::INTEGER AS product_rank
+    FROM (SELECT date_trunc('month', purchase_ts)::DATE AS month, product_name, sum(qty)::BIGINT AS units
+          FROM purchases WHERE purchase_ts IS NOT NULL AND product_name IS NOT NULL GROUP BY ALL))
+WHERE product_rank <= 5
+"""
+
+PURCHASE_COUNTS_STREAM_SQL = """
+SELECT purchase_ts::DATE AS day, product_name, sum(qty)::BIGINT AS units, count(*)::BIGINT AS purchase_rows
+FROM purchases WHERE purchase_ts IS NOT NULL AND product_name IS NOT NULL GROUP BY ALL
+"""
+
+BOUGHT_NEVER_BOUGHT_BY_AGE_BAND_SQL = f"""
+WITH c AS ({BOUGHT_NEVER_BOUGHT_KNOWN_SQL}), b AS ({shopper_plans.AGE_BAND_SQL})
+SELECT b.band, count(DISTINCT c.customer_id)::BIGINT AS customers
+FROM c LEFT JOIN b ON c.customer_id = b.customer_id GROUP BY b.band
+"""

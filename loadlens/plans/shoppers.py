@@ -131,3 +131,59 @@ name_replace_job = _job(name_replace)
 customer_id_reverse_job = _job(customer_id_reverse)
 palindrome_last_names_job = _job(palindrome_last_names)
 pack_shopper_profile_job = _job(pack_shopper_profile)
+
+
+# Reference SQL (DuckDB) -----------------------------------------------------------------
+
+_AGE_SQL = "CASE WHEN regexp_full_match(trim(age_text, ' '), '[+-]?[0-9]+') THEN try_cast(trim(age_text, ' ') AS INTEGER) END"
+
+AGE_PARSE_SQL = f"SELECT customer_id, age_text, {_AGE_SQL} AS age FROM shoppers"
+
+AGE_BAND_SQL = f"""
+SELECT customer_id, age,
+       CASE WHEN age IS NULL THEN NULL
+            WHEN age > 0 AND age < 10 THEN 'childhood'
+            WHEN age > 11 AND age < 19 THEN 'teenage'
+            WHEN age > 20 AND age < 35 THEN 'best_age'
+            WHEN age > 36 AND age < 50 THEN 'family'
+            WHEN age > 51 AND age < 70 THEN 'chilling'
+            ELSE 'retirement' END AS band
+FROM (SELECT customer_id, {_AGE_SQL} AS age FROM shoppers)
+"""
+
+FULL_NAME_SQL = """
+SELECT customer_id, first_name || ' ' || last_name AS full_name,
+       first_name || '_' || last_name || '_' || city AS display_key
+FROM shoppers
+"""
+
+NAME_CASE_SQL = r"""
+SELECT customer_id, lower(first_name) AS lower_name, upper(first_name) AS upper_name,
+       regexp_matches(first_name, '\p{Lu}') AND NOT regexp_matches(first_name, '[\p{Ll}\p{Lt}]') AS is_upper
+FROM shoppers
+"""
+
+NAME_LOCATE_SQL = """
+SELECT customer_id, length(last_name)::INTEGER AS name_length,
+       CASE WHEN length(last_name) > 2 THEN substring(last_name, 3, 1) END AS third_char,
+       (nullif(strpos(last_name, 'а'), 0) - 1)::INTEGER AS pos_a
+FROM shoppers
+"""
+
+NAME_REPLACE_SQL = """
+SELECT customer_id, replace(first_name, 'ва', 'wa') AS new_first_name,
+       ((length(first_name) - length(replace(first_name, 'ва', ''))) // 2)::INTEGER AS replaced
+FROM shoppers
+"""
+
+CUSTOMER_ID_REVERSE_SQL = """
+SELECT customer_id, reverse(customer_id::VARCHAR) AS reversed_text,
+       try_cast((CASE WHEN customer_id < 0 THEN '-' ELSE '' END) || reverse(ltrim(customer_id::VARCHAR, '-')) AS BIGINT)
+           AS reversed_value
+FROM shoppers
+"""
+
+PALINDROME_LAST_NAMES_SQL = """
+SELECT customer_id, last_name FROM shoppers
+WHERE last_name IS NOT NULL AND lower(last_name) = array_to_string(list_reverse(string_split(lower(last_name), '')), '')
+"""

@@ -72,3 +72,42 @@ spec_floor_div_mod_job = _job(spec_floor_div_mod)
 spec_power_root_job = _job(spec_power_root)
 spec_min_max_job = _job(spec_min_max)
 price_round_half_even_job = _job(price_round_half_even)
+
+
+# Reference SQL (DuckDB). DuckDB's % truncates, so the floored modulo is rebuilt. ----------
+
+SPEC_ARITHMETIC_SQL = """
+WITH v AS (SELECT code, speed::BIGINT AS a, ram::BIGINT AS b FROM pc_specs),
+m AS (SELECT *, CASE WHEN b <> 0 THEN ((a % b) + b) % b END AS fmod FROM v)
+SELECT code, a + b AS a_plus_b, a - b AS a_minus_b, a * b AS a_times_b,
+       CASE WHEN b <> 0 THEN a::DOUBLE / b END AS a_div_b, -a AS neg_a,
+       CASE WHEN a <> 0 AND b <> 0 THEN (a * (b + fmod))::DOUBLE / (b::DOUBLE / a) END AS nested
+FROM m
+"""
+
+SPEC_FLOOR_DIV_MOD_SQL = """
+WITH v AS (SELECT code, (speed - 3000)::INTEGER AS a, (ram - 16)::INTEGER AS b FROM pc_specs),
+m AS (SELECT *, CASE WHEN b <> 0 THEN ((a::BIGINT % b) + b) % b END AS fmod FROM v)
+SELECT code, a, b, ((a - fmod) // b)::BIGINT AS fdiv, fmod::BIGINT AS fmod FROM m
+"""
+
+# ram ** ram fits in 64 bits only up to 15 ** 15; 16 ** 16 is already 2 ** 64.
+SPEC_POWER_ROOT_SQL = """
+SELECT code,
+       CASE WHEN ram IS NULL THEN NULL
+            WHEN ram = 0 OR ram = 1 THEN 1
+            WHEN ram = -1 THEN -1
+            WHEN ram < 0 OR ram >= 16 THEN NULL
+            ELSE list_reduce(list_transform(range(ram), lambda i: ram::BIGINT), lambda x, y: x * y) END::BIGINT
+           AS ram_pow_ram,
+       pow(ram::DOUBLE, 2) AS ram_sq,
+       CASE WHEN hd >= 0 THEN sqrt(hd) END AS hd_root
+FROM pc_specs
+"""
+
+SPEC_MIN_MAX_SQL = "SELECT code, greatest(hd, price) AS hi, least(hd, price) AS lo FROM pc_specs"
+
+PRICE_ROUND_HALF_EVEN_SQL = """
+SELECT code, round_even(price, 0)::BIGINT AS price_whole, round_even(speed / 400.0, 0)::BIGINT AS speed_units
+FROM pc_specs
+"""
