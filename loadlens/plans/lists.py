@@ -15,57 +15,64 @@ SALT = "Соль"
 SUGAR = "Сахар"
 MILK = "Молоко"
 
-items, qty = F.col("items"), F.col("qty_changes")
+
+
+def _items():
+    return F.col("items")
+
+
+def _qty():
+    return F.col("qty_changes")
 
 
 def list_qty_total(lists: DataFrame) -> DataFrame:
-    return lists.select("list_id", arrays.total(qty).alias("qty_total"))
+    return lists.select("list_id", arrays.total(_qty()).alias("qty_total"))
 
 
 def list_qty_peak(lists: DataFrame) -> DataFrame:
-    return lists.select("list_id", arrays.peak(qty).alias("qty_max"), arrays.peak(qty, 0).alias("qty_max_floor0"))
+    return lists.select("list_id", arrays.peak(_qty()).alias("qty_max"), arrays.peak(_qty(), 0).alias("qty_max_floor0"))
 
 
 def list_qty_even(lists: DataFrame) -> DataFrame:
-    return lists.select("list_id", arrays.keep_even(qty).alias("even_qty"))
+    return lists.select("list_id", arrays.keep_even(_qty()).alias("even_qty"))
 
 
 def list_qty_sorted(lists: DataFrame) -> DataFrame:
-    return lists.select("list_id", arrays.sorted_nulls_last(qty).alias("sorted_qty"))
+    return lists.select("list_id", arrays.sorted_nulls_last(_qty()).alias("sorted_qty"))
 
 
 def list_items_dedup(lists: DataFrame) -> DataFrame:
-    return lists.select("list_id", arrays.distinct_sorted(items).alias("unique_items"))
+    return lists.select("list_id", arrays.distinct_sorted(_items()).alias("unique_items"))
 
 
 def list_items_index_slice(lists: DataFrame) -> DataFrame:
     return lists.select(
         "list_id",
-        arrays.element_at0(items, 1).alias("second_item"),
-        arrays.slice0(items, 1).alias("tail_items"),
-        arrays.slice0(items, 0, 2).alias("head_items"),
+        arrays.element_at0(_items(), 1).alias("second_item"),
+        arrays.slice0(_items(), 1).alias("tail_items"),
+        arrays.slice0(_items(), 0, 2).alias("head_items"),
     )
 
 
 def list_items_set_at(lists: DataFrame, position: int = 2, value: str = WATER) -> DataFrame:
-    return lists.select("list_id", arrays.set_at(items, position, value).alias("new_items"))
+    return lists.select("list_id", arrays.set_at(_items(), position, value).alias("new_items"))
 
 
 def list_items_grow(lists: DataFrame) -> DataFrame:
     return lists.select(
         "list_id",
-        arrays.append(items, BREAD).alias("appended"),
-        arrays.extend(items, [SALT, SUGAR]).alias("extended"),
-        arrays.insert(items, 3, WATER).alias("inserted"),
+        arrays.append(_items(), BREAD).alias("appended"),
+        arrays.extend(_items(), [SALT, SUGAR]).alias("extended"),
+        arrays.insert(_items(), 3, WATER).alias("inserted"),
     )
 
 
 def list_items_shrink(lists: DataFrame, value: str = MILK) -> DataFrame:
-    return lists.select("list_id", arrays.remove_first(items, value).alias("removed"), arrays.cleared(items).alias("cleared"))
+    return lists.select("list_id", arrays.remove_first(_items(), value).alias("removed"), arrays.cleared(_items()).alias("cleared"))
 
 
 def list_item_position(lists: DataFrame, value: str = MILK) -> DataFrame:
-    return lists.select("list_id", arrays.index_of(items, value).alias("milk_pos"))
+    return lists.select("list_id", arrays.index_of(_items(), value).alias("milk_pos"))
 
 
 def _job(fn):
