@@ -24,6 +24,7 @@ from loadlens.layout import (
     FACT_COLUMNS,
     FACT_SCHEMA,
     REGISTRY_SCHEMA,
+    SCHEMA_PREFIX,
     SOURCES,
     TABLE_KEY,
     audited_schemas,
@@ -264,6 +265,7 @@ def load_audit_parallel_sources(
     fact_path: str,
     sources=SOURCES,
     only=None,
+    prefix: str = SCHEMA_PREFIX,
 ) -> None:
     """Runs the audit of every source (its current and history schema) at the same time,
     each appending to the shared fact in its own writer folder. Sources cover disjoint
@@ -271,7 +273,7 @@ def load_audit_parallel_sources(
     what it had not yet recorded. `only` restricts the run to some sources."""
 
     def run(source):
-        schemas = audited_schemas([source])
+        schemas = audited_schemas([source], prefix)
         fact = sinks.read_sink(spark, fact_path, FACT_SCHEMA)
         new = load_audit(landed_rows, catalog_columns, registry, fact, schemas)
         sinks.append(new, fact_path, writer=source)
