@@ -56,12 +56,15 @@ def audit_targets(catalog_columns: DataFrame, registry: DataFrame, schemas=None,
     return inventory.eligible(catalog_columns, schemas).join(inventory.registry_ids(registry), KEY, how)
 
 
-def batch_counts(landed_rows: DataFrame, tables: DataFrame, schemas=None, count_col: str = "rows") -> DataFrame:
+def batch_counts(
+    landed_rows: DataFrame, tables: DataFrame, schemas=None, count_col: str = "rows", bound_by: DataFrame | None = None
+) -> DataFrame:
     """Row count of every batch of the given tables. `tables` holds the table key plus any
-    attributes (such as table_id) to carry into the result."""
+    attributes (such as table_id) to carry into the result; `bound_by` bounds its size
+    (see `bounded_broadcast`)."""
     attrs = [c for c in tables.columns if c not in KEY]
     rows = landed_rows.where(F.col("schema_name").isin(_schemas(schemas))).select(*KEY, *AUDIT)
-    tagged = rows.join(bounded_broadcast(tables), KEY)
+    tagged = rows.join(bounded_broadcast(tables, bound_by=bound_by), KEY)
     return tagged.groupBy(*KEY, *attrs, *AUDIT).agg(F.count(F.lit(1)).alias(count_col))
 
 
@@ -97,7 +100,7 @@ def load_audit(
     batch's row count as succeeded_count."""
     if targets is None:
         targets = audit_targets(catalog_columns, registry, schemas)
-    batches = batch_counts(landed_rows, targets.select(*KEY, "table_id"), schemas, "succeeded_count")
+    batches = batch_counts(landed_rows, targets.select(*KEY, "table_id"), schemas, "succeeded_count", catalog_columns)
     return new_batches(batches, fact, per_table, null_safe).select(*FACT_COLUMNS)
 
 
@@ -109,7 +112,7 @@ def load_audit_legacy_match(landed_rows, catalog_columns, registry, fact, schema
 def batch_recount(landed_rows: DataFrame, catalog_columns: DataFrame, registry: DataFrame, schemas=None) -> DataFrame:
     """Every batch of every eligible table, recorded or not, registered or not."""
     targets = audit_targets(catalog_columns, registry, schemas, registered_only=False)
-    counts = batch_counts(landed_rows, targets.select(*KEY, "table_id"), schemas, "batch_rows")
+    counts = batch_counts(landed_rows, targets.select(*KEY, "table_id"), schemas, "batch_rows", catalog_columns)
     return counts.select(*KEY, "table_id", *AUDIT, "batch_rows")
 
 
@@ -147,17 +150,35 @@ def _summary(counts: DataFrame, run_ts) -> DataFrame:
     )
 
 
-def _state_metrics(catalog_columns, table_ids, registry_after, schemas):
-    tables = inventory.audited_tables(catalog_columns, schemas)
-    el = tables.where("eligible").select(*KEY)
-    unregistered = el.join(registry_after.select(*KEY), KEY, "left_anti")
-    return [
-        _count(tables, "tables_found"),
-        _count(table_ids, "id_rows"),
-        _count(el, "eligible_tables"),
-        _count(unregistered, "unregistered_tables"),
-        _count(registry_after, "registry_rows"),
-    ]
+def _state_metrics(tables: DataFrame, table_ids: DataFrame, registry_after: DataFrame) -> list[DataFrame]:
+    """Table, id-list and registry metrics of a run, from the audited tables and the
+    registry as it stands after the refresh."""
+    registered = registry_after.select(*KEY).distinct().withColumn("__reg", F.lit(True))
+    per_table = tables.join(registered, KEY, "left").agg(
+        F.count(F.lit(1)).alias("tables_found"),
+        F.count_if(F.col("eligible")).alias("eligible_tables"),
+        F.count_if(F.col("eligible") & F.col("__reg").isNull()).alias("unregistered_tables"),
+    )
+    stacked = per_table.select(
+        F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("bigint").alias("n"))
+                            for m in ("tables_found", "eligible_tables", "unregistered_tables")])).alias("m")
+    ).select("m.metric", "m.n")
+    return [stacked, _count(table_ids, "id_rows"), _count(registry_after, "registry_rows")]
+
+
+def _refreshed_state(catalog_columns, table_ids, registry, schemas):
+    """The audited tables and the registry after a refresh, each checkpointed: both are
+    catalog-sized and used by several branches of the run."""
+    sinks.ensure_checkpoint_dir(catalog_columns.sparkSession)
+    tables = inventory.audited_tables(catalog_columns, schemas).checkpoint()
+    new_reg = inventory.registry_refresh_rows(catalog_columns, table_ids, registry, schemas)
+    registry_after = registry.select(*new_reg.columns).unionByName(new_reg).checkpoint()
+    return tables, registry_after
+
+
+def _targets_from(tables: DataFrame, registry: DataFrame) -> DataFrame:
+    eligible = tables.where("eligible").select(*KEY, "source_label")
+    return eligible.join(inventory.registry_ids(registry), KEY)
 
 
 def load_run_summary(
@@ -169,12 +190,12 @@ def load_run_summary(
     run_ts=DEFAULT_RUN_TS,
     schemas=None,
 ) -> DataFrame:
-    """The one-row report of a run from the given state, without writing anything: the
-    registry refresh, then the audit against the refreshed registry."""
-    new_reg = inventory.registry_refresh_rows(catalog_columns, table_ids, registry, schemas)
-    registry_after = registry.select(*new_reg.columns).unionByName(new_reg)
-    appended = load_audit(landed_rows, catalog_columns, registry_after, fact, schemas)
-    metrics = _state_metrics(catalog_columns, table_ids, registry_after, schemas) + [
+    """The one-row report of a run from the given state, without writing to the registry
+    or the fact: the registry refresh, then the audit against the refreshed registry."""
+    tables, registry_after = _refreshed_state(catalog_columns, table_ids, registry, schemas)
+    appended = load_audit(landed_rows, catalog_columns, registry_after, fact, schemas,
+                          targets=_targets_from(tables, registry_after))
+    metrics = _state_metrics(tables, table_ids, registry_after) + [
         _count(fact.select("table_id").unionByName(appended.select("table_id")), "fact_rows"),
         _count(appended, "appended_rows"),
     ]
@@ -211,7 +232,8 @@ def monitor_run(
     n_appended = int(appended.get["n"])
 
     fact_after = sinks.read_sink(spark, fact_path, FACT_SCHEMA)
-    metrics = _state_metrics(catalog_columns, table_ids, registry_after, schemas) + [_count(fact_after, "fact_rows")]
+    tables = inventory.audited_tables(catalog_columns, schemas)
+    metrics = _state_metrics(tables, table_ids, registry_after) + [_count(fact_after, "fact_rows")]
     counts = _one_row(metrics, SUMMARY_COLUMNS[:-1]).withColumn("appended_rows", F.lit(n_appended).cast("bigint"))
     summary = _summary(counts, run_ts)
     sinks.append(summary, summary_path)
@@ -243,7 +265,9 @@ def audit_backfill_instalments(
     start = sinks.checkpoint_copy(start, f"{work_path}/start", reuse=True)
     day = load_day(F.col("ctl_loading"))
     month = F.coalesce(F.year(day) * 100 + F.month(day), F.lit(INSTALMENT_UNREADABLE))
-    counted = batch_counts(landed_rows, targets, schemas, "succeeded_count").withColumn("instalment", month)
+    counted = batch_counts(landed_rows, targets, schemas, "succeeded_count", catalog_columns).withColumn(
+        "instalment", month
+    )
     batches = sinks.checkpoint_copy(counted, f"{work_path}/batches", reuse=True)
     months = sorted(r[0] for r in batches.select("instalment").distinct().collect())
     for m in months:
@@ -290,8 +314,8 @@ def load_audit_parallel_sources(
 def fact_count_drift(fact: DataFrame, landed_rows: DataFrame, catalog_columns: DataFrame, schemas=None) -> DataFrame:
     """Recorded batches whose count differs from the batch's current number of rows."""
     tables = inventory.eligible(catalog_columns, schemas).select(*KEY)
-    recorded = fact.distinct().join(bounded_broadcast(tables), KEY, "left_semi")
-    current = batch_counts(landed_rows, tables, schemas, "current_count")
+    recorded = fact.distinct().join(bounded_broadcast(tables, bound_by=catalog_columns), KEY, "left_semi")
+    current = batch_counts(landed_rows, tables, schemas, "current_count", catalog_columns)
     renamed = current.select(*[F.col(c).alias(f"__c_{c}") for c in current.columns])
     cond = reduce(lambda a, b: a & b, [recorded[c].eqNullSafe(F.col(f"__c_{c}")) for c in [*KEY, *AUDIT]])
     cur = recorded.join(renamed, cond, "left")
@@ -322,7 +346,7 @@ def fact_upsert_rows(
         F.lit(True).alias("__old"),
     )
     targets = audit_targets(catalog_columns, registry, schemas)
-    cur = batch_counts(landed_rows, targets.select(*KEY, "table_id"), schemas, "current_count")
+    cur = batch_counts(landed_rows, targets.select(*KEY, "table_id"), schemas, "current_count", catalog_columns)
     cur = cur.select(*[F.col(c).alias(f"__n_{c}") for c in cur.columns])
     cond = [base[k].eqNullSafe(F.col(f"__n_{k}")) for k in BATCH_KEY]
     merged = base.join(cur, reduce(lambda a, b: a & b, cond), "full_outer")
