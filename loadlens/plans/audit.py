@@ -249,15 +249,18 @@ def audit_backfill_instalments(
     work_path: str,
     schemas=None,
 ) -> DataFrame:
-    """Audits history in monthly instalments, oldest first, each against the fact left by
-    the one before; rows without a readable load day form the last instalment.
-
-    The load id is part of the batch key, so every batch lies in one month: all batches
-    are counted in a single scan and kept in `work_path`, and each instalment then
-    matches its month's batches against the fact and appends them in its own writer
-    folder. A completed folder (one with `_SUCCESS`) marks a finished instalment, so a
-    restarted backfill resumes at the first unfinished month; redoing a month whose
-    append had partly completed appends only what is missing.
+    """Audits history in monthly instalments, oldest first, each appended to the fact
+    before the next; rows without a readable load day form the last instalment.
+
+    The load id is part of the batch key, so every batch lies in one month and no
+    instalment's appends can match another month's batches: matching all batches once
+    against the fact as it stood at the start gives each instalment exactly what it
+    would find against the fact left by the one before. That match is written to
+    `work_path` partitioned by instalment, in a single scan of the landed rows; each
+    instalment then reads only its own partition and appends it in its own writer folder.
+    A completed folder (one with `_SUCCESS`) marks a finished instalment, so a restarted
+    backfill resumes at the first unfinished one; an instalment found half written is
+    matched again against the fact as it stands, so nothing is appended twice.
     Returns the rows appended by all instalments.
     """
     targets = audit_targets(catalog_columns, registry, schemas).select(*KEY, "table_id")
@@ -265,18 +268,21 @@ def audit_backfill_instalments(
     start = sinks.checkpoint_copy(start, f"{work_path}/start", reuse=True)
     day = load_day(F.col("ctl_loading"))
     month = F.coalesce(F.year(day) * 100 + F.month(day), F.lit(INSTALMENT_UNREADABLE))
-    counted = batch_counts(landed_rows, targets, schemas, "succeeded_count", catalog_columns).withColumn(
-        "instalment", month
-    )
-    batches = sinks.checkpoint_copy(counted, f"{work_path}/batches", reuse=True)
-    months = sorted(r[0] for r in batches.select("instalment").distinct().collect())
+    counted = batch_counts(landed_rows, targets, schemas, "succeeded_count", catalog_columns)
+    planned_path = f"{work_path}/planned"
+    if not sinks.path_exists(spark, f"{planned_path}/_SUCCESS"):
+        planned = new_batches(counted, start).select(*FACT_COLUMNS, month.alias("instalment"))
+        planned.write.mode("overwrite").partitionBy("instalment").parquet(planned_path)
+    planned = spark.read.parquet(planned_path)
+    months = sorted(r[0] for r in planned.select("instalment").distinct().collect())
     for m in months:
-        writer = f"instalment-{m}"
-        if sinks.path_exists(spark, f"{fact_path}/writer={writer}/_SUCCESS"):
+        folder = f"{fact_path}/writer=instalment-{m}"
+        if sinks.path_exists(spark, f"{folder}/_SUCCESS"):
             continue
-        fact = sinks.read_sink(spark, fact_path, FACT_SCHEMA)
-        part = batches.where(F.col("instalment") == m)
-        sinks.append(new_batches(part, fact).select(*FACT_COLUMNS), fact_path, writer=writer)
+        part = planned.where(F.col("instalment") == m).select(*FACT_COLUMNS)
+        if sinks.path_exists(spark, folder):
+            part = new_batches(part, sinks.read_sink(spark, fact_path, FACT_SCHEMA))
+        sinks.append(part, fact_path, writer=f"instalment-{m}")
     final = sinks.read_sink(spark, fact_path, FACT_SCHEMA)
     return null_safe_join(final, start, BATCH_KEY, "left_anti")
 

@@ -211,3 +211,20 @@ def test_id_list_intake_reasons(spark, zone):
     got = sorted((r.table_id_text or "", r.reason or "") for r in inventory.id_list_intake(ids, catalog, SCHEMAS).collect())
     assert got == [("", "bad_id"), ("1", "conflict"), ("3", ""), ("3", "repeat"), ("5", "unknown_table"),
                    ("6", "conflict"), ("n/a", "bad_id")]
+
+
+def test_backfill_resumes_a_half_written_instalment(spark, zone):
+    """An instalment folder without its completion marker is finished without repeats."""
+    catalog, landed, ids = zone
+    ws, reg, fact = _paths(spark)
+    registry = inventory.registry_rebuild_rows(catalog, ids, SCHEMAS)
+    first = audit.load_audit(landed, catalog, registry, _empty(spark, FACT_SCHEMA), SCHEMAS)
+    hconf = spark.sparkContext._jsc.hadoopConfiguration()
+    hconf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    try:
+        first.where((F.col("table_id") == 1) & (F.col("file_name") == "a.csv")).write.parquet(
+            f"{fact}/writer=instalment-202401")
+    finally:
+        hconf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    audit.audit_backfill_instalments(spark, landed, catalog, registry, fact, f"{ws}/work", SCHEMAS)
+    assert _fact_rows(sinks.read_sink(spark, fact, FACT_SCHEMA)) == EXPECTED_FACT
