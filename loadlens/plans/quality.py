@@ -146,19 +146,23 @@ def _json_number(v, path: str):
 
 
 def _payload_valid(v):
-    """A JSON object whose `id` is an integer literal within 64 bits."""
-    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT") & (_json_type(v, "$.id") == "BIGINT"), F.lit(False))
+    """A JSON object whose `id` is an integer literal within 64 bits. Only objects have
+    an `$.id` path, so the type of that one value decides, without typing the whole
+    object."""
+    return F.coalesce(_json_type(v, "$.id") == "BIGINT", F.lit(False))
 
 
 def payload_parse(landed_rows: DataFrame) -> DataFrame:
     """Each landed row's JSON payload as typed fields. A payload is valid when it is a
     JSON object whose `id` is an integer literal within 64 bits; other rows keep NULL
-    fields. The text is parsed once per row into a VARIANT, whose value types decide
-    which fields are usable, all inside the JVM."""
-    v = F.try_parse_json(F.col("payload"))
+    fields. The text is parsed once per row into a VARIANT, in a projection of its own so
+    that every field reads the same parsed value, and the value types decide which
+    fields are usable, all inside the JVM."""
+    parsed = landed_rows.select(*KEY, "rec_id", "ctl_loading", F.try_parse_json(F.col("payload")).alias("__v"))
+    v = F.col("__v")
     valid = _payload_valid(v)
     rec_key = F.when(valid, F.variant_get(v, "$.id", "bigint"))
-    return landed_rows.select(
+    return parsed.select(
         *KEY,
         "rec_id",
         "ctl_loading",
