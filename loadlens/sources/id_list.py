@@ -10,9 +10,16 @@ def read_id_list_csv(spark: SparkSession, path: str) -> DataFrame:
     """Reads the list with every column as text, binding columns by header name.
 
     An explicit schema would bind by position and ignore the header, so the header is
-    read and the three columns are selected by name instead.
+    read and the three columns are selected by name instead. Surrounding white space is
+    kept: a name with a trailing space is another name.
     """
-    raw = spark.read.option("header", "true").option("inferSchema", "false").csv(path)
+    raw = (
+        spark.read.option("header", "true")
+        .option("inferSchema", "false")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .csv(path)
+    )
     return raw.select(
         F.col("table_id").cast("string").alias("table_id"),
         F.col("schemaName").cast("string").alias("schemaName"),
