@@ -27,9 +27,9 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, bound_b
     unchanged, so that the planner keeps a shuffle join beyond the bound.
 
     Meant for catalog-sized inputs (tables, ids, registries). `bound_by` is a relation
-    whose row count bounds that of `df`, for instance the catalog for any one-row-per-
-    table relation derived from it; its count is taken once and reused. Without it, at
-    most `max_rows + 1` rows of `df` are counted.
+    whose row count bounds that of `df`, for instance the catalog's list of tables for
+    any one-row-per-table relation derived from it; its count is taken once per object
+    and reused. Without it, at most `max_rows + 1` rows of `df` are counted.
     """
     if bound_by is not None:
         within = row_count(bound_by) <= max_rows

@@ -100,7 +100,7 @@ def load_audit(
     batch's row count as succeeded_count."""
     if targets is None:
         targets = audit_targets(catalog_columns, registry, schemas)
-    batches = batch_counts(landed_rows, targets.select(*KEY, "table_id"), schemas, "succeeded_count", catalog_columns)
+    batches = batch_counts(landed_rows, targets.select(*KEY, "table_id"), schemas, "succeeded_count", inventory.catalog_tables(catalog_columns))
     return new_batches(batches, fact, per_table, null_safe).select(*FACT_COLUMNS)
 
 
@@ -112,7 +112,7 @@ def load_audit_legacy_match(landed_rows, catalog_columns, registry, fact, schema
 def batch_recount(landed_rows: DataFrame, catalog_columns: DataFrame, registry: DataFrame, schemas=None) -> DataFrame:
     """Every batch of every eligible table, recorded or not, registered or not."""
     targets = audit_targets(catalog_columns, registry, schemas, registered_only=False)
-    counts = batch_counts(landed_rows, targets.select(*KEY, "table_id"), schemas, "batch_rows", catalog_columns)
+    counts = batch_counts(landed_rows, targets.select(*KEY, "table_id"), schemas, "batch_rows", inventory.catalog_tables(catalog_columns))
     return counts.select(*KEY, "table_id", *AUDIT, "batch_rows")
 
 
@@ -268,7 +268,7 @@ def audit_backfill_instalments(
     start = sinks.checkpoint_copy(start, f"{work_path}/start", reuse=True)
     day = load_day(F.col("ctl_loading"))
     month = F.coalesce(F.year(day) * 100 + F.month(day), F.lit(INSTALMENT_UNREADABLE))
-    counted = batch_counts(landed_rows, targets, schemas, "succeeded_count", catalog_columns)
+    counted = batch_counts(landed_rows, targets, schemas, "succeeded_count", inventory.catalog_tables(catalog_columns))
     planned_path = f"{work_path}/planned"
     if not sinks.path_exists(spark, f"{planned_path}/_SUCCESS"):
         planned = new_batches(counted, start).select(*FACT_COLUMNS, month.alias("instalment"))
@@ -320,8 +320,8 @@ def load_audit_parallel_sources(
 def fact_count_drift(fact: DataFrame, landed_rows: DataFrame, catalog_columns: DataFrame, schemas=None) -> DataFrame:
     """Recorded batches whose count differs from the batch's current number of rows."""
     tables = inventory.eligible(catalog_columns, schemas).select(*KEY)
-    recorded = fact.distinct().join(bounded_broadcast(tables, bound_by=catalog_columns), KEY, "left_semi")
-    current = batch_counts(landed_rows, tables, schemas, "current_count", catalog_columns)
+    recorded = fact.distinct().join(bounded_broadcast(tables, bound_by=inventory.catalog_tables(catalog_columns)), KEY, "left_semi")
+    current = batch_counts(landed_rows, tables, schemas, "current_count", inventory.catalog_tables(catalog_columns))
     renamed = current.select(*[F.col(c).alias(f"__c_{c}") for c in current.columns])
     cond = reduce(lambda a, b: a & b, [recorded[c].eqNullSafe(F.col(f"__c_{c}")) for c in [*KEY, *AUDIT]])
     cur = recorded.join(renamed, cond, "left")
@@ -352,7 +352,7 @@ def fact_upsert_rows(
         F.lit(True).alias("__old"),
     )
     targets = audit_targets(catalog_columns, registry, schemas)
-    cur = batch_counts(landed_rows, targets.select(*KEY, "table_id"), schemas, "current_count", catalog_columns)
+    cur = batch_counts(landed_rows, targets.select(*KEY, "table_id"), schemas, "current_count", inventory.catalog_tables(catalog_columns))
     cur = cur.select(*[F.col(c).alias(f"__n_{c}") for c in cur.columns])
     cond = [base[k].eqNullSafe(F.col(f"__n_{k}")) for k in BATCH_KEY]
     merged = base.join(cur, reduce(lambda a, b: a & b, cond), "full_outer")

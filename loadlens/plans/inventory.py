@@ -6,6 +6,8 @@ landed rows, except the landed row counts of `eligible_tables`.
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,19 @@ from loadlens.sources.tables import DataDir
 
 KEY = list(TABLE_KEY)
 
+_TABLE_LISTS: "weakref.WeakKeyDictionary[DataFrame, DataFrame]" = weakref.WeakKeyDictionary()
+
+
+def catalog_tables(catalog_columns: DataFrame) -> DataFrame:
+    """Distinct (schema_name, table_name) of the catalog, one relation per catalog object.
+
+    Every per-table relation derived from the catalog has at most as many rows, so its
+    (cached) count is the size bound under which table lists are broadcast.
+    """
+    if catalog_columns not in _TABLE_LISTS:
+        _TABLE_LISTS[catalog_columns] = catalog_columns.select(*KEY).distinct()
+    return _TABLE_LISTS[catalog_columns]
+
 
 def audited_tables(catalog_columns: DataFrame, schemas=None) -> DataFrame:
     """One row per table of the audited schemas: schema_name, table_name, source_label,
@@ -92,7 +107,7 @@ def registry_refresh_rows(
     """Registry rows to append: listed, conflict-free tables of the audited schemas that
     the registry does not yet hold under that id."""
     tables = audited_tables(catalog_columns, schemas)
-    ids = unique_ids(valid_id_rows(table_ids, tables, catalog_columns))
+    ids = unique_ids(valid_id_rows(table_ids, tables, catalog_tables(catalog_columns)))
     new = ids.join(registry.select("table_id", *KEY), ["table_id", *KEY], "left_anti")
     return registry_rows(new, tables).select(*REGISTRY_COLUMNS)
 
@@ -100,7 +115,7 @@ def registry_refresh_rows(
 def registry_rebuild_rows(catalog_columns: DataFrame, table_ids: DataFrame, schemas=None) -> DataFrame:
     """The whole registry built afresh from the catalog and the id list."""
     tables = audited_tables(catalog_columns, schemas)
-    ids = unique_ids(valid_id_rows(table_ids, tables, catalog_columns))
+    ids = unique_ids(valid_id_rows(table_ids, tables, catalog_tables(catalog_columns)))
     return registry_rows(ids, tables).select(*REGISTRY_COLUMNS)
 
 
@@ -119,7 +134,7 @@ def id_list_intake(table_ids: DataFrame, catalog_columns: DataFrame, schemas=Non
     """Every id-list row, sorted into accepted (reason NULL) or quarantined with the first
     reason that applies: bad_id, unknown_table, conflict, repeat."""
     tables = audited_tables(catalog_columns, schemas).select(*KEY, F.lit(True).alias("__known"))
-    rows = with_parsed_ids(table_ids).join(bounded_broadcast(tables, bound_by=catalog_columns), KEY, "left")
+    rows = with_parsed_ids(table_ids).join(bounded_broadcast(tables, bound_by=catalog_tables(catalog_columns)), KEY, "left")
     usable = F.col("table_id").isNotNull() & F.col("__known").isNotNull()
     by_table = Window.partitionBy(*KEY)
     by_id = Window.partitionBy("table_id")
@@ -152,7 +167,7 @@ def eligible_tables(
     schemas = audited_schemas() if schemas is None else list(schemas)
     counts = (
         landed_rows.where(F.col("schema_name").isin(schemas))
-        .join(bounded_broadcast(tables.select(*KEY), bound_by=catalog_columns), KEY, "left_semi")
+        .join(bounded_broadcast(tables.select(*KEY), bound_by=catalog_tables(catalog_columns)), KEY, "left_semi")
         .groupBy(*KEY)
         .agg(F.count(F.lit(1)).alias("landed_rows"))
     )
@@ -189,7 +204,7 @@ def unregistered_eligible_tables(
     schemas = audited_schemas() if schemas is None else list(schemas)
     counts = (
         landed_rows.where(F.col("schema_name").isin(schemas))
-        .join(bounded_broadcast(skipped.select(*KEY), bound_by=catalog_columns), KEY, "left_semi")
+        .join(bounded_broadcast(skipped.select(*KEY), bound_by=catalog_tables(catalog_columns)), KEY, "left_semi")
         .groupBy(*KEY)
         .agg(F.count(F.lit(1)).alias("landed_rows"))
     )
@@ -203,7 +218,7 @@ def unregistered_eligible_tables(
 def registry_id_changes(table_ids: DataFrame, registry: DataFrame, catalog_columns: DataFrame, schemas=None) -> DataFrame:
     """Tables whose listed id differs from an id the registry holds for them."""
     tables = audited_tables(catalog_columns, schemas)
-    listed = valid_id_rows(table_ids, tables, catalog_columns).withColumnRenamed("table_id", "listed_id")
+    listed = valid_id_rows(table_ids, tables, catalog_tables(catalog_columns)).withColumnRenamed("table_id", "listed_id")
     reg = registry.select(*KEY, F.col("table_id").alias("registry_id"))
     return (
         listed.join(reg, KEY)

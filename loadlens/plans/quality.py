@@ -56,7 +56,7 @@ def table_batches(
     tables = tables.select(*KEY, "source_label")
     if registry is not None:
         tables = tables.join(inventory.registry_ids(registry), KEY, "left")
-    return audit.batch_counts(landed_rows, tables, schemas, "rows", catalog_columns)
+    return audit.batch_counts(landed_rows, tables, schemas, "rows", inventory.catalog_tables(catalog_columns))
 
 
 def shared_batches(landed_rows, catalog_columns, registry, fact, schemas=None) -> DataFrame:
@@ -99,7 +99,7 @@ def landed_duplicate_rows(landed_rows, catalog_columns, schemas=None) -> DataFra
     """Per table and batch, rows repeated verbatim across all columns."""
     tables = inventory.audited_tables(catalog_columns, schemas).select(*KEY)
     rows = landed_rows.where(F.col("schema_name").isin(_schemas(schemas))).join(
-        bounded_broadcast(tables, bound_by=catalog_columns), KEY, "left_semi"
+        bounded_broadcast(tables, bound_by=inventory.catalog_tables(catalog_columns)), KEY, "left_semi"
     )
     copies = row_copies(rows, rows.columns, "__n")
     per_batch = copies.groupBy(*BATCH).agg(

@@ -33,7 +33,7 @@ def _targets(catalog_columns, registry, schemas, with_ids: bool) -> DataFrame:
         t = audit.audit_targets(catalog_columns, registry, schemas).select(*KEY, "table_id")
     else:
         t = inventory.eligible(catalog_columns, schemas).select(*KEY, "source_label")
-    return bounded_broadcast(t, bound_by=catalog_columns)
+    return bounded_broadcast(t, bound_by=inventory.catalog_tables(catalog_columns))
 
 
 def load_audit_stream(
