@@ -152,16 +152,17 @@ def _payload_valid(v):
     return F.coalesce(_json_type(v, "$.id") == "BIGINT", F.lit(False))
 
 
-def payload_parse(landed_rows: DataFrame) -> DataFrame:
-    """Each landed row's JSON payload as typed fields. A payload is valid when it is a
-    JSON object whose `id` is an integer literal within 64 bits; other rows keep NULL
-    fields. The text is parsed once per row into a VARIANT, in a projection of its own so
-    that every field reads the same parsed value, and the value types decide which
-    fields are usable, all inside the JVM."""
-    parsed = landed_rows.select(*KEY, "rec_id", "ctl_loading", F.try_parse_json(F.col("payload")).alias("__v"))
+PARSED_COLUMNS = [*KEY, "rec_id", "ctl_loading", "valid", "rec_key", "acc", "amt", "cur", "note", "id_matches"]
+
+
+def _parse_payloads(landed_rows: DataFrame, keep_invalid_payload: bool) -> DataFrame:
+    parsed = landed_rows.select(
+        *KEY, "rec_id", "ctl_loading", "payload", F.try_parse_json(F.col("payload")).alias("__v")
+    )
     v = F.col("__v")
     valid = _payload_valid(v)
     rec_key = F.when(valid, F.variant_get(v, "$.id", "bigint"))
+    extra = [F.when(~valid, F.col("payload")).alias("raw_payload")] if keep_invalid_payload else []
     return parsed.select(
         *KEY,
         "rec_id",
@@ -173,15 +174,28 @@ def payload_parse(landed_rows: DataFrame) -> DataFrame:
         F.when(valid, _json_text(v, "$.cur")).alias("cur"),
         F.when(valid, _json_text(v, "$.note")).alias("note"),
         F.when(valid, rec_key == F.col("rec_id")).alias("id_matches"),
+        *extra,
     )
 
 
-def write_parsed_payloads(landed_rows: DataFrame, parsed_path: str, quarantine_path: str) -> None:
-    """Writes the parsed rows, and the raw rows whose payload is not valid to a
-    quarantine table for inspection."""
-    payload_parse(landed_rows).write.mode("overwrite").parquet(parsed_path)
-    invalid = landed_rows.where(~_payload_valid(F.try_parse_json(F.col("payload"))))
-    invalid.write.mode("overwrite").parquet(quarantine_path)
+def payload_parse(landed_rows: DataFrame) -> DataFrame:
+    """Each landed row's JSON payload as typed fields. A payload is valid when it is a
+    JSON object whose `id` is an integer literal within 64 bits; other rows keep NULL
+    fields. The text is parsed once per row into a VARIANT, in a projection of its own so
+    that every field reads the same parsed value, and the value types decide which
+    fields are usable, all inside the JVM."""
+    return _parse_payloads(landed_rows, keep_invalid_payload=False)
+
+
+def write_parsed_payloads(landed_rows: DataFrame, parsed_path: str, quarantine_path: str) -> DataFrame:
+    """Writes the parsed rows in one pass over the landed rows, keeping the raw payload of
+    invalid rows only; the quarantine table of invalid rows is then written from that
+    output, so no payload is parsed twice. Returns the parsed rows."""
+    spark = landed_rows.sparkSession
+    _parse_payloads(landed_rows, keep_invalid_payload=True).write.mode("overwrite").parquet(parsed_path)
+    written = spark.read.parquet(parsed_path)
+    written.where(~F.col("valid")).write.mode("overwrite").parquet(quarantine_path)
+    return written.select(*PARSED_COLUMNS)
 
 
 def load_days(landed_rows, catalog_columns, schemas=None) -> DataFrame:
@@ -361,8 +375,7 @@ def null_batch_keys_job(spark, data_dir):
 def payload_parse_job(spark, data_dir):
     d = DataDir(spark, data_dir)
     ws = sinks.new_workspace(spark, "payloads")
-    write_parsed_payloads(d.landed_rows, f"{ws}/parsed", f"{ws}/quarantine")
-    return spark.read.parquet(f"{ws}/parsed")
+    return write_parsed_payloads(d.landed_rows, f"{ws}/parsed", f"{ws}/quarantine")
 
 
 def load_calendar_gaps_job(spark, data_dir):
