@@ -1,6 +1,7 @@
 """Compares a DataFrame with DuckDB SQL over the same Parquet folder."""
 
 import math
+from collections import Counter
 import os
 
 import duckdb
@@ -36,6 +37,8 @@ def sql_rows(con, sql):
 
 def assert_same(df, con, sql):
     got, want = rows_of(df), sql_rows(con, sql)
-    missing = [r for r in want if r not in got][:5]
-    extra = [r for r in got if r not in want][:5]
-    assert got == want, f"{len(got)} rows vs {len(want)}; missing {missing}; unexpected {extra}"
+    if got != want:
+        g, w = Counter(map(repr, got)), Counter(map(repr, want))
+        missing = list((w - g).elements())[:5]
+        extra = list((g - w).elements())[:5]
+        raise AssertionError(f"{len(got)} rows vs {len(want)}; missing {missing}; unexpected {extra}")
