@@ -386,6 +386,25 @@ def fact_dedup(spark: SparkSession, fact_path: str, report_path: str) -> DataFra
     return spark.read.parquet(report_path)
 
 
+def fact_table_summary(fact: DataFrame, registry: DataFrame) -> DataFrame:
+    """What the load fact records per table: one row per (table_id, schema_name,
+    table_name) of the fact, with its distinct batches, their rows (the largest count
+    recorded for each batch, since repeated or stale rows are run artifacts), the range
+    of load ids, and whether the registry holds that id under those names."""
+    per_batch = fact.groupBy("table_id", *KEY, *AUDIT).agg(F.max("succeeded_count").alias("__n"))
+    per_table = per_batch.groupBy("table_id", *KEY).agg(
+        F.count(F.lit(1)).cast("bigint").alias("batches"),
+        F.sum("__n").cast("bigint").alias("recorded_rows"),
+        F.min("ctl_loading").alias("first_loading"),
+        F.max("ctl_loading").alias("last_loading"),
+    )
+    known = registry.select("table_id", *KEY).distinct().withColumn("registered", F.lit(True))
+    return per_table.join(known, ["table_id", *KEY], "left").select(
+        "table_id", *KEY, "batches", "recorded_rows", "first_loading", "last_loading",
+        F.coalesce(F.col("registered"), F.lit(False)).alias("registered"),
+    )
+
+
 # Jobs over a data folder ---------------------------------------------------------------
 
 
@@ -453,6 +472,11 @@ def fact_upsert_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact_upsert_counts(spark, d.landed_rows, d.catalog_columns, d.load_registry, fact_path)
 
 
+def fact_table_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = DataDir(spark, data_dir)
+    return fact_table_summary(d.load_fact, d.load_registry)
+
+
 def fact_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     d = DataDir(spark, data_dir)
     ws, _, fact_path = _stage(spark, d, "dedup")
@@ -585,3 +609,15 @@ FROM base b FULL OUTER JOIN cur c
 FACT_DEDUP_SQL = """
 SELECT *, count(*)::BIGINT AS copies FROM load_fact GROUP BY ALL HAVING count(*) > 1
 """
+
+# Per table of the fact: distinct batches, rows by the largest count per batch, load-id range.
+FACT_TABLE_SUMMARY_SQL = """
+WITH b AS (SELECT table_id, schema_name, table_name, ctl_loading, ctl_validfrom, file_name, archive_name,
+                  max(succeeded_count) AS n
+           FROM load_fact GROUP BY ALL)
+SELECT table_id, schema_name, table_name, count(*)::BIGINT AS batches, sum(n)::BIGINT AS recorded_rows,
+       min(ctl_loading) AS first_loading, max(ctl_loading) AS last_loading,
+       EXISTS (SELECT 1 FROM load_registry r WHERE r.table_id = b.table_id AND r.schema_name = b.schema_name
+                                               AND r.table_name = b.table_name) AS registered
+FROM b GROUP BY table_id, schema_name, table_name
+"""

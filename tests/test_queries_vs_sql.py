@@ -19,6 +19,7 @@ CASES = [
     (audit.fact_count_drift_job, audit.FACT_COUNT_DRIFT_SQL),
     (audit.fact_upsert_counts_job, audit.FACT_UPSERT_COUNTS_SQL),
     (audit.fact_dedup_job, audit.FACT_DEDUP_SQL),
+    (audit.fact_table_summary_job, audit.FACT_TABLE_SUMMARY_SQL),
     (inventory.registry_refresh_job, inventory.REGISTRY_REFRESH_SQL),
     (inventory.registry_rebuild_job, inventory.REGISTRY_REBUILD_SQL),
     (inventory.id_list_intake_job, inventory.ID_LIST_INTAKE_SQL),
