@@ -16,9 +16,9 @@ def concat_strict(*parts) -> Column:
 
 
 def is_upper(s: Column) -> Column:
-    """True when `s` has at least one upper-case letter and no lower- or title-case one,
-    as `str.isupper` decides; digits, spaces and punctuation do not count."""
-    return s.rlike(r"\p{Lu}") & ~s.rlike(r"[\p{Ll}\p{Lt}]")
+    """True when `s` has at least one cased letter (upper or title case) and no
+    lower-case letter; digits, spaces and punctuation do not count."""
+    return s.rlike(r"[\p{Lu}\p{Lt}]") & ~s.rlike(r"\p{Ll}")
 
 
 def char_at(s: Column, i: int) -> Column:

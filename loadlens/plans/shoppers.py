@@ -159,7 +159,7 @@ FROM shoppers
 
 NAME_CASE_SQL = r"""
 SELECT customer_id, lower(first_name) AS lower_name, upper(first_name) AS upper_name,
-       regexp_matches(first_name, '\p{Lu}') AND NOT regexp_matches(first_name, '[\p{Ll}\p{Lt}]') AS is_upper
+       regexp_matches(first_name, '[\p{Lu}\p{Lt}]') AND NOT regexp_matches(first_name, '\p{Ll}') AS is_upper
 FROM shoppers
 """
 
