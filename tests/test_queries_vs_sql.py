@@ -6,7 +6,7 @@ import pytest
 from loadlens.plans import audit, inventory, lists, quality, retail, shoppers, specs
 from loadlens.streaming import jobs as streaming
 
-from .oracle import assert_same, duck
+from .sql_compare import assert_same, duck
 
 CASES = [
     (audit.load_audit_job, audit.LOAD_AUDIT_SQL),

@@ -10,7 +10,7 @@ from loadlens.sources import sinks
 from loadlens.sources.tables import DataDir
 from loadlens.streaming import jobs
 
-from .oracle import rows_of
+from .sql_compare import rows_of
 
 
 def _split(df, folder, parts, prefix="part"):
