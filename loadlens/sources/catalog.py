@@ -7,7 +7,10 @@ here from catalog metadata only; no table data is read.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CATALOG_COLUMNS_SCHEMA = T.StructType(
@@ -40,3 +43,33 @@ def catalog_columns_from_spark(spark: SparkSession, schemas) -> DataFrame:
         for i, c in enumerate(spark.table(f"`{schema}`.`{table}`").schema.fields, start=1):
             rows.append((schema, table, c.name, i, c.dataType.simpleString()))
     return spark.createDataFrame(rows, CATALOG_COLUMNS_SCHEMA)
+
+
+def landed_rows_from_catalog(spark: SparkSession, tables, audit_columns=None) -> DataFrame:
+    """The landed rows of catalog tables as one relation: each table's audit columns,
+    tagged with its schema and table name, stacked with `unionByName`.
+
+    `tables` lists (schema, table) pairs that carry all audit columns, such as the
+    eligible tables of `plans.inventory.eligible`. Only the tag and audit columns are
+    read, so every scan is pruned to them; the audit counts all tables in one plan.
+    """
+    from loadlens.layout import AUDIT_COLUMNS, AUDIT_TYPES
+
+    audit_columns = list(AUDIT_COLUMNS if audit_columns is None else audit_columns)
+    parts = []
+    for schema, table in tables:
+        df = spark.table(f"`{schema}`.`{table}`")
+        parts.append(
+            df.select(
+                F.lit(schema).alias("schema_name"),
+                F.lit(table).alias("table_name"),
+                *[F.col(c).cast(AUDIT_TYPES[c]).alias(c) for c in audit_columns],
+            )
+        )
+    if not parts:
+        empty = T.StructType(
+            [T.StructField("schema_name", T.StringType()), T.StructField("table_name", T.StringType())]
+            + [T.StructField(c, AUDIT_TYPES[c]) for c in audit_columns]
+        )
+        return spark.createDataFrame([], empty)
+    return reduce(DataFrame.unionByName, parts)

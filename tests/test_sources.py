@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from loadlens.layout import FACT_SCHEMA
 from loadlens.plans import inventory
 from loadlens.sources import sinks
-from loadlens.sources.catalog import catalog_columns_from_spark, catalog_list_tables
+from loadlens.plans import audit
+from loadlens.sources.catalog import catalog_columns_from_spark, catalog_list_tables, landed_rows_from_catalog
 from loadlens.sources.id_list import read_id_list_csv
 from loadlens.sources.tables import DataDir
 
@@ -51,3 +52,27 @@ def test_append_and_overwrite_of_a_table_that_reads_itself(spark):
     sinks.overwrite(sinks.read_sink(spark, path, FACT_SCHEMA).distinct(), path)
     assert sinks.read_sink(spark, path, FACT_SCHEMA).count() == 1
     assert sinks.read_sink(spark, path, FACT_SCHEMA).where(F.col("succeeded_count") == 3).count() == 1
+
+
+def test_audit_of_tables_in_the_spark_catalog(spark, scratch):
+    """Made-up landing tables registered in the catalog, audited through metadata."""
+    schema = f"land_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {schema} LOCATION '{scratch}/{schema}'")
+    try:
+        cols = "amount double, ctl_loading bigint, ctl_validfrom timestamp_ntz, file_name string, archive_name string"
+        spark.createDataFrame([(1.0, 20240101, None, "a.csv", "x.zip")] * 3 + [(2.0, 20240102, None, "b.csv", None)],
+                              cols).write.saveAsTable(f"{schema}.pay")
+        spark.createDataFrame([(1.0,)], "amount double").write.saveAsTable(f"{schema}.plain")
+        catalog = catalog_columns_from_spark(spark, [schema])
+        eligible = [(r.schema_name, r.table_name) for r in inventory.eligible(catalog, [schema]).collect()]
+        assert eligible == [(schema, "pay")]
+        landed = landed_rows_from_catalog(spark, eligible)
+        ids = spark.createDataFrame([("7", schema, "pay")], "table_id string, schemaName string, tableName string")
+        registry = inventory.registry_rebuild_rows(catalog, ids, [schema])
+        empty_fact = spark.createDataFrame([], FACT_SCHEMA)
+        new = audit.load_audit(landed, catalog, registry, empty_fact, [schema])
+        assert sorted((r.table_id, r.file_name, r.succeeded_count) for r in new.collect()) == [(7, "a.csv", 3), (7, "b.csv", 1)]
+        plan = new._jdf.queryExecution().executedPlan().toString()
+        assert "amount" not in plan
+    finally:
+        spark.sql(f"DROP DATABASE {schema} CASCADE")
