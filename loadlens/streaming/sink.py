@@ -4,7 +4,8 @@ Every micro-batch brings the groups whose aggregate changed, with their new valu
 sink writes version `v=<epoch>`: the newest complete earlier version with those keys
 replaced. A replayed epoch (after a restart) rewrites its own version from the same
 earlier one, so replays never double count, and the newest complete version always holds
-exactly one row per key.
+exactly one row per key. Of the versions one sink object writes, it keeps the newest
+two and removes older ones; versions left by earlier runs are never touched.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ class SnapshotSink:
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.schema = schema
+        self._written: list[int] = []
 
     def _fs(self):
         jvm = self.spark.sparkContext._jvm
@@ -56,6 +58,18 @@ class SnapshotSink:
         previous = self.read(before=epoch_id)
         kept = null_safe_join(previous, updates.select(*self.keys), self.keys, "left_anti")
         kept.unionByName(updates).write.mode("overwrite").parquet(self._version_path(epoch_id))
+        if epoch_id not in self._written:
+            self._written.append(epoch_id)
+        self._remove_own_old_versions()
+
+    def _remove_own_old_versions(self, keep: int = 2) -> None:
+        """Deletes versions this object wrote that are older than its newest `keep`."""
+        jvm = self.spark.sparkContext._jvm
+        _, fs = self._fs()
+        newest = sorted(self._written)
+        for epoch in newest[:-keep]:
+            fs.delete(jvm.org.apache.hadoop.fs.Path(self._version_path(epoch)), True)
+            self._written.remove(epoch)
 
 
 def run_available(agg: DataFrame, handler, checkpoint_path: str, output_mode: str = "update") -> None:

@@ -50,6 +50,8 @@ def test_daily_volume_stream_matches_batch(spark, small_dir, scratch):
     got = jobs.daily_volume_stream(spark, _stream(spark, src, d.landed_rows.schema), d.catalog_columns,
                                    f"{ws}/sink", f"{ws}/cp")
     assert rows_of(got) == rows_of(quality.daily_load_volume_by_source(d.landed_rows, d.catalog_columns))
+    versions = [p for p in os.listdir(f"{ws}/sink".replace("file:", "")) if p.startswith("v=")]
+    assert 1 <= len(versions) <= 2
 
 
 def test_late_sour_cream_removes_a_customer(spark, scratch):
