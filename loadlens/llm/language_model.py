@@ -3,12 +3,10 @@
 Spark counts the words and then the word pairs of all training texts. Both are kept as
 sorted arrays of 64-bit hashes in shared files, which workers map into memory: a word's place
 in the sorted vocabulary is its id, and two ids make one reversible 64-bit pair hash.
-Partial counts travel as whole arrays, one per task and shard, and not as rows.
 """
 
 from __future__ import annotations
 
-import io
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -19,7 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadlens.llm.shared import new_folder, open_array, stage, write_array
-from loadlens.llm.words import blocks, hash_words, mix
+from loadlens.llm.sorted_tables import (PART_SCHEMA, PARTS, count_keys, count_sorted, look_up, merge_shards, narrow, pack,
+                                        pack_sorted, unpack)
+from loadlens.llm.words import blocks, hash_words
 from loadlens.sources.tables import read_table
 
 HELD_OUT_FOLDS = 7
@@ -35,101 +35,6 @@ def held_out(doc_id: Column) -> Column:
     return F.pmod(F.crc32(doc_id.cast("string")), F.lit(HELD_OUT_FOLDS)) == HELD_OUT_FOLD
 
 
-def count_sorted(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys in order, with the sums of their counts (one or more columns)."""
-    order = np.argsort(keys)
-    keys, counts = keys[order], counts[order]
-    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.empty(0, np.int64)
-    return keys[first], np.add.reduceat(counts, first, axis=0) if len(keys) else counts
-
-
-def pack(values: np.ndarray) -> bytes:
-    buffer = io.BytesIO()
-    np.save(buffer, values)
-    return buffer.getvalue()
-
-
-def unpack(value: bytes) -> np.ndarray:
-    return np.load(io.BytesIO(value))
-
-
-def pack_sorted(keys: np.ndarray) -> bytes:
-    """Sorted 64-bit keys as differences, byte plane by byte plane: the upper planes are mostly
-    zero and vanish when Spark compresses the shuffle."""
-    return np.diff(keys, prepend=np.uint64(0)).astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
-
-
-def unpack_sorted(value: bytes) -> np.ndarray:
-    planes = np.frombuffer(value, np.uint8).reshape(8, -1)
-    return np.cumsum(np.ascontiguousarray(planes.T).view("<u8").reshape(-1), dtype=np.uint64)
-
-
-def narrow(counts: np.ndarray) -> np.ndarray:
-    """The same counts in the smallest unsigned type."""
-    return counts.astype(np.min_scalar_type(int(counts.max()) if counts.size else 0))
-
-
-def split_by_shard(keys: np.ndarray, counts: np.ndarray, shards: int) -> Iterator[dict]:
-    """Sorted counts cut into one row per shard; a shard is a range of hashes."""
-    width = -(-(1 << 64) // shards)
-    cuts = np.searchsorted(keys, np.array([k * width for k in range(shards)], np.uint64))
-    for shard, (a, b) in enumerate(zip(cuts, [*cuts[1:], len(keys)])):
-        if b > a:
-            yield {"shard": shard, "keys": pack_sorted(keys[a:b]), "counts": pack(narrow(counts[a:b]))}
-
-
-PARTS = "shard long, keys binary, counts binary"
-_PARTS = pa.schema([("shard", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())])
-
-
-def merge_shards(parts: DataFrame, shards: int, use: Callable[[int, np.ndarray, np.ndarray], dict], schema: str) -> DataFrame:
-    """Calls use(shard, keys, counts) with each shard's summed counts; returns its rows."""
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, list] = {}
-        for batch in batches:
-            for shard, keys, counts in zip(*(c.to_pylist() for c in batch.columns)):
-                held.setdefault(shard, []).append((unpack_sorted(keys), unpack(counts)))
-        for shard in sorted(held):
-            keys, counts = zip(*held.pop(shard))
-            keys, counts = count_sorted(np.concatenate(keys), np.concatenate([c.astype(np.int64) for c in counts]))
-            yield pa.RecordBatch.from_pylist([use(shard, keys, counts)])
-
-    return parts.repartitionById(shards, F.col("shard").cast("int")).mapInArrow(merge, schema)
-
-
-class Table:
-    """A sharded sorted array of hashes with counts, memory-mapped. A key's id is its place."""
-
-    def __init__(self, folder: str, name: str, shards: int):
-        self.width = -(-(1 << 64) // shards)
-        self.keys, self.counts, self.first = {}, {}, np.zeros(shards + 1, np.int64)
-        for k in range(shards):
-            try:
-                self.keys[k], self.counts[k] = open_array(folder, f"{name}-{k}-keys.npy"), open_array(folder, f"{name}-{k}-counts.npy")
-            except FileNotFoundError:  # no key falls in this range
-                continue
-            self.first[k + 1] = len(self.keys[k])
-        self.first = np.cumsum(self.first)
-
-    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of sorted keys, -1 where missing, and their counts, 0 where missing."""
-        ids, counts = np.full(len(keys), -1), np.zeros(len(keys), np.int64)
-        cuts = np.append(np.searchsorted(keys, np.array([k * self.width for k in range(len(self.first) - 1)], np.uint64)), len(keys))
-        for k, own in self.keys.items():
-            part = slice(cuts[k], cuts[k + 1])
-            at = np.searchsorted(own, keys[part])
-            hit = own[np.minimum(at, len(own) - 1)] == keys[part]
-            ids[part] = np.where(hit, at + self.first[k], -1)
-            counts[part] = np.where(hit, self.counts[k][np.minimum(at, len(own) - 1)], 0)
-        return ids, counts
-
-
-@lru_cache(maxsize=3)
-def open_table(folder: str, name: str, shards: int) -> Table:
-    return Table(folder, name, shards)
-
-
 def words_and_ends(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All lower-cased word hashes with a boundary after each text, and the offsets of texts."""
     words, bounds = hash_words(texts, lower=True)
@@ -137,28 +42,6 @@ def words_and_ends(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words, bounds[1:], BOUNDARY), bounds + np.arange(len(bounds))
 
 
-def _count(texts: DataFrame, shards: int, keys_of: Callable[[pa.Array], np.ndarray]) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts, waiting = np.empty(0, np.uint64), np.empty(0, np.int64), []
-        for batch in batches:
-            for _, block in blocks(batch.column(0)):
-                found = np.sort(keys_of(block))
-                first = np.flatnonzero(np.append(True, found[1:] != found[:-1]))
-                waiting.append((found[first], np.diff(np.append(first, len(found)))))
-                if sum(len(k) for k, _ in waiting) > 4_000_000:
-                    for row in split_by_shard(*merge(waiting), shards):
-                        yield pa.RecordBatch.from_pylist([row], schema=_PARTS)
-                    waiting = []
-        if waiting:
-            for row in split_by_shard(*merge(waiting), shards):
-                yield pa.RecordBatch.from_pylist([row], schema=_PARTS)
-
-    def merge(waiting: list) -> tuple[np.ndarray, np.ndarray]:
-        return count_sorted(np.concatenate([k for k, _ in waiting]), np.concatenate([c for _, c in waiting]))
-
-    return texts.mapInArrow(count, PARTS)
-
-
 def pair_keys(ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The hash of (previous word, word) for every word; before a text's first word stands the boundary's id 0."""
     previous = np.append(0, ids[:-1])
@@ -220,13 +103,14 @@ def train(texts: DataFrame, text_bytes: int) -> Model:
 
         return write
 
-    words = _totals(merge_shards(_count(texts, shards, lambda t: words_and_ends(t)[0]), shards, store("words"), _STATS))
+    words = _totals(merge_shards(count_keys(texts, shards, lambda b: (words_and_ends(t)[0] for _, t in blocks(b.column(0)))), shards, store("words"), _STATS))
     if words["keys"] >= 1 << 32:
         raise ValueError(f"a vocabulary of {words['keys']} words is too large")
 
-    def pairs_of(block: pa.Array) -> np.ndarray:
-        hashes, bounds = words_and_ends(block)
-        return pair_keys(_lookup(folder, shards, hashes)[0], bounds)
+    def pairs_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for _, block in blocks(batch.column(0)):
+            hashes, bounds = words_and_ends(block)
+            yield pair_keys(_lookup(folder, shards, hashes)[0], bounds)
 
     def store_pairs(shard: int, keys: np.ndarray, counts: np.ndarray) -> dict:
         stats = store("pairs")(shard, keys, counts)
@@ -238,7 +122,7 @@ def train(texts: DataFrame, text_bytes: int) -> Model:
         own, sums = count_sorted(np.concatenate([before, after]).astype(np.uint64), columns.astype(np.int64))
         return {**stats, "own": pack(own.astype(np.uint32)), "sums": pack(narrow(sums))}
 
-    counted = stage(merge_shards(_count(texts, shards, pairs_of), shards, store_pairs, f"{_STATS}, own binary, sums binary"), "pair-counts")
+    counted = stage(merge_shards(count_keys(texts, shards, pairs_of), shards, store_pairs, f"{_STATS}, own binary, sums binary"), "pair-counts")
     pairs = _totals(counted.drop("own", "sums"))
     width = -(-max(words["keys"], 1) // shards)
 
@@ -250,7 +134,7 @@ def train(texts: DataFrame, text_bytes: int) -> Model:
                 for k in range(shards):
                     if cuts[k + 1] > cuts[k]:
                         part = slice(cuts[k], cuts[k + 1])
-                        yield pa.RecordBatch.from_pylist([{"shard": k, "keys": pack_sorted(own[part].astype(np.uint64)), "counts": pack(sums[part])}], schema=_PARTS)
+                        yield pa.RecordBatch.from_pylist([{"shard": k, "keys": pack_sorted(own[part].astype(np.uint64)), "counts": pack(sums[part])}], schema=PART_SCHEMA)
 
     def store_followers(shard: int, keys: np.ndarray, counts: np.ndarray) -> dict:
         table = np.zeros((width, 4), np.uint32)
@@ -268,9 +152,7 @@ def train(texts: DataFrame, text_bytes: int) -> Model:
 def _lookup(folder: str, shards: int, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Ids and counts of words in any order; the boundary, whose hash is the smallest, has id 0."""
     codes, distinct = pd.factorize(hashes)
-    order = np.argsort(distinct)
-    ids, counts = np.empty(len(distinct), np.int64), np.empty(len(distinct), np.int64)
-    ids[order], counts[order] = open_table(folder, "words", shards).find(distinct[order])
+    ids, counts = look_up(folder, "words", shards, distinct)
     return ids[codes], counts[codes]
 
 
@@ -313,9 +195,7 @@ def token_scores(model: Model, texts: pa.Array) -> tuple[np.ndarray, np.ndarray,
     previous[bounds[:-1]] = 0
     keys = pair_keys(np.maximum(ids, 0), bounds)
     codes, distinct = pd.factorize(keys)
-    order = np.argsort(distinct)
-    pair_counts = np.empty(len(distinct), np.int64)
-    pair_counts[order] = open_table(model.folder, "pairs", model.shards).find(distinct[order])[1]
+    pair_counts = look_up(model.folder, "pairs", model.shards, distinct)[1]
     pair_counts = np.where((ids >= 0) & (previous >= 0), pair_counts[codes], 0)
     boundary_counts = _lookup(model.folder, model.shards, np.array([BOUNDARY]))[1][0]
     # A word's own count is how often something follows it; the boundary opens one text for each that it ends.

@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loadlens.llm.language_model import SHARD_BYTES, _count, merge_shards, narrow, open_table
-from loadlens.llm.shared import new_folder, write_array
+from loadlens.llm.shared import new_folder
+from loadlens.llm.sorted_tables import count_keys, look_up, store_repeated
 from loadlens.llm.words import blocks, hash_words, mix, ngram_hashes
 from loadlens.sources.tables import read_table
 
@@ -24,6 +24,8 @@ from loadlens.sources.tables import read_table
 MIN_WORDS = 50
 RUN = 16
 WINDOW = 32
+# One shard of the run counts per this many bytes of text.
+SHARD_BYTES = 256 << 20
 # Suffixes with the same first words in more places than this are told apart by longer contexts.
 CROWDED = 5000
 
@@ -84,19 +86,14 @@ def shared_passages(docs: DataFrame, text_bytes: int, min_words: int = MIN_WORDS
     """
     spark = docs.sparkSession
     folder = new_folder(spark, "suffixes")
-    shards = max(1, -(-text_bytes // (8 * SHARD_BYTES)))
+    shards = max(1, -(-text_bytes // SHARD_BYTES))
     known = docs.where("doc_id IS NOT NULL").select(F.col("text").cast("string"), F.col("doc_id").cast("long"))
 
-    def runs(block: pa.Array) -> np.ndarray:
-        return minimisers(*hash_words(block, lower=True))[1]
+    def runs(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for _, block in blocks(batch.column(0)):
+            yield minimisers(*hash_words(block, lower=True))[1]
 
-    def store(shard: int, keys: np.ndarray, counts: np.ndarray) -> dict:
-        again = counts > 1
-        write_array(folder, f"runs-{shard}-keys.npy", keys[again])
-        write_array(folder, f"runs-{shard}-counts.npy", narrow(counts[again]))
-        return {"n": int(again.sum())}
-
-    merge_shards(_count(known.select("text"), shards, runs), shards, store, "n long").count()
+    store_repeated(count_keys(known.select("text"), shards, runs), shards, folder, "runs")
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -104,9 +101,7 @@ def shared_passages(docs: DataFrame, text_bytes: int, min_words: int = MIN_WORDS
             for start, block in blocks(batch.column("text")):
                 words, bounds = hash_words(block, lower=True)
                 at, hashes = minimisers(words, bounds)
-                order = np.argsort(hashes)
-                counts = np.empty(len(at), np.int64)
-                counts[order] = open_table(folder, "runs", shards).find(hashes[order])[1]
+                counts = look_up(folder, "runs", shards, hashes)[1]
                 at, hashes, counts = at[counts > 1], hashes[counts > 1], counts[counts > 1]
                 left, right = _contexts(words, bounds, at)
                 text = np.searchsorted(bounds, at, side="right") - 1
