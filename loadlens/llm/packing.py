@@ -85,7 +85,8 @@ class Packer:
             counts = {k: len(v) for k, v in self.rest.items() if v}
             chosen = fullest_multiset(counts, self.window)
             slack = self.window - sum(k * n for k, n in chosen.items())
-            for _ in range(min(counts[k] // n for k, n in chosen.items())):
+            # Cutting a piece changes the lengths left, so that a choice with slack is good for one window only.
+            for _ in range(1 if slack else min(counts[k] // n for k, n in chosen.items())):
                 if tokens < self.window:
                     break
                 pieces = [self.rest[k].pop() for k, n in chosen.items() for _ in range(n)]
