@@ -143,16 +143,16 @@ def count_keys(rows: DataFrame, shards: int, keys_of: Callable[[pa.RecordBatch],
     return rows.mapInArrow(count, PARTS)
 
 
-def store_repeated(parts: DataFrame, shards: int, folder: str, name: str) -> None:
-    """Keeps the keys that were counted more than once, as the named table."""
+def store_repeated(parts: DataFrame, shards: int, folder: str, name: str) -> int:
+    """Keeps the keys that were counted more than once, as the named table; returns the largest count."""
 
     def store(shard: int, keys: np.ndarray, counts: np.ndarray) -> dict:
         again = counts > 1
         write_array(folder, f"{name}-{shard}-keys.npy", keys[again])
         write_array(folder, f"{name}-{shard}-counts.npy", narrow(counts[again]))
-        return {"n": int(again.sum())}
+        return {"most": int(counts.max(initial=0))}
 
-    merge_shards(parts, shards, store, "n long").count()
+    return merge_shards(parts, shards, store, "most long").agg(F.coalesce(F.max("most"), F.lit(0))).first()[0]
 
 
 def store_values(rows: DataFrame, shards: int, folder: str, name: str) -> None:

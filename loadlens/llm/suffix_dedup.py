@@ -26,7 +26,8 @@ RUN = 16
 WINDOW = 32
 # One shard of the run counts per this many bytes of text.
 SHARD_BYTES = 256 << 20
-# Suffixes with the same first words in more places than this are told apart by longer contexts.
+# Suffixes with the same first words in more places than this are told apart by longer contexts, and those that
+# share even these are dealt to several tasks.
 CROWDED = 5000
 
 
@@ -93,26 +94,44 @@ def shared_passages(docs: DataFrame, text_bytes: int, min_words: int = MIN_WORDS
         for _, block in blocks(batch.column(0)):
             yield minimisers(*hash_words(block, lower=True))[1]
 
-    store_repeated(count_keys(known.select("text"), shards, runs), shards, folder, "runs")
+    most = store_repeated(count_keys(known.select("text"), shards, runs), shards, folder, "runs")
+
+    def repeated(block: pa.Array) -> tuple[np.ndarray, ...]:
+        """Text, place, contexts and run hash of the suffixes whose run is repeated, and which are crowded."""
+        words, bounds = hash_words(block, lower=True)
+        at, hashes = minimisers(words, bounds)
+        counts = look_up(folder, "runs", shards, hashes)[1]
+        at, hashes, counts = at[counts > 1], hashes[counts > 1], counts[counts > 1]
+        text = np.searchsorted(bounds, at, side="right") - 1
+        return text, at - bounds[text], *_contexts(words, bounds, at), hashes, counts > CROWDED
+
+    def longer_keys(left: np.ndarray, right: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        """A match of 50 words around a run has 32 words from the run's start on, or 18 before it."""
+        return np.concatenate([_fold(hashes, right[:, :32]), _fold(~hashes, left[:, :18])])
+
+    def crowded_keys(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for _, block in blocks(batch.column(0)):
+            _, _, left, right, hashes, crowded = repeated(block)
+            yield longer_keys(left[crowded], right[crowded], hashes[crowded])
+
+    if most > CROWDED:
+        store_repeated(count_keys(known.select("text"), shards, crowded_keys), shards, folder, "longer")
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names = batch.column("doc_id").to_numpy()
             for start, block in blocks(batch.column("text")):
-                words, bounds = hash_words(block, lower=True)
-                at, hashes = minimisers(words, bounds)
-                counts = look_up(folder, "runs", shards, hashes)[1]
-                at, hashes, counts = at[counts > 1], hashes[counts > 1], counts[counts > 1]
-                left, right = _contexts(words, bounds, at)
-                text = np.searchsorted(bounds, at, side="right") - 1
-                # A match of 50 words around a crowded run has 32 words from its start on, or 18 before it.
-                crowded = np.flatnonzero(counts > CROWDED)
-                keys = [hashes, *(_fold(hashes[crowded], side) for side in (right[crowded, :32], left[crowded, :18]))]
-                keys[0] = np.delete(hashes, crowded)
-                rows = np.concatenate([np.delete(np.arange(len(at)), crowded), crowded, crowded])
+                text, place, left, right, hashes, crowded = repeated(block)
+                plain, crowded = np.flatnonzero(~crowded), np.flatnonzero(crowded)
+                rows, keys = np.concatenate([plain, crowded, crowded]), hashes[plain]
+                docs_ = names[start + text[rows]]
+                if len(crowded):
+                    longer = longer_keys(left[crowded], right[crowded], hashes[crowded])
+                    tasks = look_up(folder, "longer", shards, longer)[1] // CROWDED + 1
+                    keys = np.append(keys, mix(longer + (mix(docs_[len(plain):].view(np.uint64)) % tasks.astype(np.uint64))))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(keys).view(np.int64)), _binary(right[rows].astype(">u4")), _binary(left[rows]),
-                     pa.array(names[start + text[rows]]), pa.array((at - bounds[text])[rows].astype(np.int32))],
+                    [pa.array(keys.view(np.int64)), _binary(right[rows].astype(">u4")), _binary(left[rows]),
+                     pa.array(docs_), pa.array(place[rows].astype(np.int32))],
                     names=["key", "right", "left", "doc_id", "place"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
