@@ -14,7 +14,7 @@ def parse_int(text: Column, type_: str = "int") -> Column:
     """The integer written in `text` once spaces at both ends are removed: an optional
     sign and decimal digits within the range of `type_`; NULL otherwise."""
     t = F.trim(text)
-    return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast(type_))
+    return F.when(t.rlike(r"\A[+-]?[0-9]+\z"), t.try_cast(type_))
 
 
 def _nonzero(b: Column) -> Column:

@@ -47,8 +47,9 @@ def count_occurrences(s: Column, old: str) -> Column:
 
 
 def is_palindrome(s: Column) -> Column:
-    """`s` equals its own reverse after lower-casing; every other character counts."""
-    low = F.lower(s)
+    """`s` equals its own reverse after lower-casing; every other character counts. The two
+    lower-case forms of the Greek sigma are one letter."""
+    low = F.translate(F.lower(s), "ς", "σ")
     return low == F.reverse(low)
 
 

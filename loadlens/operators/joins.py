@@ -2,42 +2,11 @@
 
 from __future__ import annotations
 
-import weakref
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a side may have to be broadcast by `bounded_broadcast`.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-_COUNTS: "weakref.WeakKeyDictionary[DataFrame, int]" = weakref.WeakKeyDictionary()
-
-
-def row_count(df: DataFrame) -> int:
-    """Number of rows of `df`, counted once per DataFrame object."""
-    if df not in _COUNTS:
-        _COUNTS[df] = df.count()
-    return _COUNTS[df]
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, bound_by: DataFrame | None = None) -> DataFrame:
-    """`df` marked for broadcast when it provably holds at most `max_rows` rows, else
-    unchanged, so that the planner keeps a shuffle join beyond the bound.
-
-    Meant for catalog-sized inputs (tables, ids, registries). `bound_by` is a relation
-    whose row count bounds that of `df`, for instance the catalog's list of tables for
-    any one-row-per-table relation derived from it; its count is taken once per object
-    and reused. Without it, at most `max_rows + 1` rows of `df` are counted.
-    """
-    if bound_by is not None:
-        within = row_count(bound_by) <= max_rows
-    else:
-        within = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if within else df
-
-
 def _conjunction(conds: list[Column]) -> Column:
     return reduce(lambda a, b: a & b, conds)
 

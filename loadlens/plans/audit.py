@@ -12,6 +12,7 @@ The fact is then matched at batch grain.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -29,7 +30,7 @@ from loadlens.layout import (
     TABLE_KEY,
     audited_schemas,
 )
-from loadlens.operators.joins import bounded_broadcast, null_safe_join
+from loadlens.operators.joins import null_safe_join
 from loadlens.plans import inventory
 from loadlens.sources import sinks
 from loadlens.sources.tables import DataDir
@@ -57,14 +58,13 @@ def audit_targets(catalog_columns: DataFrame, registry: DataFrame, schemas=None,
 
 
 def batch_counts(
-    landed_rows: DataFrame, tables: DataFrame, schemas=None, count_col: str = "rows", bound_by: DataFrame | None = None
+    landed_rows: DataFrame, tables: DataFrame, schemas=None, count_col: str = "rows"
 ) -> DataFrame:
     """Row count of every batch of the given tables. `tables` holds the table key plus any
-    attributes (such as table_id) to carry into the result; `bound_by` bounds its size
-    (see `bounded_broadcast`)."""
+    attributes (such as table_id) to carry into the result."""
     attrs = [c for c in tables.columns if c not in KEY]
     rows = landed_rows.where(F.col("schema_name").isin(_schemas(schemas))).select(*KEY, *AUDIT)
-    tagged = rows.join(bounded_broadcast(tables, bound_by=bound_by), KEY)
+    tagged = rows.join(tables, KEY)
     return tagged.groupBy(*KEY, *attrs, *AUDIT).agg(F.count(F.lit(1)).alias(count_col))
 
 
@@ -100,7 +100,7 @@ def load_audit(
     batch's row count as succeeded_count."""
     if targets is None:
         targets = audit_targets(catalog_columns, registry, schemas)
-    batches = batch_counts(landed_rows, targets.select(*KEY, "table_id"), schemas, "succeeded_count", inventory.catalog_tables(catalog_columns))
+    batches = batch_counts(landed_rows, targets.select(*KEY, "table_id"), schemas, "succeeded_count")
     return new_batches(batches, fact, per_table, null_safe).select(*FACT_COLUMNS)
 
 
@@ -112,7 +112,7 @@ def load_audit_legacy_match(landed_rows, catalog_columns, registry, fact, schema
 def batch_recount(landed_rows: DataFrame, catalog_columns: DataFrame, registry: DataFrame, schemas=None) -> DataFrame:
     """Every batch of every eligible table, recorded or not, registered or not."""
     targets = audit_targets(catalog_columns, registry, schemas, registered_only=False)
-    counts = batch_counts(landed_rows, targets.select(*KEY, "table_id"), schemas, "batch_rows", inventory.catalog_tables(catalog_columns))
+    counts = batch_counts(landed_rows, targets.select(*KEY, "table_id"), schemas, "batch_rows")
     return counts.select(*KEY, "table_id", *AUDIT, "batch_rows")
 
 
@@ -253,35 +253,25 @@ def audit_backfill_instalments(
     before the next; rows without a readable load day form the last instalment.
 
     The load id is part of the batch key, so every batch lies in one month and no
-    instalment's appends can match another month's batches: matching all batches once
-    against the fact as it stood at the start gives each instalment exactly what it
-    would find against the fact left by the one before. That match is written to
-    `work_path` partitioned by instalment, in a single scan of the landed rows; each
-    instalment then reads only its own partition and appends it in its own writer folder.
-    A completed folder (one with `_SUCCESS`) marks a finished instalment, so a restarted
-    backfill resumes at the first unfinished one; an instalment found half written is
-    matched again against the fact as it stands, so nothing is appended twice.
-    Returns the rows appended by all instalments.
+    instalment's appends can match another month's batches. Each run therefore matches all
+    batches once against the fact as it stands, in a single scan of the landed rows, and
+    writes them to a new plan under `work_path`, partitioned by instalment; every instalment
+    then appends its own partition. A run started again after a stop plans anew: it leaves out
+    what was already appended and sees what has landed since. `work_path` also keeps the
+    recorded keys from before the first run; returned are all rows appended since then.
     """
     targets = audit_targets(catalog_columns, registry, schemas).select(*KEY, "table_id")
-    start = sinks.read_sink(spark, fact_path, FACT_SCHEMA).select(*BATCH_KEY)
-    start = sinks.checkpoint_copy(start, f"{work_path}/start", reuse=True)
+    fact = sinks.read_sink(spark, fact_path, FACT_SCHEMA)
+    start = sinks.checkpoint_copy(fact.select(*BATCH_KEY), f"{work_path}/start", reuse=True)
     day = load_day(F.col("ctl_loading"))
     month = F.coalesce(F.year(day) * 100 + F.month(day), F.lit(INSTALMENT_UNREADABLE))
-    counted = batch_counts(landed_rows, targets, schemas, "succeeded_count", inventory.catalog_tables(catalog_columns))
-    planned_path = f"{work_path}/planned"
-    if not sinks.path_exists(spark, f"{planned_path}/_SUCCESS"):
-        planned = new_batches(counted, start).select(*FACT_COLUMNS, month.alias("instalment"))
-        planned.write.mode("overwrite").partitionBy("instalment").parquet(planned_path)
-    planned = spark.read.parquet(planned_path)
-    months = sorted(r[0] for r in planned.select("instalment").distinct().collect())
-    for m in months:
-        folder = f"{fact_path}/writer=instalment-{m}"
-        if sinks.path_exists(spark, f"{folder}/_SUCCESS"):
-            continue
+    counted = batch_counts(landed_rows, targets, schemas, "succeeded_count")
+    planned_path = f"{work_path}/planned-{uuid.uuid4().hex}"
+    planned = new_batches(counted, fact).select(*FACT_COLUMNS, month.alias("instalment"))
+    planned.repartition("instalment").write.partitionBy("instalment").parquet(planned_path)
+    planned = spark.read.schema(planned.schema).parquet(planned_path)
+    for m in sorted(r[0] for r in planned.select("instalment").distinct().collect()):
         part = planned.where(F.col("instalment") == m).select(*FACT_COLUMNS)
-        if sinks.path_exists(spark, folder):
-            part = new_batches(part, sinks.read_sink(spark, fact_path, FACT_SCHEMA))
         sinks.append(part, fact_path, writer=f"instalment-{m}")
     final = sinks.read_sink(spark, fact_path, FACT_SCHEMA)
     return null_safe_join(final, start, BATCH_KEY, "left_anti")
@@ -320,8 +310,8 @@ def load_audit_parallel_sources(
 def fact_count_drift(fact: DataFrame, landed_rows: DataFrame, catalog_columns: DataFrame, schemas=None) -> DataFrame:
     """Recorded batches whose count differs from the batch's current number of rows."""
     tables = inventory.eligible(catalog_columns, schemas).select(*KEY)
-    recorded = fact.distinct().join(bounded_broadcast(tables, bound_by=inventory.catalog_tables(catalog_columns)), KEY, "left_semi")
-    current = batch_counts(landed_rows, tables, schemas, "current_count", inventory.catalog_tables(catalog_columns))
+    recorded = fact.distinct().join(tables, KEY, "left_semi")
+    current = batch_counts(landed_rows, tables, schemas, "current_count")
     renamed = current.select(*[F.col(c).alias(f"__c_{c}") for c in current.columns])
     cond = reduce(lambda a, b: a & b, [recorded[c].eqNullSafe(F.col(f"__c_{c}")) for c in [*KEY, *AUDIT]])
     cur = recorded.join(renamed, cond, "left")
@@ -352,7 +342,10 @@ def fact_upsert_rows(
         F.lit(True).alias("__old"),
     )
     targets = audit_targets(catalog_columns, registry, schemas)
-    cur = batch_counts(landed_rows, targets.select(*KEY, "table_id"), schemas, "current_count", inventory.catalog_tables(catalog_columns))
+    cur = batch_counts(landed_rows, targets.select(*KEY, "table_id"), schemas, "current_count")
+    # Tables that share one id share its keys; as among recorded rows, the largest count stands.
+    best = F.max(F.struct("current_count", "schema_name", "table_name")).alias("__b")
+    cur = cur.groupBy(*BATCH_KEY).agg(best).select(*BATCH_KEY, "__b.*")
     cur = cur.select(*[F.col(c).alias(f"__n_{c}") for c in cur.columns])
     cond = [base[k].eqNullSafe(F.col(f"__n_{k}")) for k in BATCH_KEY]
     merged = base.join(cur, reduce(lambda a, b: a & b, cond), "full_outer")

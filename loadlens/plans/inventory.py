@@ -6,32 +6,18 @@ landed rows, except the landed row counts of `eligible_tables`.
 
 from __future__ import annotations
 
-import weakref
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadlens.functions.loads import source_label
 from loadlens.layout import AUDIT_COLUMNS, REGISTRY_COLUMNS, REGISTRY_SCHEMA, TABLE_KEY, audited_schemas
-from loadlens.operators.joins import bounded_broadcast
 from loadlens.sources import sinks
 from loadlens.sources.id_list import parse_table_id
 from loadlens.sources.tables import DataDir
 
 KEY = list(TABLE_KEY)
 
-_TABLE_LISTS: "weakref.WeakKeyDictionary[DataFrame, DataFrame]" = weakref.WeakKeyDictionary()
-
-
-def catalog_tables(catalog_columns: DataFrame) -> DataFrame:
-    """Distinct (schema_name, table_name) of the catalog, one relation per catalog object.
-
-    Every per-table relation derived from the catalog has at most as many rows, so its
-    (cached) count is the size bound under which table lists are broadcast.
-    """
-    if catalog_columns not in _TABLE_LISTS:
-        _TABLE_LISTS[catalog_columns] = catalog_columns.select(*KEY).distinct()
-    return _TABLE_LISTS[catalog_columns]
 
 
 def audited_tables(catalog_columns: DataFrame, schemas=None) -> DataFrame:
@@ -71,11 +57,11 @@ def with_parsed_ids(table_ids: DataFrame) -> DataFrame:
     )
 
 
-def valid_id_rows(table_ids: DataFrame, tables: DataFrame, bound_by: DataFrame | None = None) -> DataFrame:
+def valid_id_rows(table_ids: DataFrame, tables: DataFrame) -> DataFrame:
     """Distinct (table_id, schema_name, table_name) of id-list rows whose id parses and
     whose names equal a table's exactly."""
     parsed = with_parsed_ids(table_ids).where(F.col("table_id").isNotNull())
-    known = parsed.join(bounded_broadcast(tables.select(*KEY), bound_by=bound_by), KEY, "left_semi")
+    known = parsed.join(tables.select(*KEY), KEY, "left_semi")
     return known.select("table_id", *KEY).distinct()
 
 
@@ -107,7 +93,7 @@ def registry_refresh_rows(
     """Registry rows to append: listed, conflict-free tables of the audited schemas that
     the registry does not yet hold under that id."""
     tables = audited_tables(catalog_columns, schemas)
-    ids = unique_ids(valid_id_rows(table_ids, tables, catalog_tables(catalog_columns)))
+    ids = unique_ids(valid_id_rows(table_ids, tables))
     new = ids.join(registry.select("table_id", *KEY), ["table_id", *KEY], "left_anti")
     return registry_rows(new, tables).select(*REGISTRY_COLUMNS)
 
@@ -115,7 +101,7 @@ def registry_refresh_rows(
 def registry_rebuild_rows(catalog_columns: DataFrame, table_ids: DataFrame, schemas=None) -> DataFrame:
     """The whole registry built afresh from the catalog and the id list."""
     tables = audited_tables(catalog_columns, schemas)
-    ids = unique_ids(valid_id_rows(table_ids, tables, catalog_tables(catalog_columns)))
+    ids = unique_ids(valid_id_rows(table_ids, tables))
     return registry_rows(ids, tables).select(*REGISTRY_COLUMNS)
 
 
@@ -134,7 +120,7 @@ def id_list_intake(table_ids: DataFrame, catalog_columns: DataFrame, schemas=Non
     """Every id-list row, sorted into accepted (reason NULL) or quarantined with the first
     reason that applies: bad_id, unknown_table, conflict, repeat."""
     tables = audited_tables(catalog_columns, schemas).select(*KEY, F.lit(True).alias("__known"))
-    rows = with_parsed_ids(table_ids).join(bounded_broadcast(tables, bound_by=catalog_tables(catalog_columns)), KEY, "left")
+    rows = with_parsed_ids(table_ids).join(tables, KEY, "left")
     usable = F.col("table_id").isNotNull() & F.col("__known").isNotNull()
     by_table = Window.partitionBy(*KEY)
     by_id = Window.partitionBy("table_id")
@@ -167,7 +153,7 @@ def eligible_tables(
     schemas = audited_schemas() if schemas is None else list(schemas)
     counts = (
         landed_rows.where(F.col("schema_name").isin(schemas))
-        .join(bounded_broadcast(tables.select(*KEY), bound_by=catalog_tables(catalog_columns)), KEY, "left_semi")
+        .join(tables.select(*KEY), KEY, "left_semi")
         .groupBy(*KEY)
         .agg(F.count(F.lit(1)).alias("landed_rows"))
     )
@@ -204,7 +190,7 @@ def unregistered_eligible_tables(
     schemas = audited_schemas() if schemas is None else list(schemas)
     counts = (
         landed_rows.where(F.col("schema_name").isin(schemas))
-        .join(bounded_broadcast(skipped.select(*KEY), bound_by=catalog_tables(catalog_columns)), KEY, "left_semi")
+        .join(skipped.select(*KEY), KEY, "left_semi")
         .groupBy(*KEY)
         .agg(F.count(F.lit(1)).alias("landed_rows"))
     )
@@ -215,10 +201,10 @@ def unregistered_eligible_tables(
     )
 
 
-def registry_id_changes(table_ids: DataFrame, registry: DataFrame, catalog_columns: DataFrame, schemas=None) -> DataFrame:
-    """Tables whose listed id differs from an id the registry holds for them."""
-    tables = audited_tables(catalog_columns, schemas)
-    listed = valid_id_rows(table_ids, tables, catalog_tables(catalog_columns)).withColumnRenamed("table_id", "listed_id")
+def registry_id_changes(table_ids: DataFrame, registry: DataFrame) -> DataFrame:
+    """Tables whose listed id differs from an id the registry holds for them, also when the
+    catalog no longer has the table."""
+    listed = with_parsed_ids(table_ids).where("table_id IS NOT NULL").select(*KEY, F.col("table_id").alias("listed_id"))
     reg = registry.select(*KEY, F.col("table_id").alias("registry_id"))
     return (
         listed.join(reg, KEY)
@@ -288,7 +274,7 @@ def registry_rebuild_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def registry_id_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     d = DataDir(spark, data_dir)
-    return registry_id_changes(d.table_ids, d.load_registry, d.catalog_columns)
+    return registry_id_changes(d.table_ids, d.load_registry)
 
 
 def registry_orphans_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -410,12 +396,8 @@ LEFT JOIN cnt ON s.schema_name = cnt.schema_name AND s.table_name = cnt.table_na
 
 # Listed ids that differ from a registry id for the same table.
 REGISTRY_ID_CHANGES_SQL = f"""
-WITH t AS ({AUDITED_TABLES_SQL}),
-v AS (SELECT DISTINCT p.table_id, p.schema_name, p.table_name
-      FROM ({PARSED_IDS_SQL}) p JOIN t ON p.schema_name = t.schema_name AND p.table_name = t.table_name
-      WHERE p.table_id IS NOT NULL)
 SELECT DISTINCT v.schema_name, v.table_name, r.table_id AS registry_id, v.table_id AS listed_id
-FROM v JOIN load_registry r ON v.schema_name = r.schema_name AND v.table_name = r.table_name
+FROM ({PARSED_IDS_SQL}) v JOIN load_registry r ON v.schema_name = r.schema_name AND v.table_name = r.table_name
 WHERE r.table_id <> v.table_id
 """
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from loadlens.functions.loads import load_day, side, source_label
 from loadlens.layout import AUDIT_COLUMNS, HIST_SUFFIX, TABLE_KEY, audited_schemas
 from loadlens.operators.aggregates import row_copies, top_k_per_group
-from loadlens.operators.joins import bounded_broadcast, null_safe_join
+from loadlens.operators.joins import null_safe_join
 from loadlens.plans import audit, inventory
 from loadlens.sources import sinks
 from loadlens.sources.tables import DataDir
@@ -56,7 +56,7 @@ def table_batches(
     tables = tables.select(*KEY, "source_label")
     if registry is not None:
         tables = tables.join(inventory.registry_ids(registry), KEY, "left")
-    return audit.batch_counts(landed_rows, tables, schemas, "rows", inventory.catalog_tables(catalog_columns))
+    return audit.batch_counts(landed_rows, tables, schemas, "rows")
 
 
 def shared_batches(landed_rows, catalog_columns, registry, fact, schemas=None) -> DataFrame:
@@ -99,7 +99,7 @@ def landed_duplicate_rows(landed_rows, catalog_columns, schemas=None) -> DataFra
     """Per table and batch, rows repeated verbatim across all columns."""
     tables = inventory.audited_tables(catalog_columns, schemas).select(*KEY)
     rows = landed_rows.where(F.col("schema_name").isin(_schemas(schemas))).join(
-        bounded_broadcast(tables, bound_by=inventory.catalog_tables(catalog_columns)), KEY, "left_semi"
+        tables, KEY, "left_semi"
     )
     copies = row_copies(rows, rows.columns, "__n")
     per_batch = copies.groupBy(*BATCH).agg(
@@ -156,8 +156,12 @@ PARSED_COLUMNS = [*KEY, "rec_id", "ctl_loading", "valid", "rec_key", "acc", "amt
 
 
 def _parse_payloads(landed_rows: DataFrame, keep_invalid_payload: bool) -> DataFrame:
+    # The parser stops after the first value. Text behind it breaks at least one of these two wrappings.
+    payload = F.col("payload")
+    wrapped = F.try_parse_json(F.concat(F.lit('{"v":'), payload, F.lit("}")))
+    alone = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]"))).isNotNull()
     parsed = landed_rows.select(
-        *KEY, "rec_id", "ctl_loading", "payload", F.try_parse_json(F.col("payload")).alias("__v")
+        *KEY, "rec_id", "ctl_loading", "payload", F.when(alone, F.variant_get(wrapped, "$.v", "variant")).alias("__v")
     )
     v = F.col("__v")
     valid = _payload_valid(v)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from loadlens.functions.text import nfc, squash_space
 from loadlens.operators.aggregates import row_copies, top_k_per_group
-from loadlens.operators.joins import bounded_broadcast, null_aware_not_in
+from loadlens.operators.joins import null_aware_not_in
 from loadlens.plans import shoppers as shopper_plans
 from loadlens.sources import sinks
 from loadlens.sources.tables import DataDir
@@ -102,7 +102,7 @@ def normalized_names(purchases: DataFrame) -> DataFrame:
 
 
 def with_norm(purchases: DataFrame) -> DataFrame:
-    return purchases.join(bounded_broadcast(normalized_names(purchases)), "product_name")
+    return purchases.join(normalized_names(purchases), "product_name")
 
 
 def bought_never_bought_normalized(purchases: DataFrame, has: str = MILK_NORM, never: str = SOUR_CREAM_NORM) -> DataFrame:
@@ -126,7 +126,7 @@ def product_name_variants(purchases: DataFrame) -> DataFrame:
     per_buyer = purchases.where(F.col("product_name").isNotNull()).groupBy("product_name", "customer_id").agg(
         F.count(F.lit(1)).alias("__rows")
     )
-    normed = per_buyer.join(bounded_broadcast(normalized_names(purchases)), "product_name")
+    normed = per_buyer.join(normalized_names(purchases), "product_name")
     per_raw = normed.groupBy("norm_name", "product_name").agg(F.sum("__rows").alias("__rows"))
     raw_stats = per_raw.groupBy("norm_name").agg(
         F.count(F.lit(1)).cast("bigint").alias("variants"),
@@ -229,20 +229,6 @@ def top_products_per_month_job(spark, data_dir):
 
 # Reference SQL (DuckDB) -----------------------------------------------------------------
 
-# Makers of the configurations with the least RAM and, among those, the top speed.
-BEST_AMONG_LOWEST_SQL = """
-WITH min_ram AS (SELECT min(ram) AS value FROM pc_specs)
-SELECT p.maker
-FROM pc_specs pc JOIN product_catalog p ON pc.model = p.model
-WHERE pc.ram = (SELECT value FROM min_ram)
-  AND pc.speed = (SELECT max(speed) FROM pc_specs WHERE ram = (SELECT value FROM min_ram))
-"""
-
-BEST_AMONG_LOWEST_IN_CATEGORY_SQL = f"""
-SELECT DISTINCT maker FROM ({BEST_AMONG_LOWEST_SQL})
-WHERE maker IN (SELECT maker FROM product_catalog WHERE type = 'Printer')
-"""
-
 PC_SPECS_VALIDATION_SQL = """
 WITH g AS (SELECT code, model, speed, ram, hd, price, count(*)::BIGINT AS copies FROM pc_specs GROUP BY ALL),
 m AS (SELECT model, bool_or(type = 'PC') AS is_pc FROM product_catalog GROUP BY model),
@@ -258,13 +244,6 @@ p AS (
 SELECT code, model, speed, ram, hd, price, problems, copies FROM p WHERE len(problems) > 0
 """
 
-# The NOT IN form, with SQL's handling of NULL customer ids.
-BOUGHT_NEVER_BOUGHT_SQL = """
-SELECT DISTINCT customer_id FROM purchases
-WHERE product_name = 'Молоко'
-  AND customer_id NOT IN (SELECT customer_id FROM purchases WHERE product_name = 'Сметана')
-"""
-
 BOUGHT_NEVER_BOUGHT_KNOWN_SQL = """
 SELECT customer_id FROM purchases WHERE customer_id IS NOT NULL
 GROUP BY customer_id

@@ -7,8 +7,6 @@ here from catalog metadata only; no table data is read.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -72,4 +70,6 @@ def landed_rows_from_catalog(spark: SparkSession, tables, audit_columns=None) ->
             + [T.StructField(c, AUDIT_TYPES[c]) for c in audit_columns]
         )
         return spark.createDataFrame([], empty)
-    return reduce(DataFrame.unionByName, parts)
+    while len(parts) > 1:  # pairwise, so that the plan's depth grows with the logarithm of the tables
+        parts = [a.unionByName(b) for a, b in zip(parts[::2], parts[1::2])] + parts[len(parts) - len(parts) % 2 :]
+    return parts[0]

@@ -31,4 +31,4 @@ def parse_table_id(text: Column) -> Column:
     """The id written in `text` once surrounding spaces are removed: an optional sign and
     decimal digits within 64 bits. Anything else gives NULL instead of failing the job."""
     t = F.trim(text)
-    return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("bigint"))
+    return F.when(t.rlike(r"\A[+-]?[0-9]+\z"), t.try_cast("bigint"))

@@ -3,7 +3,9 @@
 Each table is a Parquet folder. Appends add files; a writer that runs at the same time as
 others appends into its own sub-folder (`writer=<name>`), so that no two Spark jobs share
 one output folder and its temporary files. Readers list the folder recursively, so all
-writers' files form one table.
+writers' files form one table. Replacing the contents writes a new version in a hidden
+sub-folder; readers and writers use the newest complete one, so a replacement that stops
+halfway changes nothing. Older versions stay until someone removes them.
 """
 
 from __future__ import annotations
@@ -39,9 +41,21 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(f"{workspace_root(spark)}/loadlens/checkpoints")
 
 
+def _complete(spark: SparkSession, path: str) -> bool:
+    return path_exists(spark, f"{path}/_SUCCESS")
+
+
+def current_folder(spark: SparkSession, path: str) -> tuple[str, int]:
+    """The folder of the newest complete version, and its number; the table's own is 0."""
+    number = 0
+    while _complete(spark, f"{path}/_v{number + 1}"):
+        number += 1
+    return (f"{path}/_v{number}" if number else path), number
+
+
 def read_sink(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """All rows of a table written by this module, whichever writer added them."""
-    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(current_folder(spark, path)[0])
 
 
 def create_table(df: DataFrame, path: str) -> None:
@@ -51,18 +65,15 @@ def create_table(df: DataFrame, path: str) -> None:
 
 def append(df: DataFrame, path: str, writer: str | None = None) -> None:
     """Appends rows in one write. `writer` names a sub-folder for a concurrent writer."""
-    target = path if writer is None else f"{path}/writer={writer}"
+    folder, _ = current_folder(df.sparkSession, path)
+    target = folder if writer is None else f"{folder}/writer={writer}"
     df.write.mode("append").parquet(target)
 
 
 def overwrite(df: DataFrame, path: str) -> None:
-    """Replaces a table's contents with `df`.
-
-    `df` may read the table it replaces: its rows are first materialized with a reliable
-    checkpoint in the shared checkpoint folder, which cuts the lineage to the old files.
-    """
-    ensure_checkpoint_dir(df.sparkSession)
-    df.checkpoint(eager=True).write.mode("overwrite").parquet(path)
+    """Replaces a table's contents with `df`, which may read the table, as its next version."""
+    _, number = current_folder(df.sparkSession, path)
+    df.write.mode("overwrite").parquet(f"{path}/_v{number + 1}")
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -74,8 +85,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def checkpoint_copy(df: DataFrame, path: str, reuse: bool = False) -> DataFrame:
     """Writes `df` as a table at `path` and returns it read back, cutting its lineage.
-    With `reuse`, an existing table at `path` is read instead of being written again."""
+    With `reuse`, a complete table at `path` is read instead of being written again."""
     spark = df.sparkSession
-    if not (reuse and path_exists(spark, path)):
+    if not (reuse and _complete(spark, path)):
         df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

@@ -8,10 +8,9 @@ from pyspark.sql import types as T
 
 from loadlens.functions.loads import load_day
 from loadlens.layout import AUDIT_COLUMNS, AUDIT_TYPES, FACT_SCHEMA, TABLE_KEY, audited_schemas
-from loadlens.operators.joins import bounded_broadcast
 from loadlens.plans import audit, inventory, quality, retail
 from loadlens.sources import sinks
-from loadlens.sources.tables import DataDir
+from loadlens.sources.tables import DataDir, table_path
 from loadlens.streaming.sink import SnapshotSink, run_available
 
 KEY = list(TABLE_KEY)
@@ -19,13 +18,14 @@ AUDIT = list(AUDIT_COLUMNS)
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The table `<name>.parquet` of a folder (or any files `<name>*.parquet` added later)
-    read as an append-only stream with the table's own schema."""
-    schema = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    """The table `<name>.parquet` of a folder, one file or a folder of files, read as an
+    append-only stream with the table's own schema."""
+    path = table_path(data_dir, name)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    # A stream takes a single file only by a pattern; this one matches the table's path alone.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def _targets(catalog_columns, registry, schemas, with_ids: bool) -> DataFrame:
@@ -33,7 +33,7 @@ def _targets(catalog_columns, registry, schemas, with_ids: bool) -> DataFrame:
         t = audit.audit_targets(catalog_columns, registry, schemas).select(*KEY, "table_id")
     else:
         t = inventory.eligible(catalog_columns, schemas).select(*KEY, "source_label")
-    return bounded_broadcast(t, bound_by=inventory.catalog_tables(catalog_columns))
+    return t
 
 
 def load_audit_stream(

@@ -228,3 +228,58 @@ def test_backfill_resumes_a_half_written_instalment(spark, zone):
         hconf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     audit.audit_backfill_instalments(spark, landed, catalog, registry, fact, f"{ws}/work", SCHEMAS)
     assert _fact_rows(sinks.read_sink(spark, fact, FACT_SCHEMA)) == EXPECTED_FACT
+
+
+def test_second_backfill_appends_a_new_batch_of_an_old_month(spark, zone):
+    catalog, landed, ids = zone
+    ws, reg, fact = _paths(spark)
+    registry = inventory.registry_rebuild_rows(catalog, ids, SCHEMAS)
+    audit.audit_backfill_instalments(spark, landed, catalog, registry, fact, f"{ws}/work", SCHEMAS)
+    late = spark.createDataFrame([("land_alpha", "pay", 20240104, dt.datetime(2024, 1, 4), "d.csv", "x.zip")], landed.schema)
+    for work in ("work", "other"):
+        audit.audit_backfill_instalments(spark, landed.union(late), catalog, registry, fact, f"{ws}/{work}", SCHEMAS)
+        assert _fact_rows(sinks.read_sink(spark, fact, FACT_SCHEMA)) == sorted(EXPECTED_FACT + [(1, 20240104, "d.csv", "x.zip", 1)])
+
+
+def test_backfill_ignores_a_half_written_start(spark, zone):
+    """A start folder without its completion marker, as a stop leaves it, is written anew."""
+    catalog, landed, ids = zone
+    ws, reg, fact = _paths(spark)
+    registry = inventory.registry_rebuild_rows(catalog, ids, SCHEMAS)
+    recorded = audit.load_audit(landed, catalog, registry, _empty(spark, FACT_SCHEMA), SCHEMAS)
+    sinks.append(recorded.where("file_name = 'a.csv'"), fact)
+    hconf = spark.sparkContext._jsc.hadoopConfiguration()
+    hconf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    try:
+        recorded.select(*audit.BATCH_KEY).limit(0).write.parquet(f"{ws}/work/start")
+    finally:
+        hconf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    appended = audit.audit_backfill_instalments(spark, landed, catalog, registry, fact, f"{ws}/work", SCHEMAS)
+    assert appended.count() == 2
+    assert _fact_rows(sinks.read_sink(spark, fact, FACT_SCHEMA)) == EXPECTED_FACT
+
+
+def test_a_replacement_that_stops_halfway_leaves_the_old_table(spark, scratch):
+    path = f"{scratch}/table"
+    sinks.create_table(spark.range(5), path)
+    broken = spark.range(4).selectExpr("CASE WHEN id = 3 THEN raise_error('stopped') ELSE id END AS id")
+    with pytest.raises(Exception, match="stopped"):
+        sinks.overwrite(broken, path)
+    schema = spark.range(1).schema
+    assert sinks.read_sink(spark, path, schema).count() == 5
+    sinks.overwrite(sinks.read_sink(spark, path, schema).where("id < 2"), path)
+    sinks.append(spark.range(7, 8), path)
+    assert sorted(r.id for r in sinks.read_sink(spark, path, schema).collect()) == [0, 1, 7]
+
+
+def test_tables_sharing_an_id_give_one_row_per_key(spark, zone):
+    catalog, landed, _ = zone
+    registry = spark.createDataFrame([(1, "land_alpha", "pay", "alpha", None), (1, "land_alpha_hist", "pay", "alpha", None)], REGISTRY_SCHEMA)
+    merged = audit.fact_upsert_rows(_empty(spark, FACT_SCHEMA), landed, catalog, registry, SCHEMAS)
+    assert _fact_rows(merged) == [r for r in EXPECTED_FACT if r[0] == 1]
+
+
+def test_id_change_of_a_dropped_table_is_reported(spark):
+    ids = spark.createDataFrame([("5", "s", "gone"), ("12\n", "s", "gone")], "table_id string, schemaName string, tableName string")
+    registry = spark.createDataFrame([(4, "s", "gone", "s", None)], REGISTRY_SCHEMA)
+    assert [tuple(r) for r in inventory.registry_id_changes(ids, registry).collect()] == [("s", "gone", 4, 5)]

@@ -168,3 +168,17 @@ def test_item_arrays_match_python(spark, values):
     ]
     assert collect(df, arrays.distinct_sorted(v)) == m(dedup)
     assert collect(df, arrays.cleared(v)) == m(lambda xs: [])
+
+
+def test_parsing_and_palindrome_edge_cases(spark):
+    from loadlens.functions import numeric, text
+    from loadlens.plans import quality
+
+    # Made-up values: a trailing line break, Greek capitals, and text behind a JSON object.
+    row = spark.sql("SELECT '12\\n' AS n, 'σασ' AS low, 'ΣΑΣ' AS up").select(
+        numeric.parse_int(F.col("n")), text.is_palindrome(F.col("low")), text.is_palindrome(F.col("up"))).first()
+    assert tuple(row) == (None, True, True)
+    payloads = ['{"id":1}', ' {"id":1} ', '{"id":1} x', '{"id":1}{"id":2}', '{"id":1}, "w":2', '{"id":1}, 2', None, "[1]"]
+    landed = spark.createDataFrame([("s", "t", i, 1, p) for i, p in enumerate(payloads)],
+                                   "schema_name string, table_name string, rec_id long, ctl_loading long, payload string")
+    assert {r.rec_id for r in quality.payload_parse(landed).where("valid").collect()} == {0, 1}

@@ -5,7 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from loadlens.operators.aggregates import top_k_per_group
-from loadlens.operators.joins import bounded_broadcast, null_aware_not_in, null_safe_join
+from loadlens.operators.joins import null_aware_not_in, null_safe_join
 
 
 def test_salted_top_k_equals_a_full_sort_with_a_hot_group(spark):
@@ -26,17 +26,6 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_broadcast_only_within_the_bound(spark):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        big = spark.range(1000).withColumnRenamed("id", "k")
-        small = spark.range(10).withColumnRenamed("id", "k")
-        assert "BroadcastHashJoin" in _plan(big.join(bounded_broadcast(small, max_rows=10), "k"))
-        assert "BroadcastHashJoin" not in _plan(big.join(bounded_broadcast(small, max_rows=9), "k"))
-        assert "BroadcastHashJoin" not in _plan(big.join(bounded_broadcast(small, max_rows=100, bound_by=big), "k"))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
 
 def test_null_safe_and_null_aware_joins(spark):
     left = spark.createDataFrame([(1, "a"), (None, "b"), (3, None)], "k int, v string")

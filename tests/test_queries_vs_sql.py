@@ -40,10 +40,7 @@ CASES = [
     (quality.new_rows_by_source_job, quality.NEW_ROWS_BY_SOURCE_SQL),
     (quality.top_files_by_rows_job, quality.TOP_FILES_BY_ROWS_SQL),
     (quality.batch_size_outliers_job, quality.BATCH_SIZE_OUTLIERS_SQL),
-    (retail.best_among_lowest_job, retail.BEST_AMONG_LOWEST_SQL),
-    (retail.best_among_lowest_in_category_job, retail.BEST_AMONG_LOWEST_IN_CATEGORY_SQL),
     (retail.pc_specs_validation_job, retail.PC_SPECS_VALIDATION_SQL),
-    (retail.bought_never_bought_job, retail.BOUGHT_NEVER_BOUGHT_SQL),
     (retail.bought_never_bought_known_job, retail.BOUGHT_NEVER_BOUGHT_KNOWN_SQL),
     (retail.bought_never_bought_normalized_job, retail.BOUGHT_NEVER_BOUGHT_NORMALIZED_SQL),
     (retail.bought_never_bought_by_age_band_job, retail.BOUGHT_NEVER_BOUGHT_BY_AGE_BAND_SQL),

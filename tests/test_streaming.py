@@ -88,3 +88,11 @@ def test_buyer_stream_equals_batch_known(spark, small_dir, scratch):
     ws = sinks.new_workspace(spark, "known-test")
     got = jobs.bought_never_bought_stream(spark, _stream(spark, src, d.purchases.schema), f"{ws}/sink", f"{ws}/cp")
     assert rows_of(got) == rows_of(retail.bought_never_bought_known(d.purchases))
+
+
+def test_streams_read_one_file_or_a_folder_and_no_similar_name(spark, small_dir, scratch):
+    d = DataDir(spark, small_dir)
+    d.purchases.repartition(3).write.parquet(f"{scratch}/purchases.parquet")
+    d.purchases.write.parquet(f"{scratch}/purchases_dedup.parquet")
+    want = rows_of(jobs.purchase_counts_stream_job(spark, small_dir))
+    assert want and rows_of(jobs.purchase_counts_stream_job(spark, scratch)) == want
