@@ -6,7 +6,6 @@ landed rows, except the landed row counts of `eligible_tables`.
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +18,6 @@ from loadlens.sources.tables import DataDir
 KEY = list(TABLE_KEY)
 
 
-
 def audited_tables(catalog_columns: DataFrame, schemas=None) -> DataFrame:
     """One row per table of the audited schemas: schema_name, table_name, source_label,
     missing (the absent audit columns, in key order, compared case-sensitively) and
