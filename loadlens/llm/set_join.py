@@ -49,8 +49,7 @@ def allocate(smallest: int, largest: int, percent: int, documents: int) -> tuple
 
     Two sets that are similar enough differ in at most `differ` shingles. Each difference
     spoils one plain segment; a segment with deletions takes two. The cost of a choice is its
-    signatures per document plus the documents that agree by chance, because both have next
-    to nothing in some segment.
+    signatures per document plus the documents that agree by chance.
     """
     differ = 2 * largest * (100 - percent) // (100 + percent)
     if not differ:
@@ -66,8 +65,9 @@ def allocate(smallest: int, largest: int, percent: int, documents: int) -> tuple
             if agreeing < 1:
                 continue
             fill = smallest / segments
-            chance = (plain * ((1 + fill) * math.exp(-fill)) ** (2 * agreeing)
-                      + with_deletions * ((1 + fill + fill * fill / 2) * math.exp(-fill)) ** (2 * agreeing))
+            # Each further segment that must agree halves the documents that do by chance; empty ones do not
+            # count, and those with deletions agree when both have next to nothing in them.
+            chance = 0.5 ** (agreeing - plain * math.exp(-fill)) + with_deletions * ((1 + fill) * math.exp(-fill)) ** 2
             cost = plain + with_deletions * (1 + fill) + documents * chance
             if best is None or cost < best[0]:
                 best = cost, segments, with_deletions, agreeing
@@ -87,8 +87,8 @@ def signatures(sets: np.ndarray, bounds: np.ndarray, percent: int, documents: in
     """(set, least repeated signatures, signatures) for every set and band it can match in.
 
     A set belongs to the band of its size and also signs for the bands of larger sets that can
-    be similar to it. Plain segments with less than two shingles say little and are left out,
-    if enough others remain that must agree.
+    be similar to it. Plain segments without shingles say nothing and are left out, if enough
+    others remain that must agree.
     """
     sizes = np.diff(bounds)
     starts = band_starts(int(sizes.max(initial=0)) * 100 // percent + 1)
@@ -107,7 +107,7 @@ def signatures(sets: np.ndarray, bounds: np.ndarray, percent: int, documents: in
         filled = np.bincount(cell, minlength=len(sums)).reshape(-1, segments)
         salts = mix(np.arange(segments, dtype=np.uint64) + np.uint64((band + 1) << 32))
         keys = mix(sums.reshape(-1, segments) + salts)
-        poor = filled < 2
+        poor = filled < 1
         poor[:, :with_deletions] = False
         left = agreeing - poor.sum(axis=1)
         poor[left < 1] = False
