@@ -30,7 +30,7 @@ WORDS = 3
 PERCENT = 90
 BAND_GROWTH = 1.25
 # One shard of the signature counts and of the document tables per this many documents.
-SHARD_DOCUMENTS = 1 << 17
+SHARD_DOCUMENTS = 1 << 14
 # Clusters with more documents are compared part by part.
 CLUSTER_PART = 8000
 

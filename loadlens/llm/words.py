@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 # Texts are hashed in blocks of about this many bytes, to bound a task's memory.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 SPACE_BYTES = b" \t\n\x0b\x0c\r"
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
