@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadlens.llm.shared import release_memory
 from loadlens.llm.tokens import encode_texts, tokenizer_path
 from loadlens.sources.tables import read_table
 
@@ -159,6 +160,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = WINDOW, end_id
                     yield from rows(iter(full + list(packer.pack(False))))
                     full, tokens = [], 0
         yield from rows(iter(full + list(packer.pack(True))))
+        held.clear()
+        release_memory()
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(pack, SCHEMA)
 

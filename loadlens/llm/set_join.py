@@ -29,8 +29,9 @@ from loadlens.sources.tables import read_table
 WORDS = 3
 PERCENT = 90
 BAND_GROWTH = 1.25
-# One shard of the signature counts and of the document tables per this many documents.
+# One shard of the document tables per this many documents, and several of the signature counts.
 SHARD_DOCUMENTS = 1 << 14
+SIGNATURE_SHARDS = 4
 # Clusters with more documents are compared part by part.
 CLUSTER_PART = 8000
 
@@ -186,6 +187,7 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     same = stage(same, "set-copies")
     documents = same.count()
     shards = max(1, -(-documents // SHARD_DOCUMENTS))
+    key_shards = shards * SIGNATURE_SHARDS
     store_values(same.select(F.col("copy_of"), F.lit(1).cast("long")).distinct(), shards, folder, "originals")
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,13 +208,13 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     def all_keys(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         yield np.frombuffer(b"".join(batch.column("keys").to_pylist()), np.uint64)
 
-    store_repeated(count_keys(signed.select("keys"), shards, all_keys), shards, folder, "signatures")
+    store_repeated(count_keys(signed.select("keys"), key_shards, all_keys), key_shards, folder, "signatures")
 
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = batch.column("keys").to_pylist()
             keys, sizes = np.frombuffer(b"".join(values), np.uint64), np.array([len(v) // 8 for v in values])
-            again = look_up(folder, "signatures", shards, keys)[1] > 0
+            again = look_up(folder, "signatures", key_shards, keys)[1] > 0
             row = np.repeat(np.arange(len(values)), sizes)
             enough = np.bincount(row[again], minlength=len(values)) >= batch.column("least").to_numpy()
             again &= enough[row]

@@ -6,12 +6,14 @@ call makes new names below it, so that nothing is ever overwritten.
 
 from __future__ import annotations
 
+import ctypes
 import io
 import tempfile
 import uuid
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -78,3 +80,12 @@ def open_array(folder: str, name: str) -> np.ndarray:
                 copy.write(chunk)
         copy.flush()
         return np.load(copy.name, mmap_mode="r")  # the map outlives the file's name
+
+
+def release_memory() -> None:
+    """Gives what this Python worker has freed back to the system. Workers outlive their tasks,
+    and the allocators of Arrow and of the C library would keep it for the next one."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)

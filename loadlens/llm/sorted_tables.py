@@ -15,11 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadlens.llm.shared import open_array, write_array
+from loadlens.llm.shared import open_array, release_memory, write_array
 from loadlens.llm.words import mix
 
 # A task passes its counts on when it holds this many keys.
-HELD_KEYS = 4_000_000
+HELD_KEYS = 2_000_000
 
 
 def count_sorted(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -75,12 +75,16 @@ def merge_shards(parts: DataFrame, shards: int, use: Callable[[int, np.ndarray,
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, list] = {}
         for batch in batches:
-            for shard, keys, counts in zip(*(c.to_pylist() for c in batch.columns)):
-                held.setdefault(shard, []).append((unpack_sorted(keys), unpack(counts)))
+            for shard, keys, counts in zip(*batch.columns):
+                held.setdefault(shard.as_py(), []).append((unpack_sorted(keys.as_buffer()), unpack(counts.as_py())))
         for shard in sorted(held):
-            keys, counts = zip(*held.pop(shard))
-            keys, counts = count_sorted(np.concatenate(keys), np.concatenate([c.astype(np.int64) for c in counts]))
+            parts = held.pop(shard)
+            keys, counts = np.concatenate([k for k, _ in parts]), np.concatenate([c.astype(np.int64) for _, c in parts])
+            parts.clear()
+            keys, counts = count_sorted(keys, counts)
             yield pa.RecordBatch.from_pylist([use(shard, keys, counts)])
+            del keys, counts
+            release_memory()
 
     return parts.repartitionById(shards, F.col("shard").cast("int")).mapInArrow(merge, schema)
 
@@ -124,8 +128,10 @@ def count_keys(rows: DataFrame, shards: int, keys_of: Callable[[pa.RecordBatch],
         waiting, held = [], 0
 
         def flush() -> Iterator[pa.RecordBatch]:
-            sums = count_sorted(np.concatenate([k for k, _ in waiting]), np.concatenate([c for _, c in waiting]))
-            for row in split_by_shard(*sums, shards):
+            keys, counts = np.concatenate([k for k, _ in waiting]), np.concatenate([c for _, c in waiting])
+            waiting.clear()
+            keys, counts = count_sorted(keys, counts)
+            for row in split_by_shard(keys, counts, shards):
                 yield pa.RecordBatch.from_pylist([row], schema=PART_SCHEMA)
 
         for batch in batches:
@@ -136,9 +142,10 @@ def count_keys(rows: DataFrame, shards: int, keys_of: Callable[[pa.RecordBatch],
                 held += len(first)
                 if held > HELD_KEYS:
                     yield from flush()
-                    waiting, held = [], 0
+                    held = 0
         if held:
             yield from flush()
+        release_memory()
 
     return rows.mapInArrow(count, PARTS)
 
