@@ -65,6 +65,10 @@ def training_time(share: Column, schedule: Column) -> Column:
     return F.get(F.transform(F.array(passed), invert), F.lit(0))
 
 
+def _plain_source(source: Column) -> dict[str, Column]:
+    return {"_source_name": F.coalesce(source.cast("string"), F.lit("")), "_source_known": source.isNotNull()}
+
+
 def mix_documents(docs: DataFrame, max_epochs: int = MAX_EPOCHS, schedule: Column | None = None) -> DataFrame:
     """All rows and columns of `docs` with their part in the mix.
 
@@ -81,17 +85,21 @@ def mix_documents(docs: DataFrame, max_epochs: int = MAX_EPOCHS, schedule: Colum
     if schedule is None:
         schedule = F.array(F.lit(1.0), F.col("weight").cast("double"))
     spread = F.xxhash64("doc_id", F.lit("mix"))
+    # The source without nulls: plain equality lets the join and the window share one shuffle of the texts.
     sized = docs.drop(*added).withColumns({"size": word_count(F.col("text")), "_spread": spread,
-                                           "_bucket": F.pmod(spread, F.lit(BUCKETS))})
+                                           "_bucket": F.pmod(spread, F.lit(BUCKETS)), **_plain_source(F.col("source"))})
     buckets = sized.groupBy("source", "_bucket").agg(F.sum("size").alias("_words"))
     earlier = Window.partitionBy("source").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     buckets = buckets.withColumn("_before", F.coalesce(F.sum("_words").over(earlier), F.lit(0)))
     sources = buckets.groupBy("source").agg(F.sum("_words").alias("source_size"))
     targets = source_targets(sources, max_epochs).withColumn("_schedule", schedule)
     placed = buckets.withColumnRenamed("source", "_source").withColumnRenamed("_bucket", "_place")
-    placed = placed.join(targets, F.col("_source").eqNullSafe(F.col("source"))).drop("source", "_words", "weight")
-    joined = sized.join(placed, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_bucket") == F.col("_place")))
-    within = (Window.partitionBy("source", "_bucket").orderBy("_spread", "doc_id", "size")
+    placed = placed.join(targets, F.col("_source").eqNullSafe(F.col("source"))).select(
+        *[c.alias(name) for name, c in _plain_source(F.col("_source")).items()], F.col("_place").alias("_bucket"),
+        "_before", "source_size", "target", "_schedule")
+    place = ["_source_name", "_source_known", "_bucket"]
+    joined = sized.join(placed, place)
+    within = (Window.partitionBy(*place).orderBy("_spread", "doc_id", "size")
               .rowsBetween(Window.unboundedPreceding, -1))
     offset = F.col("_before") + F.coalesce(F.sum("size").over(within), F.lit(0))
     wanted = F.round("target").cast("long")
