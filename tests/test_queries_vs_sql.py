@@ -3,7 +3,7 @@ folder full of NULLs, repeated rows and repeated keys."""
 
 import pytest
 
-from loadlens.plans import audit, inventory, lists, quality, retail, shoppers, specs
+from loadlens.plans import audit, history, inventory, lists, quality, retail, shoppers, specs
 from loadlens.streaming import jobs as streaming
 
 from .sql_compare import assert_same, duck
@@ -20,7 +20,10 @@ CASES = [
     (audit.fact_upsert_counts_job, audit.FACT_UPSERT_COUNTS_SQL),
     (audit.fact_dedup_job, audit.FACT_DEDUP_SQL),
     (audit.fact_table_summary_job, audit.FACT_TABLE_SUMMARY_SQL),
-    (inventory.registry_refresh_job, inventory.REGISTRY_REFRESH_SQL),
+    (history.registry_history_job, history.REGISTRY_HISTORY_SQL),
+    (history.batch_growth_job, history.BATCH_GROWTH_SQL),
+    (history.replica_current_records_job, history.REPLICA_CURRENT_RECORDS_SQL),
+    (inventory.registry_refresh_job,inventory.REGISTRY_REFRESH_SQL),
     (inventory.registry_rebuild_job, inventory.REGISTRY_REBUILD_SQL),
     (inventory.id_list_intake_job, inventory.ID_LIST_INTAKE_SQL),
     (inventory.eligible_tables_job, inventory.ELIGIBLE_TABLES_SQL),
