@@ -22,12 +22,12 @@ from loadlens.llm.words import mix
 HELD_KEYS = 2_000_000
 
 
-def count_sorted(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys in order, with the sums of their counts (one or more columns)."""
+def count_sorted(keys: np.ndarray, counts: np.ndarray, combine: np.ufunc = np.add) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order, with the sums of their counts (one or more columns), or what else `combine` makes of them."""
     order = np.argsort(keys)
     keys, counts = keys[order], counts[order]
     first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.empty(0, np.int64)
-    return keys[first], np.add.reduceat(counts, first, axis=0) if len(keys) else counts
+    return keys[first], combine.reduceat(counts, first, axis=0) if len(keys) else counts
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -52,7 +52,9 @@ def unpack_sorted(value: bytes) -> np.ndarray:
 
 
 def narrow(counts: np.ndarray) -> np.ndarray:
-    """The same counts in the smallest unsigned type."""
+    """The same counts in the smallest unsigned type; values below zero keep their type."""
+    if counts.dtype.kind == "i" and counts.min(initial=0) < 0:
+        return counts
     return counts.astype(np.min_scalar_type(int(counts.max()) if counts.size else 0))
 
 
@@ -69,8 +71,9 @@ PARTS = "shard long, keys binary, counts binary"
 PART_SCHEMA = pa.schema([("shard", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())])
 
 
-def merge_shards(parts: DataFrame, shards: int, use: Callable[[int, np.ndarray, np.ndarray], dict], schema: str) -> DataFrame:
-    """Calls use(shard, keys, counts) with each shard's summed counts; returns its rows."""
+def merge_shards(parts: DataFrame, shards: int, use: Callable[[int, np.ndarray, np.ndarray], dict], schema: str,
+                 combine: np.ufunc = np.add) -> DataFrame:
+    """Calls use(shard, keys, counts) with each shard's summed (or combined) counts; returns its rows."""
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, list] = {}
@@ -81,7 +84,7 @@ def merge_shards(parts: DataFrame, shards: int, use: Callable[[int, np.ndarray,
             parts = held.pop(shard)
             keys, counts = np.concatenate([k for k, _ in parts]), np.concatenate([c.astype(np.int64) for _, c in parts])
             parts.clear()
-            keys, counts = count_sorted(keys, counts)
+            keys, counts = count_sorted(keys, counts, combine)
             yield pa.RecordBatch.from_pylist([use(shard, keys, counts)])
             del keys, counts
             release_memory()
@@ -90,7 +93,7 @@ def merge_shards(parts: DataFrame, shards: int, use: Callable[[int, np.ndarray,
 
 
 class Table:
-    """A sharded sorted array of hashes with counts, memory-mapped. A key's id is its place."""
+    """A sharded sorted array of hashes with counts (one or more columns), memory-mapped. A key's id is its place."""
 
     def __init__(self, folder: str, name: str, shards: int):
         self.width = -(-(1 << 64) // shards)
@@ -105,14 +108,15 @@ class Table:
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of sorted keys, -1 where missing, and their counts, 0 where missing."""
-        ids, counts = np.full(len(keys), -1), np.zeros(len(keys), np.int64)
+        columns = next((c.shape[1:] for c in self.counts.values()), ())
+        ids, counts = np.full(len(keys), -1), np.zeros((len(keys), *columns), np.int64)
         cuts = np.append(np.searchsorted(keys, np.array([k * self.width for k in range(len(self.first) - 1)], np.uint64)), len(keys))
         for k, own in self.keys.items():
             part = slice(cuts[k], cuts[k + 1])
             at = np.searchsorted(own, keys[part])
             hit = own[np.minimum(at, len(own) - 1)] == keys[part]
             ids[part] = np.where(hit, at + self.first[k], -1)
-            counts[part] = np.where(hit, self.counts[k][np.minimum(at, len(own) - 1)], 0)
+            counts[part] = np.where(hit, self.counts[k][np.minimum(at, len(own) - 1)].T, 0).T
         return ids, counts
 
 
@@ -121,25 +125,24 @@ def open_table(folder: str, name: str, shards: int) -> Table:
     return Table(folder, name, shards)
 
 
-def count_keys(rows: DataFrame, shards: int, keys_of: Callable[[pa.RecordBatch], Iterable[np.ndarray]]) -> DataFrame:
-    """Partial counts of all keys that keys_of finds in the batches of `rows`, cut by shard."""
+def gather_keys(rows: DataFrame, shards: int, found_in: Callable[[pa.RecordBatch], Iterable[tuple[np.ndarray, np.ndarray]]],
+                combine: np.ufunc = np.add) -> DataFrame:
+    """Partial counts of the keys and counts that found_in finds in the batches of `rows`, cut by shard."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, held = [], 0
 
         def flush() -> Iterator[pa.RecordBatch]:
             keys, counts = np.concatenate([k for k, _ in waiting]), np.concatenate([c for _, c in waiting])
             waiting.clear()
-            keys, counts = count_sorted(keys, counts)
+            keys, counts = count_sorted(keys, counts, combine)
             for row in split_by_shard(keys, counts, shards):
                 yield pa.RecordBatch.from_pylist([row], schema=PART_SCHEMA)
 
         for batch in batches:
-            for keys in keys_of(batch):
-                found = np.sort(keys)
-                first = np.flatnonzero(np.append(True, found[1:] != found[:-1])) if len(found) else np.empty(0, np.int64)
-                waiting.append((found[first], np.diff(np.append(first, len(found)))))
-                held += len(first)
+            for found in found_in(batch):
+                waiting.append(found)
+                held += len(found[0])
                 if held > HELD_KEYS:
                     yield from flush()
                     held = 0
@@ -147,7 +150,19 @@ def count_keys(rows: DataFrame, shards: int, keys_of: Callable[[pa.RecordBatch],
             yield from flush()
         release_memory()
 
-    return rows.mapInArrow(count, PARTS)
+    return rows.mapInArrow(gather, PARTS)
+
+
+def count_keys(rows: DataFrame, shards: int, keys_of: Callable[[pa.RecordBatch], Iterable[np.ndarray]]) -> DataFrame:
+    """Partial counts of all keys that keys_of finds in the batches of `rows`, cut by shard."""
+
+    def counted(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for keys in keys_of(batch):
+            found = np.sort(keys)
+            first = np.flatnonzero(np.append(True, found[1:] != found[:-1])) if len(found) else np.empty(0, np.int64)
+            yield found[first], np.diff(np.append(first, len(found)))
+
+    return gather_keys(rows, shards, counted)
 
 
 def store_repeated(parts: DataFrame, shards: int, folder: str, name: str) -> int:
@@ -184,6 +199,7 @@ def store_values(rows: DataFrame, shards: int, folder: str, name: str) -> None:
 def look_up(folder: str, name: str, shards: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Ids and counts (or values) of keys in any order; -1 and 0 where missing."""
     order = np.argsort(keys)
-    ids, counts = np.empty(len(keys), np.int64), np.empty(len(keys), np.int64)
-    ids[order], counts[order] = open_table(folder, name, shards).find(keys[order])
+    found = open_table(folder, name, shards).find(keys[order])
+    ids, counts = np.empty_like(found[0]), np.empty_like(found[1])
+    ids[order], counts[order] = found
     return ids, counts

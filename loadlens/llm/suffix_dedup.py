@@ -1,9 +1,9 @@
-"""Finds passages that several documents share, with a sparse suffix array.
+"""Finds passages that several documents share, by counting windows of words.
 
-Only suffixes that start at a minimiser are kept: the word run with the smallest hash among
-its neighbours. The choice depends on the words alone, so two documents that share a passage
-keep a suffix at the same place in it. The suffixes are sorted, each is compared with its
-neighbours in the order, and the match is extended to the left and to the right.
+A window of words is shared if two documents hold it, and a passage is made of shared windows
+that touch. To count few windows, those that cannot be shared are left out first: every stretch
+of words has a run with the smallest hash, and copies of the stretch have the same one. A window
+with a stretch whose smallest run stands nowhere else has no copy.
 """
 
 from __future__ import annotations
@@ -15,66 +15,38 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loadlens.llm.shared import new_folder
-from loadlens.llm.sorted_tables import count_keys, look_up, store_repeated
-from loadlens.llm.words import blocks, hash_words, mix, ngram_hashes
+from loadlens.llm.shared import new_folder, write_array
+from loadlens.llm.sorted_tables import count_keys, count_sorted, gather_keys, look_up, merge_shards, store_repeated
+from loadlens.llm.words import blocks, hash_words, window_hashes
 from loadlens.sources.tables import read_table
 
-# A shared passage of MIN_WORDS words holds a whole window of word runs, and so a common minimiser.
 MIN_WORDS = 50
+# A stretch is WINDOW runs of RUN words, each one word after the other. It fits into MIN_WORDS words.
 RUN = 16
 WINDOW = 32
-# One shard of the run counts per this many bytes of text.
+STRETCH = RUN + WINDOW - 1
+# One shard of the run counts, and one of the windows' documents, per this many bytes of text.
 SHARD_BYTES = 256 << 20
-# Suffixes with the same first words in more places than this are told apart by longer contexts, and those that
-# share even these are dealt to several tasks.
-CROWDED = 5000
+WINDOW_SHARD_BYTES = 64 << 20
 
 
-def minimisers(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First words of the runs that are the smallest of some window, and the runs' hashes."""
-    counts = np.diff(bounds)
-    hashes, text = ngram_hashes(words, bounds, RUN)
-    runs = np.where(counts >= RUN, counts - RUN + 1, np.minimum(counts, 1))
-    first = np.cumsum(runs) - runs
+def smallest_runs(words: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The places where a stretch starts, the place of each stretch's smallest run, and the hash
+    of the run at every place. `left` is the number of words from each place to its text's end."""
+    hashes = window_hashes(words, RUN)
     low, at = hashes.copy(), np.arange(len(hashes))
     step = 1
     while step < WINDOW:
-        left, right = slice(0, max(len(low) - step, 0)), slice(step, None)
-        less = low[right] < low[left]
-        low[left], at[left] = np.where(less, low[right], low[left]), np.where(less, at[right], at[left])
+        near, far = slice(0, max(len(low) - step, 0)), slice(step, None)
+        less = low[far] < low[near]
+        low[near], at[near] = np.where(less, low[far], low[near]), np.where(less, at[far], at[near])
         step *= 2
-    place = np.arange(len(hashes)) - first[text]
-    chosen = np.unique(at[place + WINDOW <= runs[text]])
-    short = np.flatnonzero((runs < WINDOW) & (counts >= RUN))
-    if len(short):
-        lowest = np.minimum.reduceat(hashes, first[runs > 0])
-        least = np.zeros(len(counts), np.uint64)
-        least[runs > 0] = lowest
-        own = np.isin(text, short) & (hashes == least[text])
-        chosen = np.union1d(chosen, np.flatnonzero(own))
-    return bounds[text[chosen]] + place[chosen], hashes[chosen]
+    stretches = np.flatnonzero(left >= STRETCH)
+    return stretches, at[stretches], hashes
 
 
-def _contexts(words: np.ndarray, bounds: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The MIN_WORDS words before each place, nearest first, and those from it on, as 32-bit
-    hashes; 0 stands beyond the ends of the text."""
-    small = np.append((words >> np.uint64(32)).astype(np.uint32) | np.uint32(1), np.uint32(0))
-    text = np.searchsorted(bounds, at, side="right") - 1
-    reach = np.arange(MIN_WORDS)
-    before, after = at[:, None] - 1 - reach, at[:, None] + reach
-    before[before < bounds[text][:, None]] = len(words)
-    after[after >= bounds[text + 1][:, None]] = len(words)
-    return small[before], small[after]
-
-
-def _agree(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """How many leading words two contexts share, row by row."""
-    differ = (a != b) | (a == 0)
-    return np.where(differ.any(axis=1), differ.argmax(axis=1), a.shape[1])
-
-
-SUFFIX = "key long, right binary, left binary, doc_id long, place int"
+def _words_left(bounds: np.ndarray) -> np.ndarray:
+    return np.repeat(bounds[1:], np.diff(bounds)) - np.arange(bounds[-1])
 
 
 def shared_passages(docs: DataFrame, text_bytes: int, min_words: int = MIN_WORDS) -> DataFrame:
@@ -85,65 +57,65 @@ def shared_passages(docs: DataFrame, text_bytes: int, min_words: int = MIN_WORDS
     compared without the case of A-Z. Documents without doc_id take no part, null texts have
     no words, rows that repeat a doc_id count as the same document.
     """
-    spark = docs.sparkSession
-    folder = new_folder(spark, "suffixes")
-    shards = max(1, -(-text_bytes // SHARD_BYTES))
+    folder = new_folder(docs.sparkSession, "passages")
+    shards, window_shards = (max(1, -(-text_bytes // size)) for size in (SHARD_BYTES, WINDOW_SHARD_BYTES))
     known = docs.where("doc_id IS NOT NULL").select(F.col("text").cast("string"), F.col("doc_id").cast("long"))
 
     def runs(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         for _, block in blocks(batch.column(0)):
-            yield minimisers(*hash_words(block, lower=True))[1]
-
-    most = store_repeated(count_keys(known.select("text"), shards, runs), shards, folder, "runs")
-
-    def repeated(block: pa.Array) -> tuple[np.ndarray, ...]:
-        """Text, place, contexts and run hash of the suffixes whose run is repeated, and which are crowded."""
-        words, bounds = hash_words(block, lower=True)
-        at, hashes = minimisers(words, bounds)
-        counts = look_up(folder, "runs", shards, hashes)[1]
-        at, hashes, counts = at[counts > 1], hashes[counts > 1], counts[counts > 1]
-        text = np.searchsorted(bounds, at, side="right") - 1
-        return text, at - bounds[text], *_contexts(words, bounds, at), hashes, counts > CROWDED
-
-    def longer_keys(left: np.ndarray, right: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-        """A match of 50 words around a run has 32 words from the run's start on, or 18 before it."""
-        return np.concatenate([_fold(hashes, right[:, :32]), _fold(~hashes, left[:, :18])])
-
-    def crowded_keys(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        for _, block in blocks(batch.column(0)):
-            _, _, left, right, hashes, crowded = repeated(block)
-            yield longer_keys(left[crowded], right[crowded], hashes[crowded])
-
-    if most > CROWDED:
-        store_repeated(count_keys(known.select("text"), shards, crowded_keys), shards, folder, "longer")
-
-    def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            words, bounds = hash_words(block, lower=True)
+            _, at, hashes = smallest_runs(words, _words_left(bounds))
+            yield hashes[np.unique(at)]
+
+    store_repeated(count_keys(known.select("text"), shards, runs), shards, folder, "runs")
+
+    def windows(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """Hash, row, doc_id and first word of the windows that may be shared, block by block."""
+        names = batch.column("doc_id").to_numpy()
+        for start, block in blocks(batch.column("text")):
+            words, bounds = hash_words(block, lower=True)
+            left = _words_left(bounds)
+            stretches, at, hashes = smallest_runs(words, left)
+            places, which = np.unique(at, return_inverse=True)
+            single = np.zeros(len(words) + 1, np.int64)
+            single[stretches + 1] = (look_up(folder, "runs", shards, hashes[places])[1] < 2)[which]
+            single = np.cumsum(single)
+            first = np.flatnonzero(left >= min_words)
+            first = first[single[first + min_words - STRETCH + 1] == single[first]]
+            text = np.searchsorted(bounds, first, side="right") - 1
+            yield window_hashes(words, min_words)[first], start + text, names[start + text], first - bounds[text]
+
+    def holders(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The largest doc_id and, as its complement, the smallest one of each window."""
+        for hashes, _, doc, _ in windows(batch):
+            yield count_sorted(hashes, np.stack([doc, ~doc], axis=1), np.maximum)
+
+    def store(shard: int, hashes: np.ndarray, docs_: np.ndarray) -> dict:
+        docs_[:, 1] = ~docs_[:, 1]
+        shared = docs_[:, 0] != docs_[:, 1]
+        write_array(folder, f"windows-{shard}-keys.npy", hashes[shared])
+        write_array(folder, f"windows-{shard}-counts.npy", docs_[shared])
+        return {"n": int(shared.sum())}
+
+    merge_shards(gather_keys(known, window_shards, holders, np.maximum), window_shards, store, "n long", np.maximum).count()
+
+    def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names = batch.column("doc_id").to_numpy()
-            for start, block in blocks(batch.column("text")):
-                text, place, left, right, hashes, crowded = repeated(block)
-                plain, crowded = np.flatnonzero(~crowded), np.flatnonzero(crowded)
-                rows, keys = np.concatenate([plain, crowded, crowded]), hashes[plain]
-                docs_ = names[start + text[rows]]
-                if len(crowded):
-                    longer = longer_keys(left[crowded], right[crowded], hashes[crowded])
-                    tasks = look_up(folder, "longer", shards, longer)[1] // CROWDED + 1
-                    keys = np.append(keys, mix(longer + (mix(docs_[len(plain):].view(np.uint64)) % tasks.astype(np.uint64))))
+            for hashes, row, doc, place in windows(batch):
+                ids, docs_ = look_up(folder, "windows", window_shards, hashes)
+                shared = ids >= 0
+                if not shared.any():
+                    continue
+                row, doc, place, docs_ = row[shared], doc[shared], place[shared], docs_[shared]
+                other = np.where(docs_[:, 0] == doc, docs_[:, 1], docs_[:, 0])
+                first = np.flatnonzero(np.append(True, (row[1:] != row[:-1]) | (place[1:] > place[:-1] + min_words)))
+                last = np.append(first[1:], len(row)) - 1
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys.view(np.int64)), _binary(right[rows].astype(">u4")), _binary(left[rows]),
-                     pa.array(docs_), pa.array(place[rows].astype(np.int32))],
-                    names=["key", "right", "left", "doc_id", "place"])
+                    [pa.array(doc[first]), pa.array(place[first].astype(np.int32)),
+                     pa.array((place[last] + min_words).astype(np.int32)), pa.array(np.minimum.reduceat(other, first))],
+                    names=["doc_id", "start_word", "end_word", "match_doc_id"])
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Compares each suffix with the nearest one of another document on either side."""
-        held = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks()
-            held = table.slice(max(0, len(table) - 64)).to_batches()[0] if len(table) else None
-            yield from _matches(table, min_words)
-
-    sorted_ = known.mapInArrow(suffixes, SUFFIX).repartition("key").sortWithinPartitions("key", "right", "doc_id", "place")
-    found = sorted_.mapInArrow(compare, "doc_id long, start_word int, end_word int, match_doc_id long")
+    found = known.mapInArrow(passages, "doc_id long, start_word int, end_word int, match_doc_id long")
     by_start = Window.partitionBy("doc_id").orderBy("start_word", "end_word")
     reached = F.max("end_word").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     islands = found.withColumn("new", F.when(F.col("start_word") <= reached, 0).otherwise(1)).withColumn(
@@ -152,43 +124,6 @@ def shared_passages(docs: DataFrame, text_bytes: int, min_words: int = MIN_WORDS
         F.min("start_word").alias("start_word"), F.max("end_word").alias("end_word"), F.min("match_doc_id").alias("match_doc_id")).drop("island")
 
 
-def _fold(hashes: np.ndarray, context: np.ndarray) -> np.ndarray:
-    for column in context.T:
-        hashes = mix(hashes + column)
-    return hashes
-
-
-def _binary(rows: np.ndarray) -> pa.Array:
-    rows = np.ascontiguousarray(rows)
-    fixed = pa.FixedSizeBinaryArray.from_buffers(pa.binary(rows.shape[1] * 4), len(rows), [None, pa.py_buffer(rows)])
-    return fixed.cast(pa.binary())
-
-
-def _matches(table: pa.Table, min_words: int) -> Iterator[pa.RecordBatch]:
-    if len(table) < 2:
-        return
-    key, doc, place = (table[c].to_numpy() for c in ("key", "doc_id", "place"))
-
-    def words(name: str, dtype: str) -> np.ndarray:
-        return np.frombuffer(b"".join(table[name].to_pylist()), dtype).reshape(-1, MIN_WORDS)
-
-    left, right = words("left", "<u4"), words("right", ">u4")
-    changes = np.append(True, (doc[1:] != doc[:-1]) | (key[1:] != key[:-1]))
-    run = np.cumsum(changes) - 1
-    starts = np.flatnonzero(changes)
-    ends = np.append(starts[1:], len(doc))
-    for other in (starts[run] - 1, ends[run]):
-        own = np.flatnonzero((other >= 0) & (other < len(doc)))
-        own = own[key[own] == key[other[own]]]
-        other = other[own]
-        back, on = _agree(left[own], left[other]), _agree(right[own], right[other])
-        good = back + on >= min_words
-        own, other, back, on = own[good], other[good], back[good], on[good]
-        yield pa.RecordBatch.from_arrays([pa.array(doc[own]), pa.array((place[own] - back).astype(np.int32)),
-                                          pa.array((place[own] + on).astype(np.int32)), pa.array(doc[other])],
-                                         names=["doc_id", "start_word", "end_word", "match_doc_id"])
-
-
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every passage of 50 words or more that documents of a data folder share."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")

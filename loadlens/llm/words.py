@@ -113,6 +113,16 @@ def ngram_hashes(words: np.ndarray, bounds: np.ndarray, n: int) -> tuple[np.ndar
     return out, text[at]
 
 
+def window_hashes(words: np.ndarray, n: int) -> np.ndarray:
+    """The hash of the n words from each place on, from one running polynomial sum over the words.
+    The last n - 1 places have none. Windows may reach from one text into the next."""
+    size = max(BLOCK_BYTES, 1 << int(len(words)).bit_length())
+    sums = np.zeros(len(words) + 1, np.uint64)
+    np.cumsum(words * _powers(_MULTIPLIER, size)[: len(words)], out=sums[1:])
+    found = sums[n:] - sums[:-n]
+    return mix(found * _powers(_INVERSE, size)[: len(found)])
+
+
 def ragged_take(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Indices start, start + 1, ... for every (start, length), one after the other."""
     ends = np.cumsum(lengths)

@@ -242,6 +242,21 @@ def test_shared_passages_are_found_whole(docs, texts):
     assert got == want and len(want) == 8
 
 
+def found_passages(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return {tuple(r) for r in suffix_dedup.shared_passages(docs, sum(map(len, texts))).collect()}
+
+
+def numbered(name, n):
+    return " ".join(f"{name}-{k}" for k in range(n))
+
+
+def test_passages_that_go_on_after_a_very_common_notice_are_found(spark):
+    notice = numbered("notice23", 40)
+    texts = [f"{numbered(f'own{i}', 9)} {notice} {numbered(f'pair{i // 2 if i < 40 else i}', 10)}" for i in range(12000)]
+    assert found_passages(spark, texts) == {(i, 9, 59, i ^ 1) for i in range(40)}
+
+
 def test_search_matches_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = {i: rng.normal(size=12).round(2).tolist() for i in range(300)}
