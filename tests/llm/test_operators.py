@@ -257,6 +257,12 @@ def test_passages_that_go_on_after_a_very_common_notice_are_found(spark):
     assert found_passages(spark, texts) == {(i, 9, 59, i ^ 1) for i in range(40)}
 
 
+def test_passages_that_begin_before_a_common_notice_are_found(spark):
+    notice = numbered("notice", 40)
+    texts = [f"{numbered(f'pair{i // 2 if i < 40 else i}', 15)} {notice} {numbered(f'own{i * 7919 % 3000}', 60)}" for i in range(3000)]
+    assert found_passages(spark, texts) == {(i, 0, 55, i ^ 1) for i in range(40)}
+
+
 def test_search_matches_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = {i: rng.normal(size=12).round(2).tolist() for i in range(300)}
