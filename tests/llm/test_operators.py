@@ -263,6 +263,10 @@ def test_passages_that_begin_before_a_common_notice_are_found(spark):
     assert found_passages(spark, texts) == {(i, 0, 55, i ^ 1) for i in range(40)}
 
 
+def test_a_phrase_repeated_many_times_is_found_whole(spark):
+    assert found_passages(spark, ["again and " * 20000, "again and " * 100]) == {(0, 0, 40000, 1), (1, 0, 200, 0)}
+
+
 def test_search_matches_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = {i: rng.normal(size=12).round(2).tolist() for i in range(300)}
