@@ -62,21 +62,38 @@ def blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[tuple[int, pa.A
         first = last
 
 
+def _sums_before(data: np.ndarray, places: np.ndarray, lower: bool, seed: int) -> np.ndarray:
+    """The polynomial sum of all bytes before each of the ascending places, block by block."""
+    out = np.empty(len(places), np.uint64)
+    cuts = np.searchsorted(places, np.arange(0, len(data) + BLOCK_BYTES, BLOCK_BYTES))
+    cuts[-1] = len(places)
+    before, factor, step = 0, 1, pow(_MULTIPLIER, BLOCK_BYTES, 1 << 64)
+    for k, start in enumerate(range(0, len(data), BLOCK_BYTES)):
+        part = data[start : start + BLOCK_BYTES]
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(_byte_values(lower, seed)[part] * _powers(_MULTIPLIER, BLOCK_BYTES)[: len(part)], out=sums[1:])
+        own = slice(cuts[k], cuts[k + 1])
+        out[own] = sums[places[own] - start] * np.uint64(factor) + np.uint64(before)
+        before, factor = (before + factor * int(sums[-1])) % (1 << 64), factor * step % (1 << 64)
+    return out
+
+
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = False, seed: int = 1) -> np.ndarray:
     """A 64-bit hash of each byte span, from one running polynomial sum over the bytes.
-    Hashes of different seeds are independent."""
+
+    Spans come in order and don't overlap. Hashes of different seeds are independent.
+    """
     if not len(starts):
         return np.empty(0, np.uint64)
-    size = max(BLOCK_BYTES, 1 << int(len(data)).bit_length())
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_byte_values(lower, seed)[data] * _powers(_MULTIPLIER, size)[: len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _powers(_INVERSE, size)[starts])
+    found = _sums_before(data, ends, lower, seed) - _sums_before(data, starts, lower, seed)
+    blocks_before = _powers(pow(_INVERSE, BLOCK_BYTES, 1 << 64), len(data) // BLOCK_BYTES + 1)
+    return mix(found * _powers(_INVERSE, BLOCK_BYTES)[starts % BLOCK_BYTES] * blocks_before[starts // BLOCK_BYTES])
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_spans(data: np.ndarray, offsets: np.ndarray, separators: bytes = SPACE_BYTES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end byte of every word, and the number of words up to each text offset."""
     is_space = np.zeros(256, bool)
-    is_space[list(SPACE_BYTES)] = True
+    is_space[list(separators)] = True
     space = is_space[data]
     before, after = np.ones(len(data), bool), np.ones(len(data), bool)
     before[1:], after[:-1] = space[:-1], space[1:]
