@@ -280,9 +280,12 @@ def train(pages: DataFrame, max_pages: int = TRAINING_PAGES) -> Model:
     TRAINING_CHARS characters. Without any such page, every part of a page counts as main text.
     """
     text = F.col("html").cast("string")
-    marked = pages.where((F.length(text) <= TRAINING_CHARS) & text.rlike(r"(?i)<(article|main)\b"))
-    order = F.xxhash64(F.col("page_id"), F.lit("sample"))
-    return fit([r[0] for r in marked.select(text.alias("html"), order.alias("o")).orderBy("o", "html").limit(max_pages).select("html").collect()])
+    order = F.xxhash64(F.lit("sample"), F.col("page_id"), text)
+    marked = pages.where((F.length(text) <= TRAINING_CHARS) & text.rlike(r"(?i)<(article|main)\b")).select(text.alias("html"), order.alias("o"))
+    # The pages themselves are fetched once their order is known, so that no task sends more than it must.
+    last = marked.select("o").orderBy("o").limit(max_pages).agg(F.max("o")).first()[0]
+    found = marked.where(F.col("o") <= last).limit(max_pages).collect() if last is not None else []
+    return fit([r["html"] for r in sorted(found)])
 
 
 def extract_text(pages: DataFrame, model: Model) -> DataFrame:

@@ -65,8 +65,8 @@ def training_time(share: Column, schedule: Column) -> Column:
     return F.get(F.transform(F.array(passed), invert), F.lit(0))
 
 
-def _plain_source(source: Column) -> dict[str, Column]:
-    return {"_source_name": F.coalesce(source.cast("string"), F.lit("")), "_source_known": source.isNotNull()}
+def _plain_source(source: Column) -> list[Column]:
+    return [F.coalesce(source.cast("string"), F.lit("")).alias("source_name"), source.isNotNull().alias("source_known")]
 
 
 def mix_documents(docs: DataFrame, max_epochs: int = MAX_EPOCHS, schedule: Column | None = None) -> DataFrame:
@@ -79,46 +79,46 @@ def mix_documents(docs: DataFrame, max_epochs: int = MAX_EPOCHS, schedule: Colum
     its `weight`; by default they run from 1 to the weight. Documents are taken in a fixed
     random order, so the copy that crosses a source's target is taken in part. A null source
     is a source of its own, a null text has size 0, and rows of size 0 are never taken.
-    Repeated rows are documents of their own.
+    Repeated rows are documents of their own. An empty table gives no rows.
     """
     added = ("size", "source_size", "target", "taken", "copies")
     if schedule is None:
         schedule = F.array(F.lit(1.0), F.col("weight").cast("double"))
-    spread = F.xxhash64("doc_id", F.lit("mix"))
+    # The given columns travel in one of their own, so that their names can't clash with those below.
+    spread = F.xxhash64("row.doc_id", F.lit("mix"))
+    sized = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row")).select(
+        "row", F.col("row.source").alias("source"), word_count(F.col("row.text")).alias("size"), spread.alias("spread"),
+        F.pmod(spread, F.lit(BUCKETS)).alias("bucket"))
+    buckets = sized.groupBy("source", "bucket").agg(F.sum("size").alias("words"))
+    earlier = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = buckets.withColumn("before", F.coalesce(F.sum("words").over(earlier), F.lit(0)))
+    sources = buckets.groupBy("source").agg(F.sum("words").alias("source_size"))
+    targets = source_targets(sources, max_epochs).withColumn("schedule", schedule)
+    placed = buckets.select(F.col("source").alias("of"), "bucket", "before").join(targets, F.col("of").eqNullSafe(F.col("source")))
     # The source without nulls: plain equality lets the join and the window share one shuffle of the texts.
-    sized = docs.drop(*added).withColumns({"size": word_count(F.col("text")), "_spread": spread,
-                                           "_bucket": F.pmod(spread, F.lit(BUCKETS)), **_plain_source(F.col("source"))})
-    buckets = sized.groupBy("source", "_bucket").agg(F.sum("size").alias("_words"))
-    earlier = Window.partitionBy("source").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    buckets = buckets.withColumn("_before", F.coalesce(F.sum("_words").over(earlier), F.lit(0)))
-    sources = buckets.groupBy("source").agg(F.sum("_words").alias("source_size"))
-    targets = source_targets(sources, max_epochs).withColumn("_schedule", schedule)
-    placed = buckets.withColumnRenamed("source", "_source").withColumnRenamed("_bucket", "_place")
-    placed = placed.join(targets, F.col("_source").eqNullSafe(F.col("source"))).select(
-        *[c.alias(name) for name, c in _plain_source(F.col("_source")).items()], F.col("_place").alias("_bucket"),
-        "_before", "source_size", "target", "_schedule")
-    place = ["_source_name", "_source_known", "_bucket"]
-    joined = sized.join(placed, place)
-    within = (Window.partitionBy(*place).orderBy("_spread", "doc_id", "size")
+    placed = placed.select(*_plain_source(F.col("of")), "bucket", "before", "source_size", "target", "schedule")
+    place = ["source_name", "source_known", "bucket"]
+    joined = sized.select("row", "size", "spread", "bucket", *_plain_source(F.col("source"))).join(placed, place)
+    within = (Window.partitionBy(*place).orderBy("spread", "row.doc_id", "size")
               .rowsBetween(Window.unboundedPreceding, -1))
-    offset = F.col("_before") + F.coalesce(F.sum("size").over(within), F.lit(0))
+    offset = F.col("before") + F.coalesce(F.sum("size").over(within), F.lit(0))
     wanted = F.round("target").cast("long")
 
     def copy(epoch: Column) -> Column:
-        start = epoch * F.col("source_size") + F.col("_offset")
+        start = epoch * F.col("source_size") + F.col("offset")
         return F.struct(epoch.alias("epoch"), F.greatest(F.lit(0), F.least(F.col("size"), wanted - start)).alias("words"),
-                        F.least(F.lit(1.0), training_time(start / F.col("target"), F.col("_schedule"))).alias("position"))
+                        F.least(F.lit(1.0), training_time(start / F.col("target"), F.col("schedule"))).alias("position"))
 
     epochs = F.array(*[F.lit(e) for e in range(max_epochs)])
     copies = F.filter(F.transform(epochs, copy), lambda c: c["words"] > 0)
-    mixed = joined.withColumn("_offset", offset).withColumn("copies", F.when(F.col("target") > 0, copies).otherwise(F.array()))
+    mixed = joined.withColumn("offset", offset).withColumn("copies", F.when(F.col("target") > 0, copies).otherwise(F.array()))
     taken = F.aggregate("copies", F.lit(0).cast("long"), lambda total, c: total + c["words"])
-    return mixed.withColumn("taken", taken).select(*[c for c in docs.columns if c not in added], *added)
+    return mixed.withColumn("taken", taken).select(*[F.col("row")[c].alias(c) for c in docs.columns if c not in added], *added)
 
 
 def in_training_order(mixed: DataFrame) -> DataFrame:
     """One row per copy that the mix takes, range-sorted by position; a copy taken in part
-    counts if at least half of it is wanted."""
+    counts if at least half of it is wanted. `copy`, the row's own of `copies`, replaces a column of this name."""
     copies = mixed.withColumn("copy", F.explode("copies")).where(F.col("copy.words") * 2 >= F.col("size"))
     return copies.repartitionByRange("copy.position", "doc_id").sortWithinPartitions("copy.position", "doc_id")
 

@@ -99,12 +99,13 @@ def train(docs: DataFrame, labels: DataFrame, max_documents: int = MAX_TRAINING_
     """Learns from `labels` (doc_id, quality 0 or 1) and the texts of `docs`.
 
     At most `max_documents` labelled documents are used. Rows without an id or a label, and
-    held-out ids, are not. Without any labelled document all weights are 0.
+    held-out ids, are not; repeated rows count once each, and other columns don't matter.
+    Without any labelled document all weights are 0.
     """
     order = F.xxhash64("doc_id", F.lit("sample"))
     known = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
     sample = known.select(F.col("doc_id").alias("_id"), "quality", order.alias("_order")).orderBy("_order", "_id").limit(max_documents)
-    texts = (docs.join(F.broadcast(sample), F.col("doc_id") == F.col("_id"))
+    texts = (docs.select("doc_id", "text").join(F.broadcast(sample), F.col("doc_id") == F.col("_id"))
              .select(F.col("text").cast("string"), F.col("quality").cast("int"), "_order"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,7 +5,8 @@ set. Two similar sets differ in so few shingles that many segments must agree. A
 signature is the sum of its shingles' hashes; some segments also store the signatures of all
 one-deletion neighbours, where the cost model finds that this saves more false matches than
 it adds signatures. Only documents with enough repeated signatures can have a partner. These
-few meet in clusters, where a prefix index finds the pairs that are then verified exactly.
+few are linked by their rarest signatures and meet in clusters, where a prefix index finds the
+pairs that are then verified exactly.
 """
 
 from __future__ import annotations
@@ -21,8 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadlens.llm.components import connected_components
-from loadlens.llm.shared import new_folder, stage
-from loadlens.llm.sorted_tables import count_keys, look_up, store_repeated, store_values
+from loadlens.llm.shared import new_folder, passing_folders, stage, write_array
+from loadlens.llm.sorted_tables import count_keys, gather_keys, look_up, merge_shards, narrow, pack_sorted, store_repeated, store_values, unpack_sorted
 from loadlens.llm.words import blocks, hash_words, mix, ngram_hashes, ragged_take
 from loadlens.sources.tables import read_table
 
@@ -32,6 +33,11 @@ BAND_GROWTH = 1.25
 # One shard of the document tables per this many documents, and several of the signature counts.
 SHARD_DOCUMENTS = 1 << 14
 SIGNATURE_SHARDS = 4
+# Signatures keep this many bits more than it takes to number the documents: some for a document's many
+# signatures, the others so that few differing ones are equal.
+SPARE_BITS = 20
+# Documents are compared by the upper 48 bits of their shingles' hashes.
+SHINGLE_MASK = ~np.uint64(0xFFFF)
 # Clusters with more documents are compared part by part.
 CLUSTER_PART = 8000
 
@@ -44,6 +50,12 @@ def band_starts(largest: int) -> np.ndarray:
     return np.array(starts)
 
 
+def significant(keys: np.ndarray, documents: int) -> np.ndarray:
+    """Keys without the low bytes that are not needed to tell the signatures of this many documents apart."""
+    needed = 8 * -(-(max(documents, 1).bit_length() + SPARE_BITS) // 8)
+    return keys >> np.uint64(64 - needed) << np.uint64(64 - needed) if needed < 64 else keys
+
+
 @lru_cache(maxsize=4096)
 def allocate(smallest: int, largest: int, percent: int, documents: int) -> tuple[int, int, int]:
     """(segments, segments with deletions, least number of agreeing segments) of a size band.
@@ -190,40 +202,62 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     key_shards = shards * SIGNATURE_SHARDS
     store_values(same.select(F.col("copy_of"), F.lit(1).cast("long")).distinct(), shards, folder, "originals")
 
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            names = batch.column("doc_id").to_numpy()
-            original = look_up(folder, "originals", shards, mix(names.view(np.uint64)))[1] > 0
-            batch, names = batch.filter(pa.array(original)), names[original]
-            for start, block in blocks(batch.column("text")):
-                rows = list(signatures(*shingle_sets(block, words), percent, documents))
-                if rows:
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(names[start + np.array([r[0] for r in rows])]), pa.array([r[1] for r in rows], pa.int32()),
-                         pa.array([r[2].tobytes() for r in rows])], names=["doc_id", "least", "keys"])
-
     known = texts.where("doc_id IS NOT NULL")
-    signed = stage(known.mapInArrow(sign, "doc_id long, least int, keys binary"), "signatures")
+
+    def sign(batch: pa.RecordBatch) -> Iterator[tuple[int, int, np.ndarray]]:
+        """(doc_id, least repeated signatures, signatures) of every original in a batch."""
+        names = batch.column("doc_id").to_numpy()
+        original = look_up(folder, "originals", shards, mix(names.view(np.uint64)))[1] > 0
+        names = names[original]
+        for start, block in blocks(batch.column("text").filter(pa.array(original))):
+            for row, least, keys in signatures(*shingle_sets(block, words), percent, documents):
+                yield int(names[start + row]), least, significant(keys, documents)
 
     def all_keys(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        yield np.frombuffer(b"".join(batch.column("keys").to_pylist()), np.uint64)
+        yield np.concatenate([np.empty(0, np.uint64), *(keys for _, _, keys in sign(batch))])
 
-    store_repeated(count_keys(signed.select("keys"), key_shards, all_keys), key_shards, folder, "signatures")
+    # Texts are signed twice, which costs less than keeping all signatures.
+    store_repeated(count_keys(known, key_shards, all_keys), key_shards, folder, "signatures")
 
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = batch.column("keys").to_pylist()
-            keys, sizes = np.frombuffer(b"".join(values), np.uint64), np.array([len(v) // 8 for v in values])
-            again = look_up(folder, "signatures", key_shards, keys)[1] > 0
-            row = np.repeat(np.arange(len(values)), sizes)
-            enough = np.bincount(row[again], minlength=len(values)) >= batch.column("least").to_numpy()
-            again &= enough[row]
-            yield pa.RecordBatch.from_arrays([pa.array(keys[again].view(np.int64)), pa.array(batch.column("doc_id").to_numpy()[row[again]])],
+            signed = list(sign(batch))
+            if not signed:
+                continue
+            sizes = np.array([len(keys) for _, _, keys in signed])
+            keys = np.concatenate([keys for _, _, keys in signed])
+            times = look_up(folder, "signatures", key_shards, keys)[1]
+            again = np.flatnonzero(times)
+            row = np.repeat(np.arange(len(signed)), sizes)[again]
+            again, row = (x[np.lexsort((keys[again], times[again], row))] for x in (again, row))
+            # Two documents that share at least `least` signatures still share one when each leaves out its `least` - 1 commonest.
+            own = np.bincount(row, minlength=len(signed))
+            place = np.arange(len(row)) - np.repeat(np.cumsum(own) - own, own)
+            kept = place <= (own - np.array([least for _, least, _ in signed]))[row]
+            again, row = again[kept], row[kept]
+            yield pa.RecordBatch.from_arrays([pa.array(keys[again].view(np.int64)), pa.array(np.array([r[0] for r in signed])[row])],
                                              names=["key", "doc_id"])
 
-    shared = stage(signed.mapInArrow(repeated, "key long, doc_id long"), "shared-signatures")
-    centres = shared.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).where("a < last").drop("last")
-    clusters = stage(connected_components(shared.join(centres, "key").select("a", F.col("doc_id").alias("b"))), "clusters")
+    shared = stage(known.mapInArrow(repeated, "key long, doc_id long"), "shared-signatures")
+
+    def holders(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        yield batch.column("key").to_numpy().view(np.uint64), batch.column("doc_id").to_numpy()
+
+    def store_centres(shard: int, keys: np.ndarray, least: np.ndarray) -> dict:
+        write_array(folder, f"centres-{shard}-keys.npy", keys)
+        write_array(folder, f"centres-{shard}-counts.npy", narrow(least))
+        return {"n": len(keys)}
+
+    merge_shards(gather_keys(shared, key_shards, holders, np.minimum), key_shards, store_centres, "n long", np.minimum).count()
+
+    def to_centres(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names = batch.column("doc_id").to_numpy()
+            pairs = np.stack([look_up(folder, "centres", key_shards, batch.column("key").to_numpy().view(np.uint64))[1], names], axis=1)
+            pairs = np.unique(pairs[pairs[:, 0] != names], axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
+
+    clusters = stage(connected_components(shared.mapInArrow(to_centres, "a long, b long")), "clusters")
     store_values(clusters.select("node", "component"), shards, folder, "clusters")
     sizes = clusters.groupBy("component").count().where(F.col("count") > CLUSTER_PART)
     parts = {r["component"]: -(-r["count"] // CLUSTER_PART) for r in sizes.collect()}
@@ -238,7 +272,7 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
                 rows = []
                 for k in range(len(block)):
                     name, home = int(names[start + k]), int(cluster[start + k])
-                    n, value = parts.get(home, 1), sets[bounds[k] : bounds[k + 1]].tobytes()
+                    n, value = parts.get(home, 1), pack_sorted(sets[bounds[k] : bounds[k + 1]] & SHINGLE_MASK)
                     part = name % n
                     rows += [(home, min(part, other), max(part, other), name, value) for other in range(n)]
                 if rows:
@@ -246,7 +280,7 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
 
     def link(group: pa.Table) -> pa.Table:
         ids = group["doc_id"].to_numpy()
-        least = link_sets([np.frombuffer(s, np.uint64) for s in group["shingles"].to_pylist()], ids, percent)
+        least = link_sets([unpack_sorted(s) for s in group["shingles"].to_pylist()], ids, percent)
         return pa.table({"a": least, "b": ids})
 
     members = known.mapInArrow(gather, "cluster long, part int, other int, doc_id long, shingles binary")
@@ -260,6 +294,28 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     return matched.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def keep_one_of_each_group(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
+    """All rows and columns of `docs` but those of near copies of a document with a smaller doc_id.
+
+    Groups are those of `similar_groups`. Rows without doc_id stay, as do rows that repeat one. The
+    ids to leave out are looked up while texts are read, so that no text is shuffled.
+    """
+    folder = new_folder(docs.sparkSession, "extra-copies")
+    with passing_folders():
+        extra = stage(similar_groups(docs, words, percent).where("component_id <> doc_id").select("doc_id", F.lit(1).cast("long")).distinct(), "extra")
+        shards = max(1, -(-extra.count() // (64 * SHARD_DOCUMENTS)))
+        store_values(extra, shards, folder, "extra")
+    at = docs.columns.index("doc_id")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names = batch.column(at).cast(pa.int64())
+            found = look_up(folder, "extra", shards, mix(names.fill_null(0).to_numpy().view(np.uint64)))[1] > 0
+            yield batch.filter(pa.array(~found | names.is_null().to_numpy(zero_copy_only=False)))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 _MEMBER = pa.schema([("cluster", pa.int64()), ("part", pa.int32()), ("other", pa.int32()), ("doc_id", pa.int64()), ("shingles", pa.binary())])
 
 

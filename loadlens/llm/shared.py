@@ -10,13 +10,33 @@ import ctypes
 import io
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyarrow.fs import FileType
 from pyspark.sql import DataFrame, SparkSession
 
 
+_passing: list[list[str]] = []
+
+
+@contextmanager
+def passing_folders() -> Iterator[None]:
+    """Removes every folder that `new_folder` names inside the block when the block ends. All that
+    reads them must have run by then."""
+    _passing.append([])
+    try:
+        yield
+    finally:
+        for folder in _passing.pop():
+            files, root = _filesystem(folder)
+            if files.get_file_info(root).type == FileType.Directory:
+                files.delete_dir(root)
+
+
 def new_folder(spark: SparkSession, name: str) -> str:
     """A new path under the shared folder, as a URI that Spark and `write_array` take."""
     root = spark.conf.get("spark.checkpoint.dir", None)
@@ -24,7 +44,10 @@ def new_folder(spark: SparkSession, name: str) -> str:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    folder = f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    if _passing:
+        _passing[-1].append(folder)
+    return folder
 
 
 def stage(df: DataFrame, name: str) -> DataFrame:

@@ -28,7 +28,7 @@ def _byte_values(lower: bool, seed: int) -> np.ndarray:
     return values
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=8)
 def _powers(base: int, size: int) -> np.ndarray:
     out = np.full(size, base, np.uint64)
     out[0] = 1
@@ -64,9 +64,8 @@ def blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[tuple[int, pa.A
 
 def _sums_before(data: np.ndarray, places: np.ndarray, lower: bool, seed: int) -> np.ndarray:
     """The polynomial sum of all bytes before each of the ascending places, block by block."""
-    out = np.empty(len(places), np.uint64)
-    cuts = np.searchsorted(places, np.arange(0, len(data) + BLOCK_BYTES, BLOCK_BYTES))
-    cuts[-1] = len(places)
+    out = np.zeros(len(places), np.uint64)
+    cuts = np.append(np.searchsorted(places, np.arange(0, len(data), BLOCK_BYTES)), len(places))
     before, factor, step = 0, 1, pow(_MULTIPLIER, BLOCK_BYTES, 1 << 64)
     for k, start in enumerate(range(0, len(data), BLOCK_BYTES)):
         part = data[start : start + BLOCK_BYTES]
@@ -85,9 +84,12 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bo
     """
     if not len(starts):
         return np.empty(0, np.uint64)
-    found = _sums_before(data, ends, lower, seed) - _sums_before(data, starts, lower, seed)
+    sums = _sums_before(data, np.stack([starts, ends], axis=1).ravel(), lower, seed)
+    found = sums[1::2] - sums[::2]
+    if len(data) <= BLOCK_BYTES:
+        return mix(found * _powers(_INVERSE, BLOCK_BYTES + 1)[starts])
     blocks_before = _powers(pow(_INVERSE, BLOCK_BYTES, 1 << 64), len(data) // BLOCK_BYTES + 1)
-    return mix(found * _powers(_INVERSE, BLOCK_BYTES)[starts % BLOCK_BYTES] * blocks_before[starts // BLOCK_BYTES])
+    return mix(found * _powers(_INVERSE, BLOCK_BYTES + 1)[starts % BLOCK_BYTES] * blocks_before[starts // BLOCK_BYTES])
 
 
 def word_spans(data: np.ndarray, offsets: np.ndarray, separators: bytes = SPACE_BYTES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
