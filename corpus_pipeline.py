@@ -7,6 +7,8 @@ return the columns they were given.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,31 +22,39 @@ SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
 
 
+def beside_other_columns(docs: DataFrame, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What `work` keeps of `docs`, with the same columns. Those it has no use for carry other names
+    meanwhile, so that none clashes with a column that it adds."""
+    names = {c: c if c in ("doc_id", "text", "source") else f"column_{k}" for k, c in enumerate(docs.columns)}
+    done = work(docs.toDF(*names.values()))
+    return done.select(*[F.col(name).alias(c) for c, name in names.items()])
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops the documents that the quality classifier rejects."""
+    """Drops the documents that the quality classifier rejects. Null and empty texts are judged too."""
     weights = quality_model.train(docs, read_table(spark, data_dir, "labels"))
-    return quality_model.score_quality(docs, weights).where("predicted = 1").select(docs.columns)
+    return beside_other_columns(docs, lambda d: quality_model.score_quality(d, weights).where("predicted = 1"))
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Takes lines that many documents repeat out of all but one of them."""
-    kept = line_dedup.drop_repeated_lines(docs)
+    """Takes lines that many documents repeat out of all but one of them. No document goes; a column
+    `n_chars` follows the text."""
+    kept = beside_other_columns(docs, line_dedup.drop_repeated_lines)
     if "n_chars" in docs.columns:
         kept = kept.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return kept.select(docs.columns)
+    return kept
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the document with the smallest doc_id of every group of near copies."""
-    groups = stage(set_join.similar_groups(docs, SHINGLE_WORDS, SIMILAR_PERCENT), "near-copies")
-    extra = groups.where("component_id <> doc_id").select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    """Keeps the document with the smallest doc_id of every group of near copies. Texts without words
+    and rows without doc_id have no copies."""
+    return set_join.keep_one_of_each_group(docs, SHINGLE_WORDS, SIMILAR_PERCENT)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Takes every source to its target size, in training order; a document that is trained
-    on more than once has as many rows."""
-    return mixing.in_training_order(mixing.mix_documents(docs)).select(docs.columns)
+    on more than once has as many rows. Texts without words are not trained on."""
+    return beside_other_columns(docs, lambda d: mixing.in_training_order(mixing.mix_documents(d)))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
