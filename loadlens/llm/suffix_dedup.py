@@ -1,9 +1,13 @@
-"""Finds passages that several documents share, by counting windows of words.
+"""Finds passages that several documents share, with a sparse suffix array.
 
-A window of words is shared if two documents hold it, and a passage is made of shared windows
-that touch. To count few windows, those that cannot be shared are left out first: every stretch
-of words has a run with the smallest hash, and copies of the stretch have the same one. A window
-with a stretch whose smallest run stands nowhere else has no copy.
+Only suffixes that start at a minimiser are kept: the run of words with the smallest hash of its
+stretch. Copies of a stretch have the same one, so documents that share a passage keep a suffix at
+the same place in it. The suffixes are sorted, neighbours that begin with the same run are
+compared, and their match is extended to the left and to the right.
+
+Neighbours say all about a run that stands in two places. Among many suffixes with the same run,
+two may share more to the left without being neighbours. Windows of words that hold nothing but
+such common runs are counted instead, and are shared if two documents hold them.
 """
 
 from __future__ import annotations
@@ -28,6 +32,11 @@ STRETCH = RUN + WINDOW - 1
 # One shard of the run counts, and one of the windows' documents, per this many bytes of text.
 SHARD_BYTES = 256 << 20
 WINDOW_SHARD_BYTES = 64 << 20
+# Every minimiser is compared up to this many words to its left, and MIN_WORDS words from its start on. The next
+# ones are close enough to take over from there.
+LEFT_WORDS = MIN_WORDS - RUN
+SUFFIX = "run long, right binary, left binary, doc_id long, place int"
+_FOUND = ["doc_id", "start_word", "end_word", "match_doc_id"]
 
 
 def smallest_runs(words: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -49,13 +58,49 @@ def _words_left(bounds: np.ndarray) -> np.ndarray:
     return np.repeat(bounds[1:], np.diff(bounds)) - np.arange(bounds[-1])
 
 
+def contexts(words: np.ndarray, bounds: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The words before each place, nearest first, and those from it on, as 32-bit hashes; 0 stands
+    beyond the ends of the text."""
+    small = np.append((words >> np.uint64(32)).astype(np.uint32) | np.uint32(1), np.uint32(0))
+    text = np.searchsorted(bounds, at, side="right") - 1
+    before, after = at[:, None] - 1 - np.arange(LEFT_WORDS), at[:, None] + np.arange(MIN_WORDS)
+    before[before < bounds[text][:, None]] = len(words)
+    after[after >= bounds[text + 1][:, None]] = len(words)
+    return small[before], small[after]
+
+
+def _agree(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """How many leading words two contexts share, row by row."""
+    differ = (a != b) | (a == 0)
+    return np.where(differ.any(axis=1), differ.argmax(axis=1), a.shape[1])
+
+
+def _binary(rows: np.ndarray) -> pa.Array:
+    rows = np.ascontiguousarray(rows)
+    return pa.FixedSizeBinaryArray.from_buffers(pa.binary(rows.shape[1] * 4), len(rows), [None, pa.py_buffer(rows)]).cast(pa.binary())
+
+
+def matches(suffixes: pa.Table, min_words: int) -> pa.RecordBatch:
+    """What neighbours in the sorted order share, once for either of their documents."""
+    run, doc, place = (suffixes[c].to_numpy() for c in ("run", "doc_id", "place"))
+    own = np.flatnonzero((run[1:] == run[:-1]) & (doc[1:] != doc[:-1]))
+    left, right = (np.frombuffer(b"".join(suffixes[c].to_pylist()), np.uint32).reshape(len(run), -1) for c in ("left", "right"))
+    back, on = _agree(left[own], left[own + 1]), _agree(right[own], right[own + 1])
+    long = back + on >= min_words
+    own, back, on = own[long], back[long], on[long]
+    at, other, back, on = np.append(own, own + 1), np.append(own + 1, own), np.tile(back, 2), np.tile(on, 2)
+    return pa.RecordBatch.from_arrays([pa.array(doc[at]), pa.array((place[at] - back).astype(np.int32)),
+                                       pa.array((place[at] + on).astype(np.int32)), pa.array(doc[other])], names=_FOUND)
+
+
 def shared_passages(docs: DataFrame, text_bytes: int, min_words: int = MIN_WORDS) -> DataFrame:
     """Passages of at least `min_words` words (50 or more) that also stand in another document.
 
     Returns doc_id, start_word, end_word (exclusive) and match_doc_id, another document that
     shares words of the passage. Overlapping matches of one document are joined. Words are
     compared without the case of A-Z. Documents without doc_id take no part, null texts have
-    no words, rows that repeat a doc_id count as the same document.
+    no words, rows that repeat a doc_id count as the same document. Other columns are ignored;
+    an empty table gives no rows.
     """
     folder = new_folder(docs.sparkSession, "passages")
     shards, window_shards = (max(1, -(-text_bytes // size)) for size in (SHARD_BYTES, WINDOW_SHARD_BYTES))
@@ -69,19 +114,43 @@ def shared_passages(docs: DataFrame, text_bytes: int, min_words: int = MIN_WORDS
 
     store_repeated(count_keys(known.select("text"), shards, runs), shards, folder, "runs")
 
+    def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The suffixes whose run stands in exactly one other place."""
+        for batch in batches:
+            names = batch.column("doc_id").to_numpy()
+            for start, block in blocks(batch.column("text")):
+                words, bounds = hash_words(block, lower=True)
+                _, at, hashes = smallest_runs(words, _words_left(bounds))
+                at = np.unique(at)
+                at = at[look_up(folder, "runs", shards, hashes[at])[1] == 2]
+                text = np.searchsorted(bounds, at, side="right") - 1
+                left, right = contexts(words, bounds, at)
+                yield pa.RecordBatch.from_arrays([pa.array(hashes[at].view(np.int64)), _binary(right), _binary(left), pa.array(names[start + text]),
+                                                  pa.array((at - bounds[text]).astype(np.int32))], names=["run", "right", "left", "doc_id", "place"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
+        for batch in batches:
+            if batch.num_rows:
+                yield matches(pa.Table.from_batches([batch] if last is None else [last, batch]), min_words)
+                last = batch.slice(batch.num_rows - 1)
+
+    in_order = known.mapInArrow(suffixes, SUFFIX).repartition("run").sortWithinPartitions("run", "right", "doc_id", "place")
+    neighbours = in_order.mapInArrow(compare, "doc_id long, start_word int, end_word int, match_doc_id long")
+
     def windows(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-        """Hash, row, doc_id and first word of the windows that may be shared, block by block."""
+        """Hash, row, doc_id and first word of the windows that hold only runs from more than two places."""
         names = batch.column("doc_id").to_numpy()
         for start, block in blocks(batch.column("text")):
             words, bounds = hash_words(block, lower=True)
             left = _words_left(bounds)
             stretches, at, hashes = smallest_runs(words, left)
             places, which = np.unique(at, return_inverse=True)
-            single = np.zeros(len(words) + 1, np.int64)
-            single[stretches + 1] = (look_up(folder, "runs", shards, hashes[places])[1] < 2)[which]
-            single = np.cumsum(single)
+            rare = np.zeros(len(words) + 1, np.int64)
+            rare[stretches + 1] = (look_up(folder, "runs", shards, hashes[places])[1] <= 2)[which]
+            rare = np.cumsum(rare)
             first = np.flatnonzero(left >= min_words)
-            first = first[single[first + min_words - STRETCH + 1] == single[first]]
+            first = first[rare[first + min_words - STRETCH + 1] == rare[first]]
             text = np.searchsorted(bounds, first, side="right") - 1
             yield window_hashes(words, min_words)[first], start + text, names[start + text], first - bounds[text]
 
@@ -113,9 +182,9 @@ def shared_passages(docs: DataFrame, text_bytes: int, min_words: int = MIN_WORDS
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(doc[first]), pa.array(place[first].astype(np.int32)),
                      pa.array((place[last] + min_words).astype(np.int32)), pa.array(np.minimum.reduceat(other, first))],
-                    names=["doc_id", "start_word", "end_word", "match_doc_id"])
+                    names=_FOUND)
 
-    found = known.mapInArrow(passages, "doc_id long, start_word int, end_word int, match_doc_id long")
+    found = neighbours.union(known.mapInArrow(passages, "doc_id long, start_word int, end_word int, match_doc_id long"))
     by_start = Window.partitionBy("doc_id").orderBy("start_word", "end_word")
     reached = F.max("end_word").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     islands = found.withColumn("new", F.when(F.col("start_word") <= reached, 0).otherwise(1)).withColumn(
