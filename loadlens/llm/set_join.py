@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -204,32 +205,33 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
 
     known = texts.where("doc_id IS NOT NULL")
 
-    def sign(batch: pa.RecordBatch) -> Iterator[tuple[int, int, np.ndarray]]:
-        """(doc_id, least repeated signatures, signatures) of every original in a batch."""
+    def sign(batch: pa.RecordBatch) -> Iterator[list[tuple[int, int, np.ndarray]]]:
+        """(doc_id, least repeated signatures, signatures) of the originals in a batch, block by block."""
         names = batch.column("doc_id").to_numpy()
         original = look_up(folder, "originals", shards, mix(names.view(np.uint64)))[1] > 0
-        names = names[original]
-        for start, block in blocks(batch.column("text").filter(pa.array(original))):
-            for row, least, keys in signatures(*shingle_sets(block, words), percent, documents):
-                yield int(names[start + row]), least, significant(keys, documents)
+        for start, block in blocks(batch.column("text")):
+            own = np.flatnonzero(original[start : start + len(block)])
+            signed = [(int(names[start + own[row]]), least, significant(keys, documents))
+                      for row, least, keys in signatures(*shingle_sets(block.take(pa.array(own)), words), percent, documents)]
+            if signed:
+                yield signed
 
     def all_keys(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        yield np.concatenate([np.empty(0, np.uint64), *(keys for _, _, keys in sign(batch))])
+        for signed in sign(batch):
+            yield np.concatenate([keys for _, _, keys in signed])
 
     # Texts are signed twice, which costs less than keeping all signatures.
     store_repeated(count_keys(known, key_shards, all_keys), key_shards, folder, "signatures")
 
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            signed = list(sign(batch))
-            if not signed:
-                continue
+        for signed in chain.from_iterable(map(sign, batches)):
             sizes = np.array([len(keys) for _, _, keys in signed])
             keys = np.concatenate([keys for _, _, keys in signed])
             times = look_up(folder, "signatures", key_shards, keys)[1]
             again = np.flatnonzero(times)
             row = np.repeat(np.arange(len(signed)), sizes)[again]
-            again, row = (x[np.lexsort((keys[again], times[again], row))] for x in (again, row))
+            order = np.lexsort((keys[again], times[again], row))
+            again, row = again[order], row[order]
             # Two documents that share at least `least` signatures still share one when each leaves out its `least` - 1 commonest.
             own = np.bincount(row, minlength=len(signed))
             place = np.arange(len(row)) - np.repeat(np.cumsum(own) - own, own)

@@ -19,7 +19,7 @@ from loadlens.llm.shared import open_array, release_memory, write_array
 from loadlens.llm.words import mix
 
 # A task passes its counts on when it holds this many keys.
-HELD_KEYS = 2_000_000
+HELD_KEYS = 1_000_000
 
 
 def count_sorted(keys: np.ndarray, counts: np.ndarray, combine: np.ufunc = np.add) -> tuple[np.ndarray, np.ndarray]:
@@ -138,6 +138,7 @@ def gather_keys(rows: DataFrame, shards: int, found_in: Callable[[pa.RecordBatch
             keys, counts = count_sorted(keys, counts, combine)
             for row in split_by_shard(keys, counts, shards):
                 yield pa.RecordBatch.from_pylist([row], schema=PART_SCHEMA)
+            release_memory()
 
         for batch in batches:
             for found in found_in(batch):
