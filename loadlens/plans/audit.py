@@ -528,14 +528,14 @@ SELECT schema_name, table_name, table_id, ctl_loading, ctl_validfrom, file_name,
 FROM ({batches_sql("load_registry", "batch_rows", False)})
 """
 
-_REFRESHED_REGISTRY_SQL = f"""
+REFRESHED_REGISTRY_SQL = f"""
 SELECT table_id, schema_name, table_name, source_label, reserved FROM load_registry
 UNION ALL ({inventory.REGISTRY_REFRESH_SQL})
 """
 
 # The fact after a monitoring run: given rows plus the audit against the refreshed registry.
 LOAD_MONITOR_RUN_SQL = f"""
-WITH refreshed AS ({_REFRESHED_REGISTRY_SQL})
+WITH refreshed AS ({REFRESHED_REGISTRY_SQL})
 SELECT * FROM load_fact
 UNION ALL
 SELECT * FROM ({_audit_sql("refreshed")})
@@ -544,7 +544,7 @@ SELECT * FROM ({_audit_sql("refreshed")})
 # The one-row summary of a run from the given state.
 LOAD_RUN_SUMMARY_SQL = f"""
 WITH t AS ({inventory.AUDITED_TABLES_SQL}),
-refreshed AS ({_REFRESHED_REGISTRY_SQL}),
+refreshed AS ({REFRESHED_REGISTRY_SQL}),
 appended AS ({_audit_sql("refreshed")})
 SELECT (SELECT count(*) FROM t)::BIGINT AS tables_found,
        (SELECT count(*) FROM table_ids)::BIGINT AS id_rows,

@@ -70,6 +70,12 @@ def landed_rows_from_catalog(spark: SparkSession, tables, audit_columns=None) ->
             + [T.StructField(c, AUDIT_TYPES[c]) for c in audit_columns]
         )
         return spark.createDataFrame([], empty)
-    while len(parts) > 1:  # pairwise, so that the plan's depth grows with the logarithm of the tables
+    return union_all(parts)
+
+
+def union_all(parts: list[DataFrame]) -> DataFrame:
+    """Stacks the rows of one or more relations, pairwise, so that the plan's depth grows with the
+    logarithm of their number."""
+    while len(parts) > 1:
         parts = [a.unionByName(b) for a, b in zip(parts[::2], parts[1::2])] + parts[len(parts) - len(parts) % 2 :]
     return parts[0]

@@ -1,8 +1,8 @@
-"""Streaming jobs: the load audit, the daily volume and the purchase counts."""
+"""Streaming jobs: the load audit, the daily volume, the loading periods and the purchase counts."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -147,9 +147,57 @@ def purchase_counts_stream(spark: SparkSession, purchases_stream: DataFrame, sin
     return sink.read()
 
 
+PERIODS_SCHEMA = T.StructType(
+    [
+        T.StructField("schema_name", T.StringType()),
+        T.StructField("table_name", T.StringType()),
+        T.StructField("period_start", T.TimestampNTZType()),
+        T.StructField("period_end", T.TimestampNTZType()),
+        T.StructField("arrived_rows", T.LongType()),
+        T.StructField("write_ids", T.ArrayType(T.LongType())),
+    ]
+)
+PERIOD_GAP = "30 minutes"
+
+
+def merge_periods(earlier: DataFrame, updates: DataFrame, keys: list[str], gap: str = PERIOD_GAP) -> DataFrame:
+    """Joins periods of one table that overlap or lie at most `gap` apart into one."""
+    in_order = Window.partitionBy(*keys).orderBy("period_start", "period_end")
+    reached = F.max("period_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = reached.isNull() | (F.col("period_start") > reached + F.expr(f"INTERVAL {gap}"))
+    numbered = earlier.unionByName(updates).withColumn("apart", apart.cast("int")).withColumn("period", F.sum("apart").over(in_order))
+    return numbered.groupBy(*keys, "period").agg(
+        F.min("period_start").alias("period_start"), F.max("period_end").alias("period_end"), F.sum("arrived_rows").alias("arrived_rows"),
+        F.array_distinct(F.flatten(F.collect_list("write_ids"))).alias("write_ids")).drop("period")
+
+
+def loading_periods_stream(spark: SparkSession, arrivals_stream: DataFrame, sink_path: str, checkpoint_path: str, gap: str = PERIOD_GAP) -> DataFrame:
+    """When each table was being loaded: a period ends once no row arrives for more than `gap`.
+
+    Rows may come in any order, however late: a micro-batch's rows extend stored periods, join two of
+    them or form new ones, and only the tables that it brings are rewritten. Each period has its
+    first and last arrival, its rows, repeated ones included, and its number of distinct writes.
+    """
+    sink = SnapshotSink(spark, sink_path, KEY, PERIODS_SCHEMA, merge=lambda old, new, keys: merge_periods(old, new, keys, gap))
+
+    def handle(rows: DataFrame, epoch_id: int) -> None:
+        # Rows of one second are one short period, which takes most of a busy table's rows off the windows.
+        moments = rows.groupBy(*KEY, F.col("arrived_at").alias("period_start")).agg(
+            F.count(F.lit(1)).alias("arrived_rows"), F.collect_set("write_id").alias("write_ids"))
+        sink.write_epoch(moments.withColumn("period_end", F.col("period_start")), epoch_id)
+
+    run_available(arrivals_stream.select(*KEY, F.col("arrived_at").cast("timestamp_ntz").alias("arrived_at"), "write_id"), handle, checkpoint_path, "append")
+    return sink.read().select(*KEY, "period_start", "period_end", "arrived_rows", F.size("write_ids").cast("long").alias("writes"))
+
+
 # Jobs over a data folder ---------------------------------------------------------------
 
 
+def loading_periods_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    ws = sinks.new_workspace(spark, "periods-stream")
+    return loading_periods_stream(spark, read_stream(spark, data_dir, "landed_arrivals"), f"{ws}/sink", f"{ws}/checkpoint")
+
+
 def load_audit_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     d = DataDir(spark, data_dir)
     ws = sinks.new_workspace(spark, "audit-stream")
@@ -175,3 +223,16 @@ def bought_never_bought_stream_job(spark: SparkSession, data_dir: str) -> DataFr
 def purchase_counts_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = sinks.new_workspace(spark, "purchases-stream")
     return purchase_counts_stream(spark, read_stream(spark, data_dir, "purchases"), f"{ws}/sink", f"{ws}/checkpoint")
+
+
+# Reference SQL (DuckDB) -----------------------------------------------------------------
+
+# Loading periods from all arrivals at once.
+LOADING_PERIODS_SQL = """
+WITH a AS (SELECT *, lag(arrived_at) OVER (PARTITION BY schema_name, table_name ORDER BY arrived_at) AS earlier FROM landed_arrivals),
+p AS (SELECT *, sum(CASE WHEN earlier IS NULL OR arrived_at > earlier + INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+             OVER (PARTITION BY schema_name, table_name ORDER BY arrived_at ROWS UNBOUNDED PRECEDING) AS period FROM a)
+SELECT schema_name, table_name, min(arrived_at) AS period_start, max(arrived_at) AS period_end, count(*) AS arrived_rows,
+       count(DISTINCT write_id) AS writes
+FROM p GROUP BY schema_name, table_name, period
+"""

@@ -9,6 +9,7 @@ from loadlens.plans import audit, quality, retail
 from loadlens.sources import sinks
 from loadlens.sources.tables import DataDir
 from loadlens.streaming import jobs
+from loadlens.streaming.sink import SnapshotSink
 
 from .sql_compare import rows_of
 
@@ -96,3 +97,39 @@ def test_streams_read_one_file_or_a_folder_and_no_similar_name(spark, small_dir,
     d.purchases.write.parquet(f"{scratch}/purchases_dedup.parquet")
     want = rows_of(jobs.purchase_counts_stream_job(spark, small_dir))
     assert want and rows_of(jobs.purchase_counts_stream_job(spark, scratch)) == want
+
+
+def test_loading_periods_merge_late_rows_in_any_split_and_after_a_restart(spark, scratch):
+    # Made-up arrivals: gaps of exactly 30 minutes stay in one period, one second more ends it.
+    times = [("a", "2026-01-01 10:00:00", 1), ("a", "2026-01-01 10:30:00", 1), ("a", "2026-01-01 11:00:01", 2), ("a", "2026-01-01 10:30:00", 3),
+             ("a", "2026-01-01 12:30:00", 2), ("a", "2026-01-01 13:20:00", 4), ("b", "2026-01-01 10:10:00", 5), ("b", "2026-01-01 10:10:00", 5)]
+    rows = spark.createDataFrame([("s", *t) for t in times], "schema_name string, table_name string, arrived_at string, write_id long")
+    rows = rows.withColumn("arrived_at", F.col("arrived_at").cast("timestamp_ntz"))
+    late = spark.createDataFrame([("s", "a", "2026-01-01 12:55:00", 9)], "schema_name string, table_name string, arrived_at string, write_id long")
+    late = late.withColumn("arrived_at", F.col("arrived_at").cast("timestamp_ntz"))
+    src, ws = f"{scratch}/arrivals", sinks.new_workspace(spark, "periods-test")
+
+    def run():
+        found = jobs.loading_periods_stream(spark, _stream(spark, src, rows.schema), f"{ws}/sink", f"{ws}/cp").collect()
+        return sorted((r.table_name, str(r.period_start)[11:], str(r.period_end)[11:], r.arrived_rows, r.writes) for r in found)
+
+    _split(rows, src, 5, "a")
+    first = [("a", "10:00:00", "10:30:00", 3, 2), ("a", "11:00:01", "11:00:01", 1, 1), ("a", "12:30:00", "12:30:00", 1, 1), ("a", "13:20:00", "13:20:00", 1, 1),
+             ("b", "10:10:00", "10:10:00", 2, 1)]
+    assert run() == first and run() == first
+    late.coalesce(1).write.parquet(f"{src}/late")
+    assert run() == [*first[:2], ("a", "12:30:00", "13:20:00", 3, 3), first[-1]]
+
+
+def test_a_small_update_rewrites_a_small_part(spark):
+    schema = "id long, value long"
+    ws = sinks.new_workspace(spark, "part-test")
+    sink = SnapshotSink(spark, f"{ws}/sink", ["id"], spark.createDataFrame([], schema).schema, parts=8)
+    sink.write_epoch(spark.range(1000).selectExpr("id", "0L AS value"), 0)
+    for epoch in range(1, 5):
+        sink.write_epoch(spark.createDataFrame([(5, epoch), (None, epoch)], schema), epoch)
+    assert sink.read().where("value > 0").count() == 2 and sink.read().count() == 1001
+    sink.write_epoch(spark.createDataFrame([(5, 3)], schema), 4)
+    assert sorted((r.id or 0, r.value) for r in sink.read().where("value > 0").collect()) == [(0, 3), (5, 3)]
+    folders = {f.rsplit("/", 2)[0].rsplit("/", 1)[1] for f in sink.read().inputFiles()}
+    assert "0" in folders and len(folders) == 3
