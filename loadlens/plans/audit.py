@@ -104,6 +104,23 @@ def load_audit(
     return new_batches(batches, fact, per_table, null_safe).select(*FACT_COLUMNS)
 
 
+def record_new_batches(
+    landed_rows: DataFrame, catalog_columns: DataFrame, registry: DataFrame, fact_path: str, work_path: str, schemas=None
+) -> tuple[DataFrame, DataFrame]:
+    """Appends the audit's rows to the stored fact in one write; a second run appends none.
+
+    Returns the appended rows and, as one row (eligible_tables, skipped_tables), how many eligible
+    tables there are and how many of them were skipped for want of a registry row. Both are kept
+    under `work_path`, a new folder for the run.
+    """
+    fact = sinks.read_sink(landed_rows.sparkSession, fact_path, FACT_SCHEMA)
+    new = sinks.checkpoint_copy(load_audit(landed_rows, catalog_columns, registry, fact, schemas), f"{work_path}/new-batches")
+    sinks.append(new, fact_path)
+    tables = audit_targets(catalog_columns, registry, schemas, registered_only=False)
+    counts = tables.agg(F.count(F.lit(1)).alias("eligible_tables"), F.count_if(F.col("table_id").isNull()).alias("skipped_tables"))
+    return new, sinks.checkpoint_copy(counts, f"{work_path}/tables")
+
+
 def load_audit_legacy_match(landed_rows, catalog_columns, registry, fact, schemas=None) -> DataFrame:
     """The audit with the original job's matching: audit values only, plain equality."""
     return load_audit(landed_rows, catalog_columns, registry, fact, schemas, per_table=False, null_safe=False)
@@ -410,8 +427,11 @@ def _stage(spark: SparkSession, d: DataDir, purpose: str) -> tuple[str, str, str
 
 
 def load_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audits into a copy of the fact in a fresh workspace and returns the appended rows."""
     d = DataDir(spark, data_dir)
-    return load_audit(d.landed_rows, d.catalog_columns, d.load_registry, d.load_fact)
+    ws = sinks.new_workspace(spark, "audit")
+    sinks.create_table(d.load_fact.select(*FACT_COLUMNS), f"{ws}/fact")
+    return record_new_batches(d.landed_rows, d.catalog_columns, d.load_registry, f"{ws}/fact", ws)[0]
 
 
 def load_audit_legacy_match_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ def audited_tables(catalog_columns: DataFrame, schemas=None) -> DataFrame:
     eligible (none missing)."""
     schemas = audited_schemas() if schemas is None else list(schemas)
     cols = catalog_columns.where(F.col("schema_name").isin(schemas))
-    has = [F.bool_or(F.col("column_name") == F.lit(c)).alias(f"has_{c}") for c in AUDIT_COLUMNS]
+    has = [F.coalesce(F.bool_or(F.col("column_name") == F.lit(c)), F.lit(False)).alias(f"has_{c}") for c in AUDIT_COLUMNS]
     per_table = cols.groupBy(*KEY).agg(*has)
     missing = F.array_compact(F.array(*[F.when(~F.col(f"has_{c}"), F.lit(c)) for c in AUDIT_COLUMNS]))
     return per_table.select(
@@ -103,8 +103,27 @@ def registry_rebuild_rows(catalog_columns: DataFrame, table_ids: DataFrame, sche
     return registry_rows(ids, tables).select(*REGISTRY_COLUMNS)
 
 
-def registry_rebuild(catalog_columns: DataFrame, table_ids: DataFrame, registry_path: str, schemas=None) -> None:
-    """Replaces the registry table's contents with the rebuilt rows."""
+def quarantine_ids(catalog_columns: DataFrame, table_ids: DataFrame, quarantine_path: str, schemas=None) -> None:
+    """Appends the id-list rows that a run can't use, with the reason, to the quarantine. A further
+    copy of a good row is no reason to set it aside."""
+    intake = id_list_intake(table_ids, catalog_columns, schemas)
+    intake.where(F.col("reason").isin("bad_id", "unknown_table", "conflict")).write.mode("append").parquet(quarantine_path)
+
+
+def registry_refresh(catalog_columns: DataFrame, table_ids: DataFrame, registry_path: str, work_path: str, schemas=None) -> DataFrame:
+    """Appends to the registry what it lacks, keeping its rows, and quarantines unusable id rows under
+    `work_path`. Returns the appended rows; a second run appends none."""
+    spark = catalog_columns.sparkSession
+    quarantine_ids(catalog_columns, table_ids, f"{work_path}/quarantine", schemas)
+    registry = sinks.read_sink(spark, registry_path, REGISTRY_SCHEMA)
+    new = sinks.checkpoint_copy(registry_refresh_rows(catalog_columns, table_ids, registry, schemas), f"{work_path}/new-registry-rows")
+    sinks.append(new, registry_path)
+    return new
+
+
+def registry_rebuild(catalog_columns: DataFrame, table_ids: DataFrame, registry_path: str, quarantine_path: str, schemas=None) -> None:
+    """Replaces the registry table's contents with the rebuilt rows and quarantines unusable id rows."""
+    quarantine_ids(catalog_columns, table_ids, quarantine_path, schemas)
     sinks.overwrite(registry_rebuild_rows(catalog_columns, table_ids, schemas), registry_path)
 
 
@@ -237,8 +256,11 @@ def registry_orphans(registry: DataFrame, catalog_columns: DataFrame, fact: Data
 
 
 def registry_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refreshes a copy of the registry in a fresh workspace and returns the appended rows."""
     d = DataDir(spark, data_dir)
-    return registry_refresh_rows(d.catalog_columns, d.table_ids, d.load_registry)
+    ws = sinks.new_workspace(spark, "refresh")
+    sinks.create_table(d.load_registry.select(*REGISTRY_COLUMNS), f"{ws}/registry")
+    return registry_refresh(d.catalog_columns, d.table_ids, f"{ws}/registry", ws)
 
 
 def id_list_intake_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -264,9 +286,10 @@ def unregistered_eligible_tables_job(spark: SparkSession, data_dir: str) -> Data
 def registry_rebuild_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuilds a registry table in a fresh workspace and returns what was written."""
     d = DataDir(spark, data_dir)
-    path = f"{sinks.new_workspace(spark, 'rebuild')}/registry"
+    ws = sinks.new_workspace(spark, "rebuild")
+    path = f"{ws}/registry"
     sinks.create_table(d.load_registry.select(*REGISTRY_COLUMNS), path)
-    registry_rebuild(d.catalog_columns, d.table_ids, path)
+    registry_rebuild(d.catalog_columns, d.table_ids, path, f"{ws}/quarantine")
     return sinks.read_sink(spark, path, REGISTRY_SCHEMA)
 
 

@@ -56,7 +56,7 @@ def pc_specs_problems(pc: DataFrame, product: DataFrame) -> DataFrame:
     unknown_model, not_pc, null_speed, null_ram, null_price, repeated."""
     cols = ["code", "model", "speed", "ram", "hd", "price"]
     groups = row_copies(pc, cols)
-    models = product.groupBy("model").agg(F.bool_or(F.col("type") == PC).alias("__pc"))
+    models = product.groupBy("model").agg(F.coalesce(F.bool_or(F.col("type") == PC), F.lit(False)).alias("__pc"))
     g = groups.join(models, "model", "left")
     problems = F.array_compact(
         F.array(
