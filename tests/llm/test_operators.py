@@ -171,6 +171,26 @@ def test_mixture_meets_its_targets(docs, texts):
     assert order == sorted(order)
 
 
+def test_mixture_targets_match_repeated_resharing(docs, texts):
+    """Shares all words by weight and, while a source has more than three times its size, shares the excess again."""
+    rows = mixing.mix_documents(docs).collect()
+    sizes = Counter()
+    for r in rows:
+        sizes[r.source] += len(WORD.findall(texts[r.doc_id] or ""))
+    weights = {s: k % 3 + 1 for k, s in enumerate(sorted(sizes, key=lambda s: (s is None, s or "")))}
+    full, open_ = {}, set(sizes)
+    while True:
+        left = sum(sizes.values()) - sum(full.values())
+        targets = {s: left * weights[s] / sum(weights[o] for o in open_) for s in open_}
+        above = {s for s in open_ if targets[s] > 3 * sizes[s]}
+        if not above:
+            break
+        full |= {s: 3 * sizes[s] for s in above}
+        open_ -= above
+    targets |= full
+    assert all(math.isclose(r.target, targets[r.source]) and r.source_size == sizes[r.source] for r in rows)
+
+
 def test_host_rules_measure_whole_texts(docs, texts):
     for r in host_rules.apply_host_rules(docs).collect():
         words = WORD.findall(texts[r.doc_id] or "")
