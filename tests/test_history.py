@@ -64,3 +64,77 @@ def test_latest_version_of_every_record(spark):
     assert found == {
         ("t", 1, "b", day(3), 1), ("t", 3, None, day(2), None), ("t", 4, "b", None, 5), ("t_hist", 2, "kept", day(1), 1),
     }
+
+
+LANDED = (
+    "schema_name string, table_name string, rec_id bigint, op_type string, payload string, "
+    "ctl_validfrom timestamp_ntz, ctl_loading bigint"
+)
+
+
+def test_states_of_a_record_last_until_the_next_change(spark):
+    rows = [
+        (1, "I", "a", None, 1),
+        (1, "U", "a", day(2), 2),  # repeats the state before it
+        (1, "U", "b", day(3), 3),
+        (1, "U", "outdated", day(3), 2),
+        (1, "D", "b", day(4), 4),
+        (1, "D", None, day(5), 5),
+        (1, "I", "b", day(6), 6),
+        (2, "I", None, day(1), 1),
+        (2, "U", None, day(2), 2),
+        (3, "D", "never lived", day(1), 1),
+    ]
+    landed = spark.createDataFrame([("s", "t", *r) for r in rows + rows], LANDED)
+    assert {tuple(r)[2:] for r in history.replica_history(landed).collect()} == {
+        (1, None, day(3), "a"), (1, day(3), day(4), "b"), (1, day(6), None, "b"), (2, day(1), None, None),
+    }
+    assert history.replica_history(landed.limit(0)).count() == 0
+
+
+def test_loads_with_and_without_effect(spark):
+    rows = [
+        (1, "I", "a", day(1), None),
+        (1, "I", "a", day(1), None),
+        (1, "U", "b", day(5), 1),
+        (2, "I", "x", day(5), 1),
+        (1, "U", "late", day(2), 2),
+        (2, "D", "x", day(6), 3),
+        (3, "D", "x", day(6), 3),
+        (1, "U", "b", day(7), 4),
+        (2, "I", None, day(7), 4),
+    ]
+    landed = spark.createDataFrame([("s", "t", *r) for r in rows], LANDED)
+    assert {tuple(r)[2:] for r in history.load_effects(landed).collect()} == {
+        (None, 2, 1, 0, 0), (1, 2, 1, 1, 0), (2, 1, 0, 0, 0), (3, 2, 0, 0, 1), (4, 2, 1, 0, 0),
+    }
+
+
+def test_ids_hold_until_a_later_run_shows_another(spark):
+    snapshots = spark.createDataFrame(
+        [
+            (1, day(2), "registry", "10", "lz_repl_bank", "t"),
+            (1, day(2), "registry", "9", "lz_repl_bank", "t"),
+            (2, day(4), "registry", "20", "lz_repl_bank", "t"),
+            (3, day(4), "registry", "30", "lz_repl_bank", "t"),
+            (4, day(6), "id_list", "99", "lz_repl_bank", "t"),
+            (5, day(7), "registry", "n/a", "lz_repl_bank", "t"),
+        ],
+        "run_id bigint, run_ts timestamp_ntz, origin string, table_id string, schema_name string, table_name string",
+    )
+    names = ["ctl_loading", "ctl_validfrom", "file_name", "archive_name"]
+    catalog = spark.createDataFrame(
+        [("lz_repl_bank", t, c, i + 1, "string") for t in ("t", "new") for i, c in enumerate(names)],
+        "schema_name string, table_name string, column_name string, ordinal int, data_type string",
+    )
+    arrivals = spark.createDataFrame(
+        [("lz_repl_bank", t, n, None, None, None, at) for t, n, at in [
+            ("t", 1, day(1)), ("t", 1, day(9)), ("t", 2, day(2)), ("t", 3, day(3)), ("t", None, day(4)), ("new", 1, day(5))]],
+        "schema_name string, table_name string, ctl_loading bigint, ctl_validfrom timestamp_ntz, file_name string, "
+        "archive_name string, arrived_at timestamp_ntz",
+    )
+    found = history.batch_table_ids(arrivals, snapshots, catalog).collect()
+    assert {(r.table_name, r.ctl_loading, r.first_arrival, r.id_at_load, r.latest_id) for r in found} == {
+        ("t", 1, day(1), None, 30), ("t", 2, day(2), 9, 30), ("t", 3, day(3), 9, 30), ("t", None, day(4), 30, 30),
+        ("new", 1, day(5), None, None),
+    }
