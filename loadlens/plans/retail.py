@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from loadlens.functions.text import nfc, squash_space
 from loadlens.operators.aggregates import row_copies, top_k_per_group
 from loadlens.operators.joins import null_aware_not_in
+from loadlens.operators.skyline import skyline
 from loadlens.plans import shoppers as shopper_plans
 from loadlens.sources import sinks
 from loadlens.sources.tables import DataDir
@@ -72,6 +73,17 @@ def pc_specs_problems(pc: DataFrame, product: DataFrame) -> DataFrame:
     return out.where(F.size("problems") > 0)
 
 
+def unbeaten_pcs(pc: DataFrame, product: DataFrame) -> DataFrame:
+    """PC configurations that no other one beats on speed, RAM, disk and price together, with
+    their makers (NULL for unknown models). Equal configurations stay together; rows that lack one
+    of the four numbers take no part."""
+    numbers = ["speed", "ram", "hd", "price"]
+    known = pc.dropna(subset=numbers)  # drops NaN too
+    best = skyline(known, ["speed", "ram", "hd"], "price")
+    rows = known.join(best, numbers, "left_semi").select("code", "model", *numbers).distinct()
+    return rows.join(product.select("model", "maker"), "model", "left").select("code", "maker", "model", *numbers)
+
+
 def bought_never_bought(purchases: DataFrame, has: str = MILK, never: str = SOUR_CREAM) -> DataFrame:
     """Distinct customers who bought `has` and are NOT IN the buyers of `never`, with SQL's
     NULL semantics: a NULL buyer of `never` empties the result, and a NULL buyer of `has`
@@ -185,6 +197,11 @@ def best_among_lowest_in_category_job(spark, data_dir):
     return best_among_lowest_in_category(d.pc_specs, d.product_catalog)
 
 
+def unbeaten_pcs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = DataDir(spark, data_dir)
+    return unbeaten_pcs(d.pc_specs, d.product_catalog)
+
+
 def pc_specs_validation_job(spark, data_dir):
     d = DataDir(spark, data_dir)
     ws = sinks.new_workspace(spark, "pc-specs")
@@ -252,10 +269,15 @@ HAVING bool_or(product_name = 'Молоко') AND NOT coalesce(bool_or(product_n
 
 # Unicode white space as the JVM's Unicode-aware \s matches it.
 _WHITE_SPACE = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
-_NORM_SQL = (
-    f"lower(regexp_replace(regexp_replace(nfc_normalize(product_name), '^{_WHITE_SPACE}+|{_WHITE_SPACE}+$', '', 'g'), "
-    f"'{_WHITE_SPACE}+', ' ', 'g'))"
-)
+
+
+def norm_sql(name: str) -> str:
+    """A name without differences in Unicode form, white space and case."""
+    trimmed = f"regexp_replace(nfc_normalize({name}), '^{_WHITE_SPACE}+|{_WHITE_SPACE}+$', '', 'g')"
+    return f"lower(regexp_replace({trimmed}, '{_WHITE_SPACE}+', ' ', 'g'))"
+
+
+_NORM_SQL = norm_sql("product_name")
 
 BOUGHT_NEVER_BOUGHT_NORMALIZED_SQL = f"""
 SELECT customer_id FROM (SELECT customer_id, {_NORM_SQL} AS n FROM purchases
@@ -295,3 +317,17 @@ WITH c AS ({BOUGHT_NEVER_BOUGHT_KNOWN_SQL}), b AS ({shopper_plans.AGE_BAND_SQL})
 SELECT b.band, count(DISTINCT c.customer_id)::BIGINT AS customers
 FROM c LEFT JOIN b ON c.customer_id = b.customer_id GROUP BY b.band
 """
+
+# Configurations without a better one, each code once.
+UNBEATEN_PCS_SQL = """
+WITH known AS (
+    SELECT DISTINCT code, model, speed, ram, hd, price FROM pc_specs
+    WHERE speed IS NOT NULL AND ram IS NOT NULL AND NOT isnan(hd) AND NOT isnan(price)),
+specs AS (SELECT DISTINCT speed, ram, hd, price FROM known)
+SELECT k.code, c.maker, k.model, k.speed, k.ram, k.hd, k.price
+FROM known k LEFT JOIN product_catalog c USING (model)
+WHERE NOT EXISTS (
+    SELECT 1 FROM specs o
+    WHERE o.speed >= k.speed AND o.ram >= k.ram AND o.hd >= k.hd AND o.price <= k.price
+      AND (o.speed, o.ram, o.hd, o.price) <> (k.speed, k.ram, k.hd, k.price))
+"""

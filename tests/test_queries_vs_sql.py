@@ -3,7 +3,7 @@ folder full of NULLs, repeated rows and repeated keys."""
 
 import pytest
 
-from loadlens.plans import audit, history, inventory, lists, quality, retail, shoppers, specs
+from loadlens.plans import audit, baskets, history, inventory, ledger, lists, quality, retail, shoppers, specs
 from loadlens.streaming import jobs as streaming
 
 from .sql_compare import assert_same, duck
@@ -23,7 +23,11 @@ CASES = [
     (history.registry_history_job, history.REGISTRY_HISTORY_SQL),
     (history.batch_growth_job, history.BATCH_GROWTH_SQL),
     (history.replica_current_records_job, history.REPLICA_CURRENT_RECORDS_SQL),
-    (inventory.registry_refresh_job,inventory.REGISTRY_REFRESH_SQL),
+    (history.replica_history_job, history.REPLICA_HISTORY_SQL),
+    (history.load_effects_job, history.LOAD_EFFECTS_SQL),
+    (history.batch_table_ids_job, history.BATCH_TABLE_IDS_SQL),
+    (ledger.load_count_ledger_job, ledger.LOAD_COUNT_LEDGER_SQL),
+    (inventory.registry_refresh_job, inventory.REGISTRY_REFRESH_SQL),
     (inventory.registry_rebuild_job, inventory.REGISTRY_REBUILD_SQL),
     (inventory.id_list_intake_job, inventory.ID_LIST_INTAKE_SQL),
     (inventory.eligible_tables_job, inventory.ELIGIBLE_TABLES_SQL),
@@ -49,6 +53,8 @@ CASES = [
     (retail.bought_never_bought_by_age_band_job, retail.BOUGHT_NEVER_BOUGHT_BY_AGE_BAND_SQL),
     (retail.product_name_variants_job, retail.PRODUCT_NAME_VARIANTS_SQL),
     (retail.purchases_dedup_job, retail.PURCHASES_DEDUP_SQL),
+    (retail.unbeaten_pcs_job, retail.UNBEATEN_PCS_SQL),
+    (baskets.planned_items_bought_job, baskets.PLANNED_ITEMS_BOUGHT_SQL),
     (retail.top_products_per_month_job, retail.TOP_PRODUCTS_PER_MONTH_SQL),
     (shoppers.age_parse_job, shoppers.AGE_PARSE_SQL),
     (shoppers.age_band_job, shoppers.AGE_BAND_SQL),
