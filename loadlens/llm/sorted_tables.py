@@ -112,6 +112,8 @@ class Table:
         ids, counts = np.full(len(keys), -1), np.zeros((len(keys), *columns), np.int64)
         cuts = np.append(np.searchsorted(keys, np.array([k * self.width for k in range(len(self.first) - 1)], np.uint64)), len(keys))
         for k, own in self.keys.items():
+            if not len(own):
+                continue
             part = slice(cuts[k], cuts[k + 1])
             at = np.searchsorted(own, keys[part])
             hit = own[np.minimum(at, len(own) - 1)] == keys[part]
