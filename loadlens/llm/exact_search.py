@@ -1,26 +1,32 @@
 """Exact inner-product search with an impact-ordered index, processed score at a time.
 
-Vectors are dealt into blocks, and every block builds its own index: for each component, the
-vectors are grouped into posting segments by quantised value. A query processes segments by
-descending contribution. It stops only when the bounds prove that few vectors can still be
-among the best, and scores those exactly.
+Vectors are dealt into blocks, and every block's index is built once and stored in a shared file:
+for each component, the vectors are grouped into posting segments by quantised value. A query
+processes segments by descending contribution. It stops only when the bounds prove that few
+vectors can still be among the best, and scores those exactly.
 """
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loadlens.llm.shared import new_folder, read_bytes, write_bytes
 from loadlens.sources.tables import read_table
 
 SCALE = 256
 TOP = 5
 QUERY_EVERY = 50
 BLOCK_VECTORS = 8192
-BLOCK_QUERIES = 4096
+BLOCK_QUERIES = 256
+# A task takes at most this many pairs of a block and a group of queries, one after another.
+TASK_PAIRS = 64
 # Values that share all but this many low bits share a posting segment.
 SEGMENT_BITS = 4
 # Shares of the largest contribution down to which each round processes segments.
@@ -37,7 +43,7 @@ class ImpactIndex:
         self.members, self.component, levels = [], [], []
         for d in range(vectors.shape[1]):
             level = vectors[:, d] >> SEGMENT_BITS
-            order = np.argsort(level, kind="stable")
+            order = np.argsort(level, kind="stable").astype(np.min_scalar_type(len(ids)))
             first = np.flatnonzero(np.append(True, np.diff(level[order]) != 0))
             self.members += np.split(order, first[1:])
             self.component += [d] * len(first)
@@ -87,13 +93,27 @@ class ImpactIndex:
         return self.ids[left[order]], scores[order]
 
 
-def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
-    out = np.zeros((len(vectors), width), np.int64)
-    for row, values in enumerate(vectors.to_numpy()):
+def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+    """One row per vector, short ones filled with 0, in the smallest type that holds all values."""
+    rows = vectors.to_numpy()
+    out = np.zeros((len(rows), max(1, max(map(len, rows)))), np.int64)
+    for row, values in enumerate(rows):
         out[row, : len(values)] = values
+    for smaller in (np.int16, np.int32):
+        if (out.astype(smaller) == out).all():
+            return out.astype(smaller)
     return out
 
 
+@lru_cache(maxsize=2)
+def _stored(folder: str, name: str):
+    """What a task stored under the name; None if no row was dealt there."""
+    try:
+        return pickle.loads(read_bytes(folder, name))
+    except FileNotFoundError:
+        return None
+
+
 def search(vectors: DataFrame, is_query: Column, top: int = TOP) -> DataFrame:
     """The best vectors for every query row of `vectors` (vec_id, embedding), itself left out.
 
@@ -110,27 +130,37 @@ def search(vectors: DataFrame, is_query: Column, top: int = TOP) -> DataFrame:
     counts = whole.agg(F.count("*").alias("n"), F.count_if("q").alias("q")).first()
     n_blocks, n_groups = -(-counts["n"] // BLOCK_VECTORS) or 1, -(-counts["q"] // BLOCK_QUERIES) or 1
 
-    def every(n: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-
-    def dealt(n: int) -> Column:
-        return F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
-
-    stored = whole.select("vec_id", "v", dealt(n_blocks).alias("block"), every(n_groups).alias("group"))
-    asked = whole.where("q").select("vec_id", "v", dealt(n_groups).alias("group"), every(n_blocks).alias("block"))
-
-    def find(block: pa.Table, queries: pa.Table) -> pa.Table:
-        rows: list[tuple] = []
-        if len(block) and len(queries):
-            width = max(1, *(len(v) for t in (block, queries) for v in t["v"].to_numpy()))
-            index = ImpactIndex(block["vec_id"].to_numpy(), _matrix(block["v"], width))
-            for query_id, query in zip(queries["vec_id"].to_numpy(), _matrix(queries["v"], width)):
-                ids, scores = index.search(query_id, query, top)
-                rows += zip([query_id] * len(ids), ids, scores)
-        return pa.table([pa.array([r[k] for r in rows], pa.int64()) for k in range(3)], names=["query_id", "vec_id", "score"])
-
-    found = stored.groupBy("block", "group").cogroup(asked.groupBy("block", "group")).applyInArrow(
-        find, "query_id long, vec_id long, score long")
+    spark, folder = vectors.sparkSession, new_folder(vectors.sparkSession, "vector-index")
+
+    def store(rows: DataFrame, n: int, kind: str, make) -> None:
+        """Deals the rows into n parts and stores what `make` builds of each, in one file that a repeated task replaces."""
+
+        def build(part: pa.Table) -> pa.Table:
+            write_bytes(folder, f"{kind}-{part['part'][0]}", pickle.dumps(make(part["vec_id"].to_numpy(), _matrix(part["v"]))))
+            return pa.table({"n": [len(part)]})
+
+        dealt = F.pmod(F.xxhash64("vec_id"), F.lit(n)).alias("part")
+        rows.select("vec_id", "v", dealt).groupBy("part").applyInArrow(build, "n long").count()
+
+    store(whole, n_blocks, "block", ImpactIndex)
+    store(whole.where("q"), n_groups, "queries", lambda ids, queries: (ids, queries))
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pair in (p for batch in batches for p in batch.column(0).to_pylist()):
+            index, asked = _stored(folder, f"block-{pair // n_groups}"), _stored(folder, f"queries-{pair % n_groups}")
+            if index is None or asked is None:
+                continue
+            queries = np.zeros((len(asked[0]), index.vectors.shape[1]), np.int64)
+            shared = min(queries.shape[1], asked[1].shape[1])
+            queries[:, :shared] = asked[1][:, :shared]
+            found = [index.search(query_id, query, top) for query_id, query in zip(asked[0], queries)]
+            ids, scores = (np.concatenate([f[k] for f in found]) for k in (0, 1))
+            query_ids = np.repeat(asked[0], [len(f[0]) for f in found])
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (query_ids, ids, scores)], names=["query_id", "vec_id", "score"])
+
+    pairs = n_blocks * n_groups
+    tasks = min(pairs, max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-pairs // TASK_PAIRS)))
+    found = spark.range(0, pairs, 1, tasks).mapInArrow(find, "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top).select("query_id", "rank", "vec_id", "score")
 
