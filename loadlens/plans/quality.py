@@ -96,12 +96,14 @@ def late_batches(landed_rows, catalog_columns, schemas=None) -> DataFrame:
 
 
 def landed_duplicate_rows(landed_rows, catalog_columns, schemas=None) -> DataFrame:
-    """Per table and batch, rows repeated verbatim across all columns."""
+    """Per table and batch, rows repeated verbatim across all columns. Payloads are compared by
+    their SHA-256, so that only 32 bytes of each are shuffled."""
     tables = inventory.audited_tables(catalog_columns, schemas).select(*KEY)
     rows = landed_rows.where(F.col("schema_name").isin(_schemas(schemas))).join(
         tables, KEY, "left_semi"
     )
-    copies = row_copies(rows, rows.columns, "__n")
+    short = rows.withColumn("payload", F.unhex(F.sha2("payload", 256)))
+    copies = row_copies(short, short.columns, "__n")
     per_batch = copies.groupBy(*BATCH).agg(
         F.sum("__n").cast("bigint").alias("batch_rows"), F.count(F.lit(1)).cast("bigint").alias("distinct_rows")
     )
