@@ -17,20 +17,19 @@ from pyspark.sql import functions as F
 from loadlens.layout import AUDIT_COLUMNS, FACT_COLUMNS, REGISTRY_COLUMNS, TABLE_KEY, audited_schemas
 from loadlens.plans import audit, inventory
 from loadlens.sources import sinks
-from loadlens.sources.catalog import catalog_columns_from_spark, landed_rows_from_catalog, union_all
+from loadlens.sources.catalog import (catalog_columns_from_spark, catalog_fields, catalog_list_tables, for_each_table,
+                                      landed_rows_from_catalog, quoted, shared_layouts, stacked_tables, union_all)
 from loadlens.sources.id_list import read_id_list_csv
 
 KEY = list(TABLE_KEY)
-
-
-def quoted(*names: str) -> str:
-    return ".".join("`" + name.replace("`", "``") + "`" for name in names)
+# Parts that rows are dealt to at most when tables are filled.
+MOST_PARTS = 10000
 
 
 def deploy_landing_zone(spark: SparkSession, catalog_columns: DataFrame, landed_rows: DataFrame, root: str) -> DataFrame:
     """Creates every table that `catalog_columns` lists and fills it with its landed rows.
 
-    Tables with the same columns are written in one job, whatever their number; a table that holds
+    Tables whose columns fit together are written in one job, whatever their number; a table that holds
     most rows is split over several tasks. A column takes the landed column of the same name, case
     aside, or is NULL. Each run writes to a new folder below `root` and then points the tables to it,
     so a second run doubles no row. Returned are the landed rows of tables that the metadata lacks,
@@ -42,39 +41,58 @@ def deploy_landing_zone(spark: SparkSession, catalog_columns: DataFrame, landed_
         tables[row.schema_name, row.table_name].append((row.column_name, row.data_type))
     for name, columns in tables.items():
         layouts[tuple(columns)].append(name)
-    numbered = [(*name, layout, number) for layout, names in enumerate(layouts.values()) for number, name in enumerate(names)]
-    places = spark.createDataFrame(numbered, "schema_name string, table_name string, layout int, table_number int")
     run = f"{root}/run-{uuid.uuid4().hex}"
-    placed = landed_rows.join(places, KEY, "left")
+    jobs = shared_layouts(layouts)
+    numbers = {layout: number for number, layout in enumerate(layouts)}
+    places = [(*name, job, numbers[layout], number) for job, (_, members) in enumerate(jobs)
+              for number, (layout, name) in enumerate((layout, name) for layout in members for name in layouts[layout])]
+    placed = landed_rows.join(F.broadcast(spark.createDataFrame(
+        places, "schema_name string, table_name string, landing_job int, layout int, landing_table int")), KEY, "left")
     source = {c.lower(): c for c in landed_rows.columns}
+    for job, (columns, members) in enumerate(jobs):
+        values = []
+        for column, kind in columns:
+            value = F.col(source[column.lower()]) if column.lower() in source else F.lit(None)
+            holders = [numbers[layout] for layout in members if (column, kind) in layout]
+            if len(holders) < len(members):
+                value = F.when(F.col("layout").isin(holders), value)
+            values.append(value.cast(kind).alias(column))
+        rows = placed.where(F.col("landing_job") == job).select(*values, "landing_table")
+        # As many parts as tables: Spark joins small ones and splits large ones, so that few tables have several files.
+        parts = min(sum(len(layouts[layout]) for layout in members), MOST_PARTS)
+        rows.hint("rebalance", parts, "landing_table").write.partitionBy("landing_table").parquet(f"{run}/job-{job}")
+
+    def point(place):
+        schema, table, job, _, number = place
+        name, folder = quoted(schema, table), f"{run}/job-{job}/landing_table={number}"
+        if spark.catalog.tableExists(name):
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
+            spark.catalog.refreshTable(name)
+        else:
+            shape = ", ".join(f"{quoted(column)} {kind}" for column, kind in tables[schema, table])
+            spark.sql(f"CREATE TABLE {name} ({shape}) USING parquet LOCATION '{folder}'")
+
     for schema in sorted({schema for schema, _ in tables}):
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(schema)} LOCATION '{run}/databases/{schema}'")
-    for layout, (columns, names) in enumerate(layouts.items()):
-        values = [(F.col(source[c.lower()]) if c.lower() in source else F.lit(None)).cast(kind).alias(c) for c, kind in columns]
-        rows = placed.where(F.col("layout") == layout).select(*values, F.col("table_number").alias("landing_table"))
-        rows.hint("rebalance", "landing_table").write.partitionBy("landing_table").parquet(f"{run}/layout-{layout}")
-        for number, name in enumerate(names):
-            place = f"{run}/layout-{layout}/landing_table={number}"
-            shape = ", ".join(f"{quoted(c)} {kind}" for c, kind in columns)
-            spark.sql(f"CREATE TABLE IF NOT EXISTS {quoted(*name)} ({shape}) USING parquet LOCATION '{place}'")
-            spark.sql(f"ALTER TABLE {quoted(*name)} SET LOCATION '{place}'")
-            spark.catalog.refreshTable(quoted(*name))
-    return sinks.checkpoint_copy(placed.where(F.col("layout").isNull()).select(landed_rows.columns), f"{run}/quarantine")
+    for_each_table(point, places)
+    return sinks.checkpoint_copy(placed.where(F.col("landing_job").isNull()).select(landed_rows.columns), f"{run}/quarantine")
 
 
 def catalog_contents(spark: SparkSession, schemas) -> DataFrame:
     """One row per column of every catalog table of the schemas: its type, the table's rows and those
     in which the column is filled."""
-    columns = catalog_columns_from_spark(spark, schemas)
-    counts = []
-    for schema, table in sorted({(r.schema_name, r.table_name) for r in columns.select(*KEY).collect()}):
-        rows = spark.table(quoted(schema, table))
-        filled = F.array(*[F.struct(F.lit(c).alias("column_name"), F.count(rows[quoted(c)]).alias("filled_rows")) for c in rows.columns])
-        counts.append(rows.agg(F.count(F.lit(1)).alias("table_rows"), filled.alias("filled"))
-                      .select(F.lit(schema).alias("schema_name"), F.lit(table).alias("table_name"), "table_rows", F.inline("filled")))
-    if not counts:
-        return columns.select(*KEY, "column_name", "data_type", F.lit(0).cast("long").alias("table_rows"), F.lit(0).cast("long").alias("filled_rows"))
-    return columns.join(union_all(counts), [*KEY, "column_name"]).select(*KEY, "column_name", "data_type", "table_rows", "filled_rows")
+    fields = catalog_fields(spark, catalog_list_tables(spark, schemas))
+    columns = catalog_columns_from_spark(spark, schemas, fields)
+    counts = [spark.createDataFrame([], "schema_name string, table_name string, table_rows long, column_name string, filled_rows long")]
+    for rows, named in stacked_tables(spark, fields):
+        # Counted per file first: the names of tables are then looked up once per file, not per row.
+        filled = [F.count(F.col("row").getField(c)).alias(f"filled_{i}") for i, c in enumerate(rows.schema["row"].dataType.names)]
+        per_table = named(rows.groupBy("file").agg(F.count(F.lit(1)).alias("table_rows"), *filled)).groupBy(*KEY)
+        per_column = F.array(*[F.struct(F.lit(c).alias("column_name"), F.sum(f"filled_{i}").alias("filled_rows"))
+                               for i, c in enumerate(rows.schema["row"].dataType.names)])
+        counts.append(per_table.agg(F.sum("table_rows").alias("table_rows"), per_column.alias("filled")).select(*KEY, "table_rows", F.inline("filled")))
+    counted = [F.coalesce(n, F.lit(0)).cast("long").alias(n) for n in ("table_rows", "filled_rows")]
+    return columns.join(union_all(counts), [*KEY, "column_name"], "left").select(*KEY, "column_name", "data_type", *counted)
 
 
 def append_by_name(rows: DataFrame, table: str) -> None:

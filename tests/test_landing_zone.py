@@ -59,3 +59,11 @@ def test_monitor_appends_once(zone):
     assert run("first") == [("Pay", 8, "appended", 1, 1), *others, ("pay", 7, "appended", 2, 3)]
     assert run("second") == [("Pay", 8, "nothing_new", 0, 0), *others, ("pay", 7, "nothing_new", 0, 0)]
     assert session.table(registry).count() == 4 and session.table(fact).count() == 3
+
+
+def test_contents_take_one_scan_for_tables_whose_columns_fit(zone):
+    session, schema, catalog, landed, scratch = zone
+    landing_zone.deploy_landing_zone(session, catalog, landed, f"{scratch}/a zone%20é+")
+    contents = landing_zone.catalog_contents(session, [schema])
+    assert contents._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 2
+    assert {(r.table_name, r.table_rows) for r in contents.collect()} == {("pay", 3), ("Pay", 1), ("caps", 1), ("none", 0), ("listless", 1)}
