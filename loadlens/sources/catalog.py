@@ -160,7 +160,7 @@ def _by_folder(spark: SparkSession, places: list[tuple[str, str, str]]) -> Calla
 
 def landed_rows_from_catalog(spark: SparkSession, tables, audit_columns=None) -> DataFrame:
     """The landed rows of catalog tables as one relation: each table's audit columns,
-    tagged with its schema and table name, stacked with `unionByName`.
+    tagged with its schema and table name.
 
     `tables` lists (schema, table) pairs that carry all audit columns, such as the
     eligible tables of `plans.inventory.eligible`. Only the tag and audit columns are
@@ -169,16 +169,8 @@ def landed_rows_from_catalog(spark: SparkSession, tables, audit_columns=None) ->
     from loadlens.layout import AUDIT_COLUMNS, AUDIT_TYPES
 
     audit_columns = list(AUDIT_COLUMNS if audit_columns is None else audit_columns)
-    parts = []
-    for schema, table in tables:
-        df = spark.table(f"`{schema}`.`{table}`")
-        parts.append(
-            df.select(
-                F.lit(schema).alias("schema_name"),
-                F.lit(table).alias("table_name"),
-                *[F.col(c).cast(AUDIT_TYPES[c]).alias(c) for c in audit_columns],
-            )
-        )
+    audit = [F.col("row").getField(c).cast(AUDIT_TYPES[c]).alias(c) for c in audit_columns]
+    parts = [named(rows.select("file", *audit)) for rows, named in stacked_tables(spark, catalog_fields(spark, tables), audit_columns)]
     if not parts:
         empty = T.StructType(
             [T.StructField("schema_name", T.StringType()), T.StructField("table_name", T.StringType())]

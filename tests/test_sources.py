@@ -76,3 +76,20 @@ def test_audit_of_tables_in_the_spark_catalog(spark, scratch):
         assert "amount" not in plan
     finally:
         spark.sql(f"DROP DATABASE {schema} CASCADE")
+
+
+def test_landed_rows_of_many_tables_take_one_scan(spark, scratch):
+    """Made-up tables; the partitioned one is read on its own."""
+    schema = f"land_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {schema} LOCATION '{scratch}/{schema}'")
+    try:
+        rows = spark.createDataFrame([(20240101, None, "a.csv", "x.zip")], "ctl_loading bigint, ctl_validfrom timestamp_ntz, file_name string, archive_name string")
+        names = [f"t{i}" for i in range(6)]
+        for name in names:
+            rows.write.saveAsTable(f"{schema}.{name}")
+        rows.selectExpr("*", "1 AS part").write.partitionBy("part").saveAsTable(f"{schema}.parts")
+        landed = landed_rows_from_catalog(spark, [(schema, name) for name in [*names, "parts"]])
+        assert landed._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 2
+        assert sorted((r.table_name, r.file_name) for r in landed.collect()) == [(name, "a.csv") for name in ["parts", *names]]
+    finally:
+        spark.sql(f"DROP DATABASE {schema} CASCADE")
