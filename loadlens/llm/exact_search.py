op4_exact_search: rule vectors out with tighter bounds, reading each posting about once

Symptom: Finding the nearest vectors spent nearly all its CPU time adding up posting segments in Python workers.
Evidence: The bounds allowed for every component's rounding at once, so on dense vectors a query read all postings, each twice, and still scored about 40% of a block.
Fix: Bound a score by the best segment still to come in each component and compare it with scores that leading vectors really reach. Skip rounds that can't rule anything out, and stop when exact scoring reads less than the next round.
Effect: at 0.6 GB of input CPU 197 -> 152 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 4 -> 2 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 7864 -> 3994 s, shuffle 0.26 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 52 -> 29 s, peak JVM execution memory of a task 50 -> 50 MB; with hot keys, at 0.6 GB of input CPU 141 -> 135 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -2,8 +2,8 @@
 
 Vectors are dealt into blocks, and every block's index is built once and stored in a shared file:
 for each component, the vectors are grouped into posting segments by quantised value. A query
-processes segments by descending contribution. It stops only when the bounds prove that few
-vectors can still be among the best, and scores those exactly.
+processes segments by descending contribution, which rules vectors out. It stops when scoring the
+vectors that can still be among the best reads less than going on would, and scores those exactly.
 """
 
 from __future__ import annotations
@@ -29,10 +29,12 @@ BLOCK_QUERIES = 256
 TASK_PAIRS = 64
 # Values that share all but this many low bits share a posting segment.
 SEGMENT_BITS = 4
-# Shares of the largest contribution down to which each round processes segments.
+# Shares of the largest gain down to which each round processes segments.
 ROUNDS = (0.6, 0.4, 0.25, 0.1, 0.0)
-# A query stops once no more than this share of a block's vectors can be among the best.
-ENOUGH = 0.25
+# So many leading vectors are scored after each round, to learn what the best ones reach at least.
+LEADERS = 32
+# Bounds are sums of doubles, which are exact below this; vectors with larger scores are all scored.
+EXACT = 2**52
 
 
 class ImpactIndex:
@@ -40,46 +42,56 @@ class ImpactIndex:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         self.ids, self.vectors = ids, vectors
-        self.members, self.component, levels = [], [], []
+        members, components, starts, levels = [], [], [], []
         for d in range(vectors.shape[1]):
             level = vectors[:, d] >> SEGMENT_BITS
             order = np.argsort(level, kind="stable").astype(np.min_scalar_type(len(ids)))
             first = np.flatnonzero(np.append(True, np.diff(level[order]) != 0))
-            self.members += np.split(order, first[1:])
-            self.component += [d] * len(first)
+            members.append(order)
+            components += [d] * len(first)
+            starts.append(first + d * len(ids))
             levels.append(level[order][first])
-        self.component, self.low = np.array(self.component), np.concatenate(levels) << SEGMENT_BITS
+        self.members, self.component, self.low = np.concatenate(members), np.array(components), np.concatenate(levels) << SEGMENT_BITS
         self.high = self.low + (1 << SEGMENT_BITS) - 1
         self.first = np.flatnonzero(np.append(True, np.diff(self.component) != 0))
-        self.sizes = np.array([len(m) for m in self.members])
+        self.starts = np.append(np.concatenate(starts), len(self.members))
+        self.sizes = np.diff(self.starts)
+        self.largest = np.abs(np.array([self.low.min(), self.high.max()], float)).max()
 
     def possible(self, query: np.ndarray, own: np.ndarray, top: int) -> np.ndarray:
         """Vectors that can be among the best `top`, without those in the mask `own`.
 
-        A segment's gain is the least its value adds over the component's worst segment.
-        After a round, a component not yet seen for a vector adds less than the round's limit,
-        so the gains so far bound every score from below and above.
+        A segment's gain is what it can add over the component's worst segment. After a round, a
+        component not yet seen for a vector adds no more than its best segment still to come. That
+        bounds every score from above, and a vector whose bound is below what `top` others reach is out.
+        A round that couldn't even rule out a vector in none of its segments is skipped.
         """
+        left = np.flatnonzero(~own)
+        if len(left) <= top or np.abs(query.astype(float)).sum() * self.largest >= EXACT:
+            return left
         weight = query[self.component]
-        least, most = np.minimum(weight * self.low, weight * self.high), np.maximum(weight * self.low, weight * self.high)
-        gain = least - np.repeat(np.minimum.reduceat(least, self.first), np.diff(np.append(self.first, len(least))))
-        unsure = np.maximum.reduceat(most - least, self.first).sum()
-        found, seen, done = np.zeros(len(self.ids)), np.zeros(len(self.ids)), np.zeros(len(gain), bool)
-        open_ = np.flatnonzero(~own)
-        if len(open_) <= top:
-            return open_
+        most = np.maximum(weight * self.low, weight * self.high)
+        segments = np.diff(np.append(self.first, len(most)))
+        gain = most - np.repeat(np.minimum.reduceat(most, self.first), segments)
+        reached = -np.inf
         for share in ROUNDS:
-            limit = share * gain.max()
-            now = np.flatnonzero((gain >= limit) & ~done)
-            done[now] = True
-            if len(now):
-                at = np.concatenate([self.members[s] for s in now])
-                found += np.bincount(at, np.repeat(gain[now], self.sizes[now]), len(found))
-                seen += np.bincount(at, minlength=len(found))
-            best = np.partition(found[open_], len(open_) - top)[len(open_) - top]
-            left = open_[found[open_] + (len(self.first) - seen[open_]) * limit + unsure >= best]
-            if len(left) <= max(top, ENOUGH * len(self.ids)):
-                break
+            now = gain > share * gain.max()
+            to_come = np.maximum.reduceat(np.where(now, np.iinfo(most.dtype).min, most), self.first)
+            if to_come.sum() >= reached > -np.inf:
+                continue
+            if len(left) * len(self.first) <= self.sizes[now].sum():
+                break  # scoring what is left reads fewer values than this round
+            bound = np.full(len(own), float(to_come.sum()))
+            if now.any():
+                ends = self.starts[np.flatnonzero(np.diff(now, prepend=False, append=False))]
+                at = np.concatenate([self.members[a:b] for a, b in zip(ends[::2], ends[1::2])])
+                more = (most - np.repeat(to_come, segments))[now].astype(float)
+                bound += np.bincount(at, np.repeat(more, self.sizes[now]), len(bound))
+            bound = bound[left]
+            n = min(len(left), max(top, LEADERS))
+            leaders = left[np.argpartition(bound, -n)[-n:]]
+            reached = max(reached, np.partition(self.vectors[leaders] @ query, -top)[-top])
+            left = left[bound >= reached]
         return left
 
     def search(self, query_id: int, query: np.ndarray, top: int) -> tuple[np.ndarray, np.ndarray]:

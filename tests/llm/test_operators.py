@@ -298,6 +298,26 @@ def test_search_matches_brute_force(spark):
     assert {tuple(r) for r in exact_search.search(df, df.vec_id % 50 == 0).collect()} == want
 
 
+def test_search_in_odd_blocks_matches_brute_force():
+    for seed, (scale, zeros) in enumerate([(1, 0), (300, 0.9), (300, 0), (30000, 0.5), (10**9, 0), (10**9, 0.95)]):
+        rng = np.random.default_rng(seed)
+        vectors = np.where(rng.random((400, 9)) < zeros, 0, rng.integers(-scale, scale, (400, 9)))
+        vectors[::7], ids = vectors[0], rng.integers(0, 600, 400)
+        index = exact_search.ImpactIndex(ids, vectors)
+        for query in [*vectors[:9], np.zeros(9, np.int64)]:
+            others = sorted((-int(v @ query), int(i)) for i, v in zip(ids, vectors) if i != ids[0])
+            assert [(-s, i) for i, s in zip(*index.search(ids[0], query, 5))] == others[:5]
+
+
+def test_search_reads_part_of_the_postings(monkeypatch):
+    vectors = np.random.default_rng(1).normal(scale=32, size=(3000, 64)).astype(np.int16)
+    index, read, count = exact_search.ImpactIndex(np.arange(3000), vectors), [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda at, *args, **kwargs: read.append(len(at)) or count(at, *args, **kwargs))
+    for i in range(20):
+        index.search(i, vectors[i].astype(np.int64), 5)
+    assert 0 < sum(read) < 20 * vectors.size
+
+
 def test_quality_model_ranks_held_out_texts(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     labels = {r.doc_id: r.quality for r in spark.read.parquet(f"{folder}/labels.parquet").collect()}
