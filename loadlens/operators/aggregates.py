replica_history: move each record's rows once

Symptom: The history of replica records shuffled every row with its payload twice, four times the size of the input table on disk.
Evidence: Rows were grouped by record and time in one shuffle, then sent by record in a second one for the windows; each wrote over 140 MB.
Fix: Gather rows by record first and do grouping and windows there. Rows of a record with a large share of the table are still combined where they are read; a sketch over the key columns finds such records.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 333 -> 316 s, shuffle 3.18 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.78 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 436 -> 185 MB; at 6 GB of input CPU 1381 -> 1101 s, shuffle 19.21 -> 10.85 GB, spill 0.00 -> 0.00 GB, read 4.29 -> 4.68 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 604 -> 151 MB; with hot keys, at 1 GB of input CPU 319 -> 291 s, shuffle 2.78 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 1.49 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 436 -> 185 MB.

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Buckets a group is split into before its top-k is taken.
 TOP_K_BUCKETS = 64
+# A key is frequent if it has more than one in so many rows.
+FREQUENT = 500
 
 
 def top_k_per_group(
@@ -39,3 +43,24 @@ def row_copies(df: DataFrame, cols, copies_col: str = "copies") -> DataFrame:
     """One row per distinct combination of `cols` (NULL equal to NULL) with its number of
     occurrences. Partial aggregation collapses repeats before the shuffle."""
     return df.groupBy(*cols).agg(F.count(F.lit(1)).alias(copies_col))
+
+
+def combined_by_key(df: DataFrame, keys: list[str], within: list[str], combine: dict[str, Callable[[str], Column]]) -> DataFrame:
+    """`df` grouped by `keys` and `within`, with every column of `combine` combined by its function.
+    All rows of `keys` end up in one partition, so that windows over `keys` don't move them again.
+
+    The functions must be able to combine their own results, as sum and max are. Rows of frequent keys
+    are combined where they are read, so no task gets them all. A sketch finds these keys first; it
+    reads the key columns only.
+    """
+
+    def combined(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys, *within).agg(*[f(c).alias(c) for c, f in combine.items()])
+
+    key = F.xxhash64(*keys)
+    top = F.expr(f"approx_top_k(key, {FREQUENT}, {2 * FREQUENT})").alias("top")
+    found = df.select(key.alias("key")).agg(top, F.count("*").alias("rows")).first()
+    frequent = [x["item"] for x in found["top"] if x["count"] * FREQUENT > found["rows"]]
+    if frequent:
+        df = df.where(~key.isin(frequent)).unionByName(combined(df.where(key.isin(frequent))))
+    return combined(df.repartition(*keys))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadlens.layout import AUDIT_COLUMNS, TABLE_KEY
+from loadlens.operators.aggregates import combined_by_key
 from loadlens.operators.joins import null_safe_join
 from loadlens.plans import inventory
 from loadlens.sources.id_list import parse_table_id
@@ -80,9 +81,8 @@ def replica_history(landed_rows: DataFrame) -> DataFrame:
     counts. Rows that repeat the state before them don't begin a new one. `valid_from` is NULL
     for a state without a known beginning, `valid_to` for one that still lasts.
     """
-    at_time = landed_rows.groupBy(*KEY, "rec_id", "ctl_validfrom").agg(
-        F.max(F.struct("ctl_loading", F.expr(DELETED), "payload")).alias("last")
-    )
+    versions = landed_rows.select(*KEY, "rec_id", "ctl_validfrom", F.struct("ctl_loading", F.expr(DELETED), "payload").alias("last"))
+    at_time = combined_by_key(versions, [*KEY, "rec_id"], ["ctl_validfrom"], {"last": F.max})
     in_time = Window.partitionBy(*KEY, "rec_id").orderBy("ctl_validfrom")
     state = F.struct("last.deleted", F.when(~F.col("last.deleted"), F.col("last.payload")).alias("payload"))
     states = at_time.select(*KEY, "rec_id", "ctl_validfrom", state.alias("state"))

@@ -92,6 +92,44 @@ def test_states_of_a_record_last_until_the_next_change(spark):
     assert history.replica_history(landed.limit(0)).count() == 0
 
 
+def shuffles(df) -> int:
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def often_updated(spark):
+    """A third of the rows update one record on two days, others have NULL keys or come twice."""
+    return spark.range(0, 3000, 1, 3).selectExpr(
+        "if(id % 50 = 1, NULL, 's') AS schema_name", "'t' AS table_name", "if(id % 3 = 0, 0, id % 1400) AS rec_id",
+        "if(id % 7 = 0, 'D', if(id % 7 = 1, NULL, 'U')) AS op_type", "if(id % 11 = 0, NULL, string(id % 13)) AS payload",
+        "if(id % 4 = 0, NULL, timestamp_ntz'2025-01-01' + make_dt_interval(int(id % 2))) AS ctl_validfrom",
+        "if(id % 9 = 0, NULL, id % 5) AS ctl_loading",
+    )
+
+
+def test_history_moves_each_record_once(spark):
+    landed = spark.createDataFrame([("s", "t", n, "I", "a", day(1), 1) for n in range(2000)], LANDED)
+    assert shuffles(history.replica_history(landed)) == 1
+
+
+def test_history_of_an_often_updated_record(spark):
+    landed, want = often_updated(spark), set()
+    records = {}
+    for row in landed.collect():
+        records.setdefault((row.schema_name, row.rec_id), {}).setdefault(row.ctl_validfrom, []).append(row)
+    for key, times in records.items():
+        states = []
+        for at in sorted(times, key=lambda at: (at is not None, at)):
+            last = max(times[at], key=lambda r: (r.ctl_loading is not None, r.ctl_loading or 0, r.op_type == "D",
+                                                 r.payload is not None, r.payload or ""))
+            state = None if last.op_type == "D" else (last.payload,)
+            if not states or states[-1][1] != state:
+                states.append((at, state))
+        ends = [at for at, _ in states[1:]] + [None]
+        want |= {(*key, at, end, state[0]) for (at, state), end in zip(states, ends) if state}
+    found = [(r.schema_name, r.rec_id, r.valid_from, r.valid_to, r.payload) for r in history.replica_history(landed).collect()]
+    assert len(found) == len(want) and set(found) == want
+
+
 def test_loads_with_and_without_effect(spark):
     rows = [
         (1, "I", "a", day(1), None),
