load_effects: move each record's rows once

Symptom: Working out what each load changed shuffled every row with its payload twice.
Evidence: Rows were grouped by record and load in one shuffle (155 MB), then sent by record in a second one for the windows (163 MB).
Fix: Gather rows by record first, as the history of records does, and do grouping and windows there. Rows of a record with a large share of the table are still combined where they are read.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 325 -> 300 s, shuffle 3.66 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.78 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 436 -> 226 MB; at 6 GB of input CPU 1421 -> 1181 s, shuffle 22.57 -> 12.57 GB, spill 0.00 -> 0.00 GB, read 4.29 -> 4.68 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 604 -> 235 MB; with hot keys, at 1 GB of input CPU 305 -> 303 s, shuffle 3.19 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 1.49 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 436 -> 226 MB.

@@ -99,10 +99,9 @@ def load_effects(landed_rows: DataFrame) -> DataFrame:
     late load that brings only outdated versions has no effect. Each load is first reduced to
     one row per record; only those are put in order.
     """
-    brought = landed_rows.groupBy(*KEY, "rec_id", "ctl_loading").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.max(F.struct("ctl_validfrom", "ctl_loading", F.expr(DELETED), "payload")).alias("newest"),
-    )
+    version = F.struct("ctl_validfrom", "ctl_loading", F.expr(DELETED), "payload")
+    versions = landed_rows.select(*KEY, "rec_id", "ctl_loading", F.lit(1).cast("long").alias("rows"), version.alias("newest"))
+    brought = combined_by_key(versions, [*KEY, "rec_id"], ["ctl_loading"], {"rows": F.sum, "newest": F.max})
     by_load = Window.partitionBy(*KEY, "rec_id").orderBy("ctl_loading")
     after = brought.withColumn("after", F.max("newest").over(by_load))
     states = after.withColumn("before", F.lag("after").over(by_load))

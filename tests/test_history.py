@@ -148,6 +148,33 @@ def test_loads_with_and_without_effect(spark):
     }
 
 
+def test_effects_move_each_record_once(spark):
+    landed = spark.createDataFrame([("s", "t", n, "I", "a", day(1), 1) for n in range(2000)], LANDED)
+    assert shuffles(history.load_effects(landed)) == 2  # by record, and counts by load
+
+
+def test_effects_on_an_often_updated_record(spark):
+    landed = often_updated(spark)
+
+    def order(r):
+        return (r.ctl_validfrom is not None, r.ctl_validfrom or day(1), r.ctl_loading is not None, r.ctl_loading or 0,
+                r.op_type == "D", r.payload is not None, r.payload or "")
+
+    want, rows, before, latest = set(), landed.collect(), {}, {}
+    for load in sorted({r.ctl_loading for r in rows}, key=lambda n: (n is not None, n)):
+        brought = [r for r in rows if r.ctl_loading == load]
+        for r in brought:
+            key = (r.schema_name, r.rec_id)
+            latest[key] = max(latest.get(key, r), r, key=order)
+        after = {key: r.payload for key, r in latest.items() if r.op_type != "D"}
+        for schema in {r.schema_name for r in brought}:
+            was, now = ({k: p for k, p in state.items() if k[0] == schema} for state in (before, after))
+            changed = sum(was[k] != now[k] for k in was.keys() & now.keys())
+            want.add((schema, "t", load, sum(r.schema_name == schema for r in brought), len(now.keys() - was), changed, len(was.keys() - now)))
+        before = after
+    assert {tuple(r) for r in history.load_effects(landed).collect()} == want
+
+
 def test_ids_hold_until_a_later_run_shows_another(spark):
     snapshots = spark.createDataFrame(
         [
